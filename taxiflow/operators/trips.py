@@ -152,7 +152,20 @@ def trip_profile(
     edges: DataFrame,
     cfg: WarehouseConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Wide per-trip profile: business time, counts, distance, speed, road and heading measures, levels.
+    """Wide per-trip profile: business time, counts, distance, speed, road and heading measures, levels."""
+    return trip_profile_from_parts(
+        trips, point_measures(points, cfg), trip_unique_roads(segments), trip_heading_counts(edges), cfg
+    )
+
+
+def trip_profile_from_parts(
+    trips: DataFrame,
+    measures: DataFrame,
+    unique_roads: DataFrame,
+    headings: DataFrame,
+    cfg: WarehouseConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Trip profile from trips_clean and the three per-trip aggregates.
 
     Measures of trips without GPS, segment or edge rows are 0.  The three
     per-trip aggregates are each hash-partitioned on `trip_id` by their own
@@ -163,9 +176,9 @@ def trip_profile(
         "has_matched_segments", *business_time_columns(cfg),
     )
     joined = (
-        base.join(trip_distance(points, cfg), "trip_id", "left")
-        .join(trip_unique_roads(segments), "trip_id", "left")
-        .join(trip_heading_counts(edges), "trip_id", "left")
+        base.join(measures.select("trip_id", "trip_distance_km"), "trip_id", "left")
+        .join(unique_roads, "trip_id", "left")
+        .join(headings, "trip_id", "left")
     )
     km = F.coalesce(F.col("trip_distance_km"), F.lit(0.0))
     unique = F.coalesce(F.col("unique_road_cnt"), F.lit(0)).cast("long")
