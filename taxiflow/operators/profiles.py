@@ -117,7 +117,7 @@ def vehicle_day_profile(trip_profile: DataFrame, passes: DataFrame, cfg: Warehou
         F.sum("trip_distance_km").alias("total_distance_km"),
         F.sum("trip_duration_min").alias("total_duration_min"),
         # Distinct hours as a 24-bit mask: no distinct aggregation needed.
-        F.bit_or(F.shiftleft(F.lit(1), F.col("biz_start_hour"))).alias("_hours"),
+        F.bit_or(F.expr("shiftleft(1, biz_start_hour)")).alias("_hours"),
         F.count_if("night_trip_flag").alias("night_trip_cnt"),
         F.count_if("morning_peak_trip_flag").alias("morning_peak_trip_cnt"),
         F.count_if("evening_peak_trip_flag").alias("evening_peak_trip_cnt"),
