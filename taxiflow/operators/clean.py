@@ -13,10 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxiflow.functions.columns import is_finite, join_reasons, positions
+from taxiflow.functions.columns import is_finite, join_reasons
 
-NAN = F.lit(float("nan"))
-INF = F.lit(float("inf"))
 
 # Trip validity reasons, in the order they are listed.
 POINT_LENGTH_MISMATCH = "point_length_mismatch"
@@ -40,7 +38,7 @@ MISSING_ROUTE_ROAD_ID = "missing_route_road_id"
 
 
 def _finite_elem(x: Column) -> Column:
-    return ~F.isnan(x) & (F.abs(x) != INF)
+    return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
 def _round_epoch(x: Column) -> Column:
@@ -57,7 +55,7 @@ def normalize_raw(raw: DataFrame) -> DataFrame:
     Adds first / last GPS and matched epochs with UTC timestamp twins.
     """
     def floats(c):
-        return F.transform(F.coalesce(F.col(c), F.array().cast("array<double>")), lambda x: F.coalesce(x, NAN))
+        return F.transform(F.coalesce(F.col(c), F.array().cast("array<double>")), lambda x: F.coalesce(x, F.lit(float("nan"))))
 
     def longs(c):
         return F.coalesce(F.col(c), F.array().cast("array<bigint>"))
@@ -97,55 +95,65 @@ def normalize_raw(raw: DataFrame) -> DataFrame:
     )
 
 
+# The length of each array family: the longest of its parallel arrays
+# (`route_geom` is not part of the route family).
+POINT_COUNT_SQL = "greatest(size(lon), size(lat), size(tms))"
+MATCHED_COUNT_SQL = "greatest(size(roads), size(time), size(frac))"
+ROUTE_COUNT_SQL = "greatest(size(route), size(route_heading))"
+
+
 def point_count() -> Column:
-    return F.greatest(F.size("lon"), F.size("lat"), F.size("tms"))
+    return F.expr(POINT_COUNT_SQL)
 
 
 def matched_count() -> Column:
-    return F.greatest(F.size("roads"), F.size("time"), F.size("frac"))
+    return F.expr(MATCHED_COUNT_SQL)
 
 
 def route_count() -> Column:
-    return F.greatest(F.size("route"), F.size("route_heading"))
+    return F.expr(ROUTE_COUNT_SQL)
+
 
+def _not_finite_sql(x: str) -> str:
+    return f"(isnan({x}) OR abs({x}) = double('inf'))"
 
-def _adjacent_break(arr: Column, nan_breaks: bool) -> Column:
-    """True if some adjacent pair has the later element not >= the earlier."""
-    n = F.size(arr)
-    later = F.slice(arr, 2, F.greatest(n - 1, F.lit(0)))
-    earlier = F.slice(arr, 1, F.greatest(n - 1, F.lit(0)))
 
-    def pair_ok(b: Column, a: Column) -> Column:
-        if nan_breaks:
-            return ~F.isnan(a) & ~F.isnan(b) & (b >= a)
-        return F.coalesce(b >= a, F.lit(False))
+def _adjacent_break_sql(arr: str, missing_breaks: str) -> str:
+    """Some adjacent pair of `arr` has the later element not >= the earlier.
 
-    return F.exists(F.zip_with(later, earlier, pair_ok), lambda ok: ~ok)
+    `missing_breaks` is the SQL test (over `a`, `b`) of a pair whose values
+    cannot be compared and therefore break the order.
+    """
+    tail = f"slice({arr}, 2, greatest(size({arr}) - 1, 0))"
+    head = f"slice({arr}, 1, greatest(size({arr}) - 1, 0))"
+    return f"exists(zip_with({tail}, {head}, (b, a) -> {missing_breaks} OR b < a), broken -> broken)"
+
+
+# The six trip checks over normalized arrays, as Spark SQL, in reason order.
+# NULL elements of lon / lat / tms / frac are NaN after normalization; NULL
+# elements of time stay NULL.  A NaN (or NULL time) breaks monotonic order;
+# NaN is never out of range, infinities are.
+TRIP_CHECKS_SQL = (
+    (POINT_LENGTH_MISMATCH, f"size(lat) < {POINT_COUNT_SQL} OR size(tms) < {POINT_COUNT_SQL}"),
+    (MATCHED_LENGTH_MISMATCH, f"size(time) < {MATCHED_COUNT_SQL} OR size(frac) < {MATCHED_COUNT_SQL}"),
+    (NON_FINITE_COORD, f"exists(lon, x -> {_not_finite_sql('x')}) OR exists(lat, x -> {_not_finite_sql('x')})"),
+    (NON_FINITE_TIME, f"exists(tms, x -> {_not_finite_sql('x')}) OR exists(time, x -> x IS NULL)"),
+    (
+        COORD_OUT_OF_RANGE,
+        "size(lon) > 0 AND (exists(lon, x -> NOT isnan(x) AND (x < -180 OR x > 180))"
+        " OR exists(lat, x -> NOT isnan(x) AND (x < -90 OR x > 90)))",
+    ),
+    (
+        NON_MONOTONIC_TIME,
+        _adjacent_break_sql("tms", "isnan(a) OR isnan(b)") + " OR "
+        + _adjacent_break_sql("time", "a IS NULL OR b IS NULL"),
+    ),
+)
 
 
 def trip_reason_flags() -> list[tuple[Column, str]]:
     """The six trip-level checks, in reason order, over normalized arrays."""
-    lon, lat, tms, time = F.col("lon"), F.col("lat"), F.col("tms"), F.col("time")
-    p, m = point_count(), matched_count()
-
-    def not_finite(x: Column) -> Column:
-        return ~_finite_elem(x)
-
-    return [
-        ((F.size(lat) < p) | (F.size(tms) < p), POINT_LENGTH_MISMATCH),
-        ((F.size(time) < m) | (F.size("frac") < m), MATCHED_LENGTH_MISMATCH),
-        (F.exists(lon, not_finite) | F.exists(lat, not_finite), NON_FINITE_COORD),
-        (F.exists(tms, not_finite) | F.exists(time, lambda x: x.isNull()), NON_FINITE_TIME),
-        (
-            (F.size(lon) > 0)
-            & (
-                F.exists(lon, lambda x: ~F.isnan(x) & ((x < -180) | (x > 180)))
-                | F.exists(lat, lambda x: ~F.isnan(x) & ((x < -90) | (x > 90)))
-            ),
-            COORD_OUT_OF_RANGE,
-        ),
-        (_adjacent_break(tms, True) | _adjacent_break(time, False), NON_MONOTONIC_TIME),
-    ]
+    return [(F.expr(cond), label) for label, cond in TRIP_CHECKS_SQL]
 
 
 def _trip_reason_array() -> Column:
@@ -200,14 +208,17 @@ def gps_points_clean(norm: DataFrame) -> DataFrame:
 
     A shorter array is absent at later positions.  Trip reasons are not
     inherited.  Non-finite coordinates are stored as NULL.
+
+    The three arrays are zipped before the explode, so each output row holds
+    its own three values only, never copies of the trip's whole arrays.
+    After normalization a NULL element can only mean "absent" (NULL values
+    became NaN), so the zip's padding is how a short array shows.
     """
-    exploded = norm.select(
-        "source_file", "trip_id", "devid", "lon", "lat", "tms",
-        F.explode(positions(point_count())).alias("point_index"),
-    )
+    per_trip = norm.select("source_file", "trip_id", "devid", F.arrays_zip("lon", "lat", "tms").alias("_points"))
+    exploded = per_trip.select("source_file", "trip_id", "devid", F.posexplode("_points").alias("point_index", "_p"))
     i = F.col("point_index")
-    lon, lat, tms = (F.get(F.col(c), i) for c in ("lon", "lat", "tms"))
-    lon_abs, lat_abs, tms_abs = (i >= F.size(c) for c in ("lon", "lat", "tms"))
+    lon, lat, tms = (F.col(f"_p.{c}") for c in ("lon", "lat", "tms"))
+    lon_abs, lat_abs, tms_abs = lon.isNull(), lat.isNull(), tms.isNull()
     lon_ok = ~lon_abs & _finite_elem(lon)
     lat_ok = ~lat_abs & _finite_elem(lat)
     tms_ok = ~tms_abs & _finite_elem(tms)
@@ -226,7 +237,7 @@ def gps_points_clean(norm: DataFrame) -> DataFrame:
         "source_file",
         "trip_id",
         "devid",
-        i,
+        i.cast("int").alias("point_index"),
         F.when(lon_ok, lon).alias("lon"),
         F.when(lat_ok, lat).alias("lat"),
         tms_value.alias("tms"),
@@ -237,19 +248,27 @@ def gps_points_clean(norm: DataFrame) -> DataFrame:
 
 
 def route_edges_clean(norm: DataFrame) -> DataFrame:
-    """One row per route edge 0..E-1; heading text is carried unchanged."""
-    exploded = norm.select(
-        "source_file", "trip_id", "devid", "route", "route_heading",
+    """One row per route edge 0..E-1; heading text is carried unchanged.
+
+    Road ids and headings are zipped before the explode (one pair per row).
+    Headings hold no NULL after normalization, so a NULL heading is an
+    absent one; an absent and a NULL road id both count as missing.
+    """
+    per_trip = norm.select(
+        "source_file", "trip_id", "devid",
         (F.size("route") != F.size("route_heading")).alias("_len_mismatch"),
-        F.explode(positions(route_count())).alias("route_index"),
+        F.arrays_zip("route", "route_heading").alias("_edges"),
+    )
+    exploded = per_trip.select(
+        "source_file", "trip_id", "devid", "_len_mismatch",
+        F.posexplode("_edges").alias("route_index", "_e"),
     )
-    i = F.col("route_index")
-    road = F.get(F.col("route"), i)
-    heading = F.get(F.col("route_heading"), i)
+    road = F.col("_e.route")
+    heading = F.col("_e.route_heading")
     reasons = join_reasons(
         [
             (F.col("_len_mismatch"), ROUTE_HEADING_LENGTH_MISMATCH),
-            (i >= F.size("route_heading"), MISSING_ROUTE_HEADING),
+            (heading.isNull(), MISSING_ROUTE_HEADING),
             (road.isNull(), MISSING_ROUTE_ROAD_ID),
         ]
     )
@@ -257,7 +276,7 @@ def route_edges_clean(norm: DataFrame) -> DataFrame:
         "source_file",
         "trip_id",
         "devid",
-        i,
+        F.col("route_index").cast("int").alias("route_index"),
         road.alias("route_road_id"),
         heading.alias("route_heading"),
         reasons.isNull().alias("route_edge_is_valid"),
@@ -297,23 +316,35 @@ def geometry_mismatch() -> Column:
     return (n > 0) & (g != 0) & (g != n) & (g != n - 1)
 
 
-def _aligned_geometry(index: Column, offset: Column) -> Column:
-    wkt = F.get(F.col("route_geom"), index - offset)
-    return F.nullif(wkt, F.lit(""))
+def aligned_geometries() -> Column:
+    """Per-segment geometry strings as one array of exactly n elements.
+
+    Element i is the geometry of matched segment i: the geometry array as is
+    (g = n), shifted by one behind a NULL (g = n - 1), or all NULL (no
+    geometry, or counts that cannot be aligned).  Built on the trip row, so
+    the explode that follows hands each segment its own string only.
+    """
+    n = matched_count()
+    offset = geometry_offset()
+    g = F.col("route_geom")
+    null_text = F.lit(None).cast("string")
+    shifted = (
+        F.when(offset == 0, g)
+        .when(offset == 1, F.concat(F.array(null_text), g))
+        .otherwise(F.array().cast("array<string>"))
+    )
+    pad = F.greatest(n - F.size(shifted), F.lit(0))
+    return F.concat(shifted, F.array_repeat(null_text, pad.cast("int")))
 
 
 def align_route_geometry(norm: DataFrame) -> DataFrame:
     """Geometry string of every matched segment, and whether the trip mismatches."""
-    exploded = norm.select(
-        "trip_id", "route_geom",
-        geometry_offset().alias("_offset"),
-        geometry_mismatch().alias("geom_mismatch"),
-        F.explode(positions(matched_count())).alias("segment_index"),
-    )
+    per_trip = norm.select("trip_id", geometry_mismatch().alias("geom_mismatch"), aligned_geometries().alias("_wkts"))
+    exploded = per_trip.select("trip_id", "geom_mismatch", F.posexplode("_wkts").alias("segment_index", "_wkt"))
     return exploded.select(
         "trip_id",
-        "segment_index",
-        _aligned_geometry(F.col("segment_index"), F.col("_offset")).alias("route_geom_wkt"),
+        F.col("segment_index").cast("int").alias("segment_index"),
+        F.nullif(F.col("_wkt"), F.lit("")).alias("route_geom_wkt"),
         "geom_mismatch",
     )
 
@@ -324,6 +355,10 @@ def matched_segments_clean(norm: DataFrame) -> DataFrame:
     A segment carries every trip reason, then the geometry mismatch, then a
     length mismatch when one of road / time / frac is absent at its position.
     A bad frac value alone does not invalidate the segment.
+
+    Roads, times, fractions and aligned geometries are zipped on the trip row
+    and exploded together; only the three array sizes travel along as
+    scalars to tell an absent element from a NULL one.
     """
     trip_reasons = F.concat(
         _trip_reason_array(),
@@ -331,16 +366,25 @@ def matched_segments_clean(norm: DataFrame) -> DataFrame:
     )
     base = F.array_distinct(F.array_compact(trip_reasons))
     with_len = F.array_distinct(F.concat(base, F.array(F.lit(MATCHED_LENGTH_MISMATCH))))
-    exploded = norm.select(
-        "source_file", "trip_id", "devid", "roads", "time", "frac", "route_geom",
-        geometry_offset().alias("_offset"),
+    # Trip-level values are computed on the trip row first: expressions
+    # written next to a generator are evaluated after it, on every output row.
+    per_trip = norm.select(
+        "source_file", "trip_id", "devid",
+        F.size("roads").alias("_nr"), F.size("time").alias("_nt"), F.size("frac").alias("_nf"),
         F.nullif(F.array_join(base, ";"), F.lit("")).alias("_reason"),
         F.array_join(with_len, ";").alias("_reason_absent"),
-        F.explode(positions(matched_count())).alias("segment_index"),
+        F.arrays_zip(
+            F.col("roads").alias("road"), F.col("time").alias("ts"), F.col("frac").alias("frac"),
+            aligned_geometries().alias("wkt"),
+        ).alias("_segments"),
+    )
+    exploded = per_trip.select(
+        "source_file", "trip_id", "devid", "_nr", "_nt", "_nf", "_reason", "_reason_absent",
+        F.posexplode("_segments").alias("segment_index", "_s"),
     )
     i = F.col("segment_index")
-    road, ts, frac = (F.get(F.col(c), i) for c in ("roads", "time", "frac"))
-    absent = (i >= F.size("roads")) | (i >= F.size("time")) | (i >= F.size("frac"))
+    road, ts, frac = F.col("_s.road"), F.col("_s.ts"), F.col("_s.frac")
+    absent = (i >= F.col("_nr")) | (i >= F.col("_nt")) | (i >= F.col("_nf"))
     reason = F.when(absent, F.col("_reason_absent")).otherwise(F.col("_reason"))
     frac_value = F.when(~F.isnan(frac), frac)
     frac_clipped = F.when(_finite_elem(frac), F.least(F.greatest(frac, F.lit(0.0)), F.lit(1.0)))
@@ -348,14 +392,14 @@ def matched_segments_clean(norm: DataFrame) -> DataFrame:
         "source_file",
         "trip_id",
         "devid",
-        i,
+        i.cast("int").alias("segment_index"),
         road.alias("road_id"),
         ts.alias("match_ts"),
         F.timestamp_seconds(ts).alias("match_time_utc"),
         frac_value.alias("frac"),
         frac_clipped.alias("frac_clipped"),
         F.lit(False).alias("is_frac_imputed"),
-        _aligned_geometry(i, F.col("_offset")).alias("route_geom_wkt"),
+        F.nullif(F.col("_s.wkt"), F.lit("")).alias("route_geom_wkt"),
         reason.isNull().alias("segment_is_valid"),
         reason.alias("segment_invalid_reason"),
     )

@@ -3,11 +3,13 @@
 Marts read profiles only, never points or segments, so every input here is
 already aggregated (per day, vehicle, road-day or cell-day).  Ranks are
 1-based `row_number`s within the business day unless stated otherwise.
-`MART_ORDER` holds each mart's stored order (NULLs last both ways).
+`MART_SORT_KEYS` holds each mart's stored order (NULLs last both ways).
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -521,36 +523,108 @@ def data_quality_daily(trip_profile: DataFrame, vehicle_day: DataFrame, cfg: War
     )
 
 
-# Stored order of each mart: the order rows are written in and previewed by.
-MART_ORDER: dict[str, list[Column]] = {
-    "daily_overview": [_asc("stat_date")],
-    "daily_growth_compare": [_asc("stat_date")],
-    "hourly_trend": [_asc("stat_date"), _asc("biz_hour")],
-    "peak_window_top3_daily": [_asc("stat_date"), _asc("rank_in_day")],
-    "time_period_summary_daily": [_asc("stat_date"), _desc("trip_cnt"), _asc("time_period_type")],
-    "trip_structure_daily": [
-        _asc("stat_date"), _desc("trip_cnt"), _asc("trip_distance_level"), _asc("trip_duration_level"),
-        _asc("trip_speed_level"),
-    ],
-    "trip_efficiency_by_period_daily": [_asc("stat_date"), _asc("speed_rank_in_day")],
-    "trip_complexity_daily": [_asc("stat_date")],
-    "vehicle_profile_5d": [_asc("rank_by_total_trip_cnt")],
-    "vehicle_segment_summary_5d": [_desc("vehicle_cnt"), _asc("driver_activity_level"), _asc("dominant_time_period_5d")],
-    "vehicle_daily_operating_style": [_asc("stat_date"), _asc("rank_by_trip_cnt_in_day")],
-    "vehicle_road_preference_topn": [_asc("devid"), _asc("rank_in_device")],
-    "vehicle_route_stability_5d": [_desc("top3_pass_ratio_sum"), _asc("devid")],
-    "road_hotspot_feature_daily": [_asc("stat_date"), _asc("rank_by_pass_cnt")],
-    "road_top20_daily": [_asc("stat_date"), _asc("rank_by_pass_cnt")],
-    "road_watchlist_daily": [_asc("stat_date"), _desc("watch_score"), _asc("road_id")],
-    "region_hotspot_role_daily": [_asc("stat_date"), _asc("rank_by_total_od")],
-    "region_top20_daily": [_asc("stat_date"), _asc("rank_by_total_od")],
-    "dispatch_focus_grid_daily": [_asc("stat_date"), _desc("dispatch_score"), _asc("grid_id")],
-    "region_bias_daily": [_asc("stat_date"), _desc("total_od_trip_cnt"), _asc("grid_id")],
-    "abnormal_vehicle_daily_detail": [_asc("stat_date"), _asc("devid")],
-    "abnormal_vehicle_daily_summary": [_asc("stat_date")],
-    "data_quality_daily": [_asc("stat_date")],
+# Stored order of each mart: the order rows are written in and previewed by,
+# as (column, descending) keys; NULLs sort last both ways.
+MART_SORT_KEYS: dict[str, tuple[tuple[str, bool], ...]] = {
+    "daily_overview": (("stat_date", False),),
+    "daily_growth_compare": (("stat_date", False),),
+    "hourly_trend": (("stat_date", False), ("biz_hour", False)),
+    "peak_window_top3_daily": (("stat_date", False), ("rank_in_day", False)),
+    "time_period_summary_daily": (("stat_date", False), ("trip_cnt", True), ("time_period_type", False)),
+    "trip_structure_daily": (
+        ("stat_date", False), ("trip_cnt", True), ("trip_distance_level", False), ("trip_duration_level", False),
+        ("trip_speed_level", False),
+    ),
+    "trip_efficiency_by_period_daily": (("stat_date", False), ("speed_rank_in_day", False)),
+    "trip_complexity_daily": (("stat_date", False),),
+    "vehicle_profile_5d": (("rank_by_total_trip_cnt", False),),
+    "vehicle_segment_summary_5d": (
+        ("vehicle_cnt", True), ("driver_activity_level", False), ("dominant_time_period_5d", False),
+    ),
+    "vehicle_daily_operating_style": (("stat_date", False), ("rank_by_trip_cnt_in_day", False)),
+    "vehicle_road_preference_topn": (("devid", False), ("rank_in_device", False)),
+    "vehicle_route_stability_5d": (("top3_pass_ratio_sum", True), ("devid", False)),
+    "road_hotspot_feature_daily": (("stat_date", False), ("rank_by_pass_cnt", False)),
+    "road_top20_daily": (("stat_date", False), ("rank_by_pass_cnt", False)),
+    "road_watchlist_daily": (("stat_date", False), ("watch_score", True), ("road_id", False)),
+    "region_hotspot_role_daily": (("stat_date", False), ("rank_by_total_od", False)),
+    "region_top20_daily": (("stat_date", False), ("rank_by_total_od", False)),
+    "dispatch_focus_grid_daily": (("stat_date", False), ("dispatch_score", True), ("grid_id", False)),
+    "region_bias_daily": (("stat_date", False), ("total_od_trip_cnt", True), ("grid_id", False)),
+    "abnormal_vehicle_daily_detail": (("stat_date", False), ("devid", False)),
+    "abnormal_vehicle_daily_summary": (("stat_date", False),),
+    "data_quality_daily": (("stat_date", False),),
 }
-MART_NAMES = tuple(MART_ORDER)
+
+
+def mart_order(name: str) -> list[Column]:
+    """Sort columns of a mart's stored order."""
+    return [_desc(c) if descending else _asc(c) for c, descending in MART_SORT_KEYS[name]]
+
+
+MART_NAMES = tuple(MART_SORT_KEYS)
+
+
+class MartSet(Mapping):
+    """The 23 marts over the seven profiles, each built on first access.
+
+    A mapping from mart name (without the `ads_` prefix) to its DataFrame;
+    asking for one mart plans only that mart and the marts it reads.
+    """
+
+    def __init__(self, profiles: Mapping[str, DataFrame], cfg: WarehouseConfig = DEFAULT_CONFIG):
+        self._profiles = profiles
+        self.cfg = cfg
+        self._built: dict[str, DataFrame] = {}
+
+    def _build(self, name: str) -> DataFrame:
+        cfg = self.cfg
+        p = _ProfileAliases(self._profiles)
+        builders = {
+            "daily_overview": lambda: daily_overview(p["vehicle_day"], p["time_slot"]),
+            "daily_growth_compare": lambda: daily_growth_compare(self["daily_overview"]),
+            "hourly_trend": lambda: hourly_trend(p["time_slot"]),
+            "peak_window_top3_daily": lambda: peak_window_top3_daily(self["hourly_trend"], cfg),
+            "time_period_summary_daily": lambda: time_period_summary_daily(p["trip_profile"]),
+            "trip_structure_daily": lambda: trip_structure_daily(p["trip_profile"]),
+            "trip_efficiency_by_period_daily": lambda: trip_efficiency_by_period_daily(
+                self["time_period_summary_daily"]
+            ),
+            "trip_complexity_daily": lambda: trip_complexity_daily(p["trip_profile"], cfg),
+            "vehicle_profile_5d": lambda: vehicle_profile_5d(p["vehicle_5d"]),
+            "vehicle_segment_summary_5d": lambda: vehicle_segment_summary_5d(self["vehicle_profile_5d"]),
+            "vehicle_daily_operating_style": lambda: vehicle_daily_operating_style(p["vehicle_day"], cfg),
+            "vehicle_road_preference_topn": lambda: vehicle_road_preference_topn(p["preference"]),
+            "vehicle_route_stability_5d": lambda: vehicle_route_stability_5d(
+                self["vehicle_road_preference_topn"], self["vehicle_profile_5d"], cfg
+            ),
+            "road_hotspot_feature_daily": lambda: road_hotspot_feature_daily(p["road_day"]),
+            "road_top20_daily": lambda: road_top20_daily(self["road_hotspot_feature_daily"], cfg),
+            "road_watchlist_daily": lambda: road_watchlist_daily(self["road_hotspot_feature_daily"], cfg),
+            "region_hotspot_role_daily": lambda: region_hotspot_role_daily(p["grid"]),
+            "region_top20_daily": lambda: region_top20_daily(self["region_hotspot_role_daily"], cfg),
+            "dispatch_focus_grid_daily": lambda: dispatch_focus_grid_daily(self["region_hotspot_role_daily"], cfg),
+            "region_bias_daily": lambda: region_bias_daily(p["grid"]),
+            "abnormal_vehicle_daily_detail": lambda: abnormal_vehicle_daily_detail(p["vehicle_day"], cfg),
+            "abnormal_vehicle_daily_summary": lambda: abnormal_vehicle_daily_summary(
+                self["abnormal_vehicle_daily_detail"]
+            ),
+            "data_quality_daily": lambda: data_quality_daily(p["trip_profile"], p["vehicle_day"], cfg),
+        }
+        return builders[name]()
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in MART_SORT_KEYS:
+            raise KeyError(name)
+        if name not in self._built:
+            self._built[name] = self._build(name)
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(MART_NAMES)
+
+    def __len__(self) -> int:
+        return len(MART_NAMES)
 
 
 def build_marts(
@@ -562,32 +636,31 @@ def build_marts(
     time_slot: DataFrame,
     grid: DataFrame,
     cfg: WarehouseConfig = DEFAULT_CONFIG,
-) -> dict[str, DataFrame]:
-    """All 23 marts from the seven profiles, keyed by mart name (without the `ads_` prefix)."""
-    m: dict[str, DataFrame] = {}
-    m["daily_overview"] = daily_overview(vehicle_day, time_slot)
-    m["daily_growth_compare"] = daily_growth_compare(m["daily_overview"])
-    m["hourly_trend"] = hourly_trend(time_slot)
-    m["peak_window_top3_daily"] = peak_window_top3_daily(m["hourly_trend"], cfg)
-    m["time_period_summary_daily"] = time_period_summary_daily(trip_profile)
-    m["trip_structure_daily"] = trip_structure_daily(trip_profile)
-    m["trip_efficiency_by_period_daily"] = trip_efficiency_by_period_daily(m["time_period_summary_daily"])
-    m["trip_complexity_daily"] = trip_complexity_daily(trip_profile, cfg)
-    m["vehicle_profile_5d"] = vehicle_profile_5d(vehicle_5d)
-    m["vehicle_segment_summary_5d"] = vehicle_segment_summary_5d(m["vehicle_profile_5d"])
-    m["vehicle_daily_operating_style"] = vehicle_daily_operating_style(vehicle_day, cfg)
-    m["vehicle_road_preference_topn"] = vehicle_road_preference_topn(preference)
-    m["vehicle_route_stability_5d"] = vehicle_route_stability_5d(
-        m["vehicle_road_preference_topn"], m["vehicle_profile_5d"], cfg
-    )
-    m["road_hotspot_feature_daily"] = road_hotspot_feature_daily(road_day)
-    m["road_top20_daily"] = road_top20_daily(m["road_hotspot_feature_daily"], cfg)
-    m["road_watchlist_daily"] = road_watchlist_daily(m["road_hotspot_feature_daily"], cfg)
-    m["region_hotspot_role_daily"] = region_hotspot_role_daily(grid)
-    m["region_top20_daily"] = region_top20_daily(m["region_hotspot_role_daily"], cfg)
-    m["dispatch_focus_grid_daily"] = dispatch_focus_grid_daily(m["region_hotspot_role_daily"], cfg)
-    m["region_bias_daily"] = region_bias_daily(grid)
-    m["abnormal_vehicle_daily_detail"] = abnormal_vehicle_daily_detail(vehicle_day, cfg)
-    m["abnormal_vehicle_daily_summary"] = abnormal_vehicle_daily_summary(m["abnormal_vehicle_daily_detail"])
-    m["data_quality_daily"] = data_quality_daily(trip_profile, vehicle_day, cfg)
-    return m
+) -> MartSet:
+    """All 23 marts from the seven profiles, keyed by mart name (without the `ads_` prefix), built on access."""
+    profiles = dict(
+        trip_profile=trip_profile, vehicle_day_profile=vehicle_day, vehicle_5d_profile=vehicle_5d,
+        vehicle_road_preference=preference, road_day_profile=road_day, time_slot_profile=time_slot,
+        region_grid_profile=grid,
+    )
+    return MartSet(profiles, cfg)
+
+
+class _ProfileAliases:
+    """Short names for the profile tables, looked up only when a mart needs one."""
+
+    _NAMES = {
+        "trip_profile": "trip_profile",
+        "vehicle_day": "vehicle_day_profile",
+        "vehicle_5d": "vehicle_5d_profile",
+        "preference": "vehicle_road_preference",
+        "road_day": "road_day_profile",
+        "time_slot": "time_slot_profile",
+        "grid": "region_grid_profile",
+    }
+
+    def __init__(self, profiles: Mapping[str, DataFrame]):
+        self._profiles = profiles
+
+    def __getitem__(self, short: str) -> DataFrame:
+        return self._profiles[self._NAMES[short]]

@@ -7,7 +7,7 @@ which labels happen to occur.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -185,28 +185,68 @@ def report_series(overview: DataFrame, growth: DataFrame, hourly: DataFrame, top
     return out
 
 
-def build_report_datasets(marts: dict[str, DataFrame], cfg: WarehouseConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
-    """Every chart dataset from the marts, keyed by dataset name."""
-    structure = marts["trip_structure_daily"]
-    vehicles = marts["vehicle_profile_5d"]
-    roads = marts["road_hotspot_feature_daily"]
-    cells = marts["region_hotspot_role_daily"]
-    return {
-        "hourly_trip_matrix": hourly_trip_matrix(marts["hourly_trend"]),
-        "distance_level_mix": distance_level_mix(structure),
-        "speed_level_mix": speed_level_mix(structure),
-        "distance_duration_matrix": distance_duration_matrix(structure),
-        "driver_level_counts": driver_level_counts(vehicles),
-        "core_attendance_counts": core_attendance_counts(vehicles),
-        "top_drivers": top_drivers(vehicles, cfg),
-        "top_roads_by_pass_cnt": top_roads_by(roads, "pass_cnt", cfg),
-        "top_roads_by_peak_pass_cnt": top_roads_by(roads, "peak_pass_cnt", cfg),
-        "direction_bias_counts": direction_bias_counts(roads),
-        "hotspot_map_points": hotspot_map_points(cells, cfg),
-        "top_pickup_dropoff_cells": top_pickup_dropoff_cells(cells, cfg),
-        "grid_role_counts": grid_role_counts(cells),
-        "report_series": report_series(
-            marts["daily_overview"], marts["daily_growth_compare"], marts["hourly_trend"],
-            marts["peak_window_top3_daily"],
-        ),
-    }
+class ReportDatasets(Mapping):
+    """Every chart dataset over the marts, each built on first access."""
+
+    def __init__(self, marts: Mapping[str, DataFrame], cfg: WarehouseConfig = DEFAULT_CONFIG):
+        self.marts = marts
+        self.cfg = cfg
+        self._built: dict[str, DataFrame] = {}
+
+    def _build(self, name: str) -> DataFrame:
+        m, cfg = self.marts, self.cfg
+        builders = {
+            "hourly_trip_matrix": lambda: hourly_trip_matrix(m["hourly_trend"]),
+            "distance_level_mix": lambda: distance_level_mix(m["trip_structure_daily"]),
+            "speed_level_mix": lambda: speed_level_mix(m["trip_structure_daily"]),
+            "distance_duration_matrix": lambda: distance_duration_matrix(m["trip_structure_daily"]),
+            "driver_level_counts": lambda: driver_level_counts(m["vehicle_profile_5d"]),
+            "core_attendance_counts": lambda: core_attendance_counts(m["vehicle_profile_5d"]),
+            "top_drivers": lambda: top_drivers(m["vehicle_profile_5d"], cfg),
+            "top_roads_by_pass_cnt": lambda: top_roads_by(m["road_hotspot_feature_daily"], "pass_cnt", cfg),
+            "top_roads_by_peak_pass_cnt": lambda: top_roads_by(m["road_hotspot_feature_daily"], "peak_pass_cnt", cfg),
+            "direction_bias_counts": lambda: direction_bias_counts(m["road_hotspot_feature_daily"]),
+            "hotspot_map_points": lambda: hotspot_map_points(m["region_hotspot_role_daily"], cfg),
+            "top_pickup_dropoff_cells": lambda: top_pickup_dropoff_cells(m["region_hotspot_role_daily"], cfg),
+            "grid_role_counts": lambda: grid_role_counts(m["region_hotspot_role_daily"]),
+            "report_series": lambda: report_series(
+                m["daily_overview"], m["daily_growth_compare"], m["hourly_trend"], m["peak_window_top3_daily"]
+            ),
+        }
+        return builders[name]()
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in REPORT_DATASET_NAMES:
+            raise KeyError(name)
+        if name not in self._built:
+            self._built[name] = self._build(name)
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(REPORT_DATASET_NAMES)
+
+    def __len__(self) -> int:
+        return len(REPORT_DATASET_NAMES)
+
+
+REPORT_DATASET_NAMES = (
+    "hourly_trip_matrix",
+    "distance_level_mix",
+    "speed_level_mix",
+    "distance_duration_matrix",
+    "driver_level_counts",
+    "core_attendance_counts",
+    "top_drivers",
+    "top_roads_by_pass_cnt",
+    "top_roads_by_peak_pass_cnt",
+    "direction_bias_counts",
+    "hotspot_map_points",
+    "top_pickup_dropoff_cells",
+    "grid_role_counts",
+    "report_series",
+)
+
+
+def build_report_datasets(marts: Mapping[str, DataFrame], cfg: WarehouseConfig = DEFAULT_CONFIG) -> ReportDatasets:
+    """Every chart dataset from the marts, keyed by dataset name, built on access."""
+    return ReportDatasets(marts, cfg)

@@ -18,28 +18,13 @@ from pyspark.sql import functions as F
 
 from taxiflow.config import DEFAULT_CONFIG, WarehouseConfig
 from taxiflow.operators.clean import CLEAN_TABLES
-from taxiflow.operators.marts import MART_NAMES, MART_ORDER
+from taxiflow.operators.marts import MART_NAMES, mart_order
 from taxiflow.operators.profiles import PROFILE_TABLES
 from taxiflow.operators.quality import mart_checks, row_count_checks
+from taxiflow.operators.reports import REPORT_DATASET_NAMES as REPORT_DATASETS
 from taxiflow.plans.warehouse import ProfileChain, TripWarehouse, marts_of
 from taxiflow.sources.layers import export_preview, export_report, read_layer, table_path, write_table
 
-REPORT_DATASETS = (
-    "hourly_trip_matrix",
-    "distance_level_mix",
-    "speed_level_mix",
-    "distance_duration_matrix",
-    "driver_level_counts",
-    "core_attendance_counts",
-    "top_drivers",
-    "top_roads_by_pass_cnt",
-    "top_roads_by_peak_pass_cnt",
-    "direction_bias_counts",
-    "hotspot_map_points",
-    "top_pickup_dropoff_cells",
-    "grid_role_counts",
-    "report_series",
-)
 
 # Clean tables are laid out by daily file, profiles and marts by business
 # date where they have one, so scans of a day prune the other folders.
@@ -172,7 +157,7 @@ def build_mart_layer(spark: SparkSession, root: str, cfg: WarehouseConfig = DEFA
     """
     m = marts_of(read_profile_layer(spark, root), cfg)
     for name in MART_NAMES:
-        m[name].orderBy(*MART_ORDER[name]).write.mode("overwrite").option("compression", "snappy").parquet(
+        m[name].orderBy(*mart_order(name)).write.mode("overwrite").option("compression", "snappy").parquet(
             table_path(root, f"ads_{name}")
         )
     written = {name: read_layer(spark, root, f"ads_{name}") for name in MART_NAMES}
@@ -204,7 +189,7 @@ def export_mart_previews(spark: SparkSession, root: str, n: int = 20) -> DataFra
     parts = []
     for name in MART_NAMES:
         mart = read_layer(spark, root, f"ads_{name}")
-        export_preview(mart, MART_ORDER[name], table_path(root, f"previews/ads_{name}"), n)
+        export_preview(mart, mart_order(name), table_path(root, f"previews/ads_{name}"), n)
         written = spark.read.option("header", True).csv(table_path(root, f"previews/ads_{name}"))
         parts.append(written.agg(F.count(F.lit(1)).alias("preview_rows")).select(
             F.lit(f"ads_{name}").alias("table_name"), "preview_rows"))

@@ -12,6 +12,7 @@ Nothing here collects data or caches it: callers decide what to write
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -65,8 +66,8 @@ class TripWarehouse:
     def aligned_geometry(self) -> DataFrame:
         return clean.align_route_geometry(self.normalized)
 
-    def clean_tables(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in clean.CLEAN_TABLES}
+    def clean_tables(self) -> Mapping[str, DataFrame]:
+        return _Attributes(self, clean.CLEAN_TABLES)
 
     @cached_property
     def cleaning_report(self) -> DataFrame:
@@ -192,8 +193,9 @@ class ProfileChain:
     def region_grid_profile(self) -> DataFrame:
         return profiles.region_grid_profile(self.od_grid_events, self.cfg)
 
-    def profile_tables(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in profiles.PROFILE_TABLES}
+    def profile_tables(self) -> Mapping[str, DataFrame]:
+        """The seven profiles by name, each planned only when asked for."""
+        return _Attributes(self, profiles.PROFILE_TABLES)
 
     @cached_property
     def profile_checks(self) -> DataFrame:
@@ -230,10 +232,25 @@ class ProfileChain:
         return reports.build_report_datasets(self.marts, self.cfg)
 
 
-def marts_of(profile_tables: dict[str, DataFrame], cfg: WarehouseConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
-    """The 23 marts from the seven profile tables (lazy or read back)."""
-    p = profile_tables
-    return marts.build_marts(
-        p["trip_profile"], p["vehicle_day_profile"], p["vehicle_5d_profile"], p["vehicle_road_preference"],
-        p["road_day_profile"], p["time_slot_profile"], p["region_grid_profile"], cfg,
-    )
+def marts_of(profile_tables: Mapping[str, DataFrame], cfg: WarehouseConfig = DEFAULT_CONFIG) -> marts.MartSet:
+    """The 23 marts from the seven profile tables (lazy or read back), each built on access."""
+    return marts.MartSet(profile_tables, cfg)
+
+
+class _Attributes(Mapping):
+    """Read-only mapping of names to attributes of an object, resolved on access."""
+
+    def __init__(self, owner, names):
+        self._owner = owner
+        self._names = tuple(names)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        return getattr(self._owner, name)
+
+    def __iter__(self):
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)

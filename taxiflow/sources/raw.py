@@ -46,13 +46,14 @@ def with_trip_identity(raw: DataFrame) -> DataFrame:
     """Drop whole-record repeats and add `trip_id` and `stat_date`.
 
     A record delivered twice has the same (source_file, trip_index) and the
-    same content, so keeping one row per trip id removes the copy.  The
-    shuffle is hash-partitioned on `trip_id`, the key every later per-trip
-    join and aggregate uses.
+    same content, so a distinct over whole records keeps exactly one row per
+    trip.  Distinct groups on the record itself: a hash aggregate with a
+    map-side pass, where keeping the first row per key would sort every
+    record, arrays included, twice.
     """
-    with_id = raw.withColumn("trip_id", trip_id_of("source_file", "trip_index"))
-    deduped = with_id.dropDuplicates(["trip_id"])
-    return deduped.select(
+    deduped = raw.select(*RAW_TRIP_SCHEMA.fieldNames()).distinct()
+    with_id = deduped.withColumn("trip_id", trip_id_of("source_file", "trip_index"))
+    return with_id.select(
         "source_file",
         "trip_index",
         "trip_id",
