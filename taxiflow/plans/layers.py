@@ -12,6 +12,8 @@ Outputs go under one warehouse root folder, one sub-folder per table, plus
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +48,28 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def write_tables(tables, root: str, codec: str = "snappy", partition_by=None, parallelism: int = 8) -> None:
+    """Write several tables of one layer as concurrent Spark jobs.
+
+    The tables of a layer are independent, so their jobs are submitted from
+    a small thread pool and share the cluster instead of queueing one behind
+    another; Spark runs the tasks of all of them side by side.
+    """
+    partition_by = partition_by or {}
+    items = list(tables.items())
+    if parallelism <= 1 or len(items) <= 1:
+        for name, df in items:
+            write_table(df, root, name, codec=codec, partition_by=partition_by.get(name, ()))
+        return
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(items))) as pool:
+        futures = [
+            pool.submit(write_table, df, root, name, codec, partition_by.get(name, ()))
+            for name, df in items
+        ]
+        for f in futures:
+            f.result()
+
+
 def written_counts(spark: SparkSession, root: str, names) -> DataFrame:
     """(table_name, row_count) of tables read back from the warehouse."""
     parts = [
@@ -79,8 +103,7 @@ def build_clean_layer(spark: SparkSession, raw: DataFrame, root: str, cfg: Wareh
     norm = wh.normalized.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         wh.__dict__["normalized"] = norm
-        for name, df in wh.clean_tables().items():
-            write_table(df, root, name, codec="snappy", partition_by=_CLEAN_PARTITIONS[name])
+        write_tables(dict(wh.clean_tables()), root, codec="snappy", partition_by=_CLEAN_PARTITIONS)
         export_report(wh.cleaning_report, table_path(root, "reports/cleaning_report"))
     finally:
         norm.unpersist()
@@ -108,9 +131,11 @@ def build_profile_layer(
     chain = ProfileChain(
         c["trips_clean"], c["gps_points_clean"], c["matched_segments_clean"], c["route_edges_clean"], cfg
     )
-    write_table(chain.trip_profile, root, "trip_profile", codec="zstd", partition_by=("stat_date",))
-    write_table(chain.road_passes, root, "_stage/road_passes", codec="zstd", partition_by=("stat_date",))
-    write_table(chain.trip_endpoints, root, "_stage/trip_endpoints", codec="zstd")
+    write_tables(
+        {"trip_profile": chain.trip_profile, "_stage/road_passes": chain.road_passes,
+         "_stage/trip_endpoints": chain.trip_endpoints},
+        root, codec="zstd", partition_by={"trip_profile": ("stat_date",), "_stage/road_passes": ("stat_date",)},
+    )
     chain.__dict__["trip_profile"] = read_layer(spark, root, "trip_profile")
     chain.__dict__["road_passes"] = read_layer(spark, root, "_stage/road_passes")
     chain.__dict__["trip_endpoints"] = read_layer(spark, root, "_stage/trip_endpoints")
@@ -120,9 +145,10 @@ def build_profile_layer(
         "evening_peak_trip_flag", "peak_trip_flag", "trip_duration_min",
     )
     by_date = {"vehicle_day_profile", "road_day_profile", "time_slot_profile", "region_grid_profile"}
-    for name in PROFILE_TABLES[1:]:
-        write_table(getattr(chain, name), root, name, codec="zstd",
-                    partition_by=("stat_date",) if name in by_date else ())
+    write_tables(
+        {name: getattr(chain, name) for name in PROFILE_TABLES[1:]}, root, codec="zstd",
+        partition_by={name: ("stat_date",) for name in by_date},
+    )
     profiles = {name: read_layer(spark, root, name) for name in PROFILE_TABLES}
     checks = ProfileChain(c["trips_clean"], c["gps_points_clean"], c["matched_segments_clean"],
                           c["route_edges_clean"], cfg)
@@ -156,10 +182,7 @@ def build_mart_layer(spark: SparkSession, root: str, cfg: WarehouseConfig = DEFA
     range-sorted into its stored order on write.
     """
     m = marts_of(read_profile_layer(spark, root), cfg)
-    for name in MART_NAMES:
-        m[name].orderBy(*mart_order(name)).write.mode("overwrite").option("compression", "snappy").parquet(
-            table_path(root, f"ads_{name}")
-        )
+    write_tables({f"ads_{name}": m[name].orderBy(*mart_order(name)) for name in MART_NAMES}, root)
     written = {name: read_layer(spark, root, f"ads_{name}") for name in MART_NAMES}
     export_report(mart_checks(written), table_path(root, "reports/mart_checks"))
     return written_counts(spark, root, [f"ads_{n}" for n in MART_NAMES])
@@ -177,8 +200,7 @@ def build_report_datasets(spark: SparkSession, root: str, cfg: WarehouseConfig =
     from taxiflow.operators.reports import build_report_datasets as datasets_of
 
     datasets = datasets_of(read_mart_layer(spark, root), cfg)
-    for name in REPORT_DATASETS:
-        write_table(datasets[name], root, f"report/{name}")
+    write_tables({f"report/{name}": datasets[name] for name in REPORT_DATASETS}, root)
     return written_counts(spark, root, [f"report/{n}" for n in REPORT_DATASETS]).select(
         F.regexp_replace("table_name", "^report/", "").alias("table_name"), "row_count"
     )
