@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from taxiflow.config import DEFAULT_CONFIG, WarehouseConfig
 from taxiflow.functions.columns import bands_down, first_match, safe_div, tie_average_pct_rank
+from taxiflow.functions.ranking import with_position
 
 PEAK_PERIODS = ("morning_peak", "evening_peak")
 
@@ -166,35 +167,25 @@ def trip_efficiency_by_period_daily(period_summary: DataFrame) -> DataFrame:
 def trip_complexity_daily(trip_profile: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per day: mean road measures, share of complex trips by global percentile thresholds, and the day's own percentiles.
 
-    The thresholds are one global row, joined to every trip as a broadcast of
-    exactly one row.
+    The two global thresholds are scalar subqueries: each is one exact
+    percentile over all trips (merged from map-side partial buffers that hold
+    one counter per distinct value), evaluated once and used as a constant.
     """
     q = cfg.complexity_quantile
-    thresholds = trip_profile.agg(
-        F.percentile(F.col("unique_road_cnt").cast("double"), q).alias("complexity_unique_threshold"),
-        F.percentile("road_repeat_ratio", q).alias("complexity_repeat_threshold"),
-    )
-    flagged = trip_profile.crossJoin(F.broadcast(thresholds)).select(
-        "stat_date",
-        "unique_road_cnt",
-        "road_repeat_ratio",
-        "forward_edge_ratio",
-        "complexity_unique_threshold",
-        "complexity_repeat_threshold",
-        (
-            (F.col("unique_road_cnt") >= F.col("complexity_unique_threshold"))
-            | (F.col("road_repeat_ratio") >= F.col("complexity_repeat_threshold"))
-        ).alias("_complex"),
-    )
-    return flagged.groupBy("stat_date").agg(
+    unique = F.col("unique_road_cnt").cast("double")
+    repeat = F.col("road_repeat_ratio")
+    unique_threshold = trip_profile.agg(F.percentile(unique, q)).scalar()
+    repeat_threshold = trip_profile.agg(F.percentile(repeat, q)).scalar()
+    complex_trip = (unique >= unique_threshold) | (repeat >= repeat_threshold)
+    return trip_profile.groupBy("stat_date").agg(
         F.avg("unique_road_cnt").alias("avg_unique_road_cnt"),
         F.avg("road_repeat_ratio").alias("avg_road_repeat_ratio"),
         F.avg("forward_edge_ratio").alias("avg_forward_edge_ratio"),
-        (F.count_if("_complex") / F.count(F.lit(1))).alias("complex_trip_ratio"),
-        F.percentile(F.col("unique_road_cnt").cast("double"), q).alias("p75_unique_road_cnt"),
-        F.percentile("road_repeat_ratio", q).alias("p75_road_repeat_ratio"),
-        F.first("complexity_unique_threshold").alias("complexity_unique_threshold"),
-        F.first("complexity_repeat_threshold").alias("complexity_repeat_threshold"),
+        (F.count_if(complex_trip) / F.count(F.lit(1))).alias("complex_trip_ratio"),
+        F.percentile(unique, q).alias("p75_unique_road_cnt"),
+        F.percentile(repeat, q).alias("p75_road_repeat_ratio"),
+        F.first(unique_threshold).alias("complexity_unique_threshold"),
+        F.first(repeat_threshold).alias("complexity_repeat_threshold"),
     )
 
 
@@ -204,25 +195,11 @@ def trip_complexity_daily(trip_profile: DataFrame, cfg: WarehouseConfig = DEFAUL
 def vehicle_profile_5d(vehicle_5d: DataFrame) -> DataFrame:
     """Vehicle profile with a global rank by total trips desc, devid asc (NULL devid last).
 
-    A global `row_number` would sort every vehicle in one task.  Instead the
-    rank is the position within its trip count plus the number of vehicles
-    with more trips, read from the small histogram of trip counts.
+    Vehicles grow with the data, so the rank is computed over range-sorted
+    slices (`with_position`) rather than by one task sorting every vehicle.
     """
-    hist = vehicle_5d.groupBy("total_trip_cnt").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = hist.select(
-        "total_trip_cnt",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy(F.desc("total_trip_cnt")).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    within = F.row_number().over(Window.partitionBy("total_trip_cnt").orderBy(F.col("devid").asc_nulls_last()))
-    ranked = vehicle_5d.select("*", within.alias("_within")).join(offsets, "total_trip_cnt", "inner")
-    return ranked.select(
-        *vehicle_5d.columns, (F.col("_offset") + F.col("_within")).cast("long").alias("rank_by_total_trip_cnt")
-    )
+    order = [F.col("total_trip_cnt").desc_nulls_last(), F.col("devid").asc_nulls_last()]
+    return with_position(vehicle_5d, order, "rank_by_total_trip_cnt")
 
 
 def vehicle_segment_summary_5d(vehicles: DataFrame) -> DataFrame:
@@ -259,13 +236,14 @@ def vehicle_daily_operating_style(vehicle_day: DataFrame, cfg: WarehouseConfig =
         "balanced_operation",
     )
     cols = [c for c in vehicle_day.columns if c not in ("devid", "stat_date")]
-    return vehicle_day.select(
+    styled = vehicle_day.select(
         "stat_date",
         "devid",
         *cols,
         style.alias("operation_style_type"),
-        _day_rank(_desc("trip_cnt"), _asc("devid")).alias("rank_by_trip_cnt_in_day"),
     )
+    order = [F.col("trip_cnt").desc_nulls_last(), F.col("devid").asc_nulls_last()]
+    return with_position(styled, order, "rank_by_trip_cnt_in_day", within=["stat_date"])
 
 
 def vehicle_road_preference_topn(preference: DataFrame) -> DataFrame:

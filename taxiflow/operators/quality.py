@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxiflow.config import DEFAULT_CONFIG, WarehouseConfig
@@ -105,9 +105,18 @@ def profile_checks(
 def mart_checks(marts: Mapping[str, DataFrame]) -> DataFrame:
     """Coverage, reconciliation and sign checks over the marts, as one row.
 
-    Every input is reduced to one row first; the rows are then put side by
-    side with cross joins of single-row frames.
+    The overview is aggregated to its one row; every other figure is a
+    scalar subquery over its mart, each a global count.
     """
+
+    def count_of(name: str) -> Column:
+        return marts[name].agg(F.count(F.lit(1))).scalar()
+
+    hourly = marts["hourly_trend"]
+    hourly_rows = count_of("hourly_trend")
+    negative_hourly = hourly.agg(F.count_if(F.col("trip_cnt") < 0)).scalar()
+    detail_rows = count_of("abnormal_vehicle_daily_detail")
+    summary_sum = marts["abnormal_vehicle_daily_summary"].agg(F.sum("abnormal_vehicle_cnt")).scalar()
     ov = marts["daily_overview"].agg(
         F.min("stat_date").alias("stat_date_min"),
         F.max("stat_date").alias("stat_date_max"),
@@ -115,31 +124,19 @@ def mart_checks(marts: Mapping[str, DataFrame]) -> DataFrame:
         F.count_if(F.col("total_trip_cnt") < 0).alias("negative_trip_cnt_in_overview"),
         F.count_if(F.col("global_avg_speed_kmh") < 0).alias("negative_speed_in_overview"),
     )
-    hourly = marts["hourly_trend"].agg(
-        F.count(F.lit(1)).alias("hourly_row_cnt"),
-        F.count_if(F.col("trip_cnt") < 0).alias("negative_trip_cnt_in_hourly"),
-    )
-    top3 = marts["peak_window_top3_daily"].agg(F.count(F.lit(1)).alias("peak_top3_row_cnt"))
-    road = marts["road_top20_daily"].agg(F.count(F.lit(1)).alias("road_top20_row_cnt"))
-    region = marts["region_top20_daily"].agg(F.count(F.lit(1)).alias("region_top20_row_cnt"))
-    detail = marts["abnormal_vehicle_daily_detail"].agg(F.count(F.lit(1)).alias("_detail_rows"))
-    summary = marts["abnormal_vehicle_daily_summary"].agg(F.sum("abnormal_vehicle_cnt").alias("_summary_sum"))
-    j = ov
-    for one in (hourly, top3, road, region, detail, summary):
-        j = j.crossJoin(F.broadcast(one))
     expected = F.col("stat_date_distinct_cnt") * F.lit(24)
-    return j.select(
+    return ov.select(
         "stat_date_min",
         "stat_date_max",
         "stat_date_distinct_cnt",
-        "hourly_row_cnt",
+        hourly_rows.alias("hourly_row_cnt"),
         expected.cast("long").alias("expected_hourly_row_cnt"),
-        (F.col("hourly_row_cnt") == expected).alias("hourly_coverage_ok"),
-        "peak_top3_row_cnt",
-        "road_top20_row_cnt",
-        "region_top20_row_cnt",
-        (F.col("_detail_rows") == F.coalesce(F.col("_summary_sum"), F.lit(0))).alias("abnormal_summary_matches_detail"),
+        (hourly_rows == expected).alias("hourly_coverage_ok"),
+        count_of("peak_window_top3_daily").alias("peak_top3_row_cnt"),
+        count_of("road_top20_daily").alias("road_top20_row_cnt"),
+        count_of("region_top20_daily").alias("region_top20_row_cnt"),
+        (detail_rows == F.coalesce(summary_sum, F.lit(0))).alias("abnormal_summary_matches_detail"),
         "negative_trip_cnt_in_overview",
         "negative_speed_in_overview",
-        "negative_trip_cnt_in_hourly",
+        negative_hourly.alias("negative_trip_cnt_in_hourly"),
     )
