@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators of each warehouse layer."""

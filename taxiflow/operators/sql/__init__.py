@@ -1,4 +1,4 @@
-"""Reference SQL of the warehouse queries, written for DuckDB over the raw tables.
+"""Oracle SQL of the warehouse queries, written for DuckDB over the raw tables.
 
 Each `<name>.sql` file is one SELECT computing the query of that name; it may
 read the raw tables (`taxi_trips`, `trip_records_json`, `row_expectations`)
@@ -24,7 +24,7 @@ def _bodies() -> dict[str, str]:
 
 
 def names() -> list[str]:
-    """Every query that has reference SQL."""
+    """Every query that has oracle SQL."""
     return [n for n in _bodies() if not n.startswith("_")]
 
 
@@ -45,7 +45,7 @@ def statement(name: str) -> str:
         if n in order:
             return
         if n in path:
-            raise ValueError(f"reference SQL refers to itself: {' -> '.join(path + (n,))}")
+            raise ValueError(f"oracle SQL refers to itself: {' -> '.join(path + (n,))}")
         for dep in _dependencies(n):
             visit(dep, path + (n,))
         order.append(n)

@@ -97,8 +97,6 @@ def build_clean_layer(spark: SparkSession, raw: DataFrame, root: str, cfg: Wareh
     the raw delivery for every table.  Returns (table_name, row_count) of the
     written tables, counted from the files.
     """
-    if raw.isEmpty():
-        raise ValueError("the raw delivery holds no trip records")
     wh = TripWarehouse(raw, cfg)
     norm = wh.normalized.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -107,6 +105,11 @@ def build_clean_layer(spark: SparkSession, raw: DataFrame, root: str, cfg: Wareh
         export_report(wh.cleaning_report, table_path(root, "reports/cleaning_report"))
     finally:
         norm.unpersist()
+    # Checked on the written trip table (a count Parquet answers from file
+    # footers) rather than up front, which would deduplicate the raw
+    # delivery an extra time.
+    if read_layer(spark, root, "trips_clean").isEmpty():
+        raise ValueError("the raw delivery holds no trip records")
     return written_counts(spark, root, CLEAN_TABLES)
 
 

@@ -1,0 +1,6 @@
+"""Streaming entry points.
+
+Every delivery is a finished daily file and every profile is a batch over
+whole days, so the warehouse has no streaming job; the batch layers in
+`taxiflow.plans` cover all of it.
+"""

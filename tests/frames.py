@@ -1,4 +1,4 @@
-"""Comparing a Spark result with the rows of its reference SQL run in DuckDB."""
+"""Comparing a Spark result with the rows of its oracle SQL run in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,7 +1,7 @@
 """Cleaning and trip features on small hand-built trips with every kind of defect.
 
 The trips are made up for the test.  Each query runs on them in Spark and as
-its reference SQL in DuckDB; a few rules are also checked value by value.
+its oracle SQL in DuckDB; a few rules are also checked value by value.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from taxiflow.operators import sql as reference_sql
+from taxiflow.operators import sql as sql_oracles
 from taxiflow.plans import jobs
 from tests.frames import differences, duckdb_rows, spark_rows
 
@@ -95,9 +95,9 @@ CHECKED = [
 
 
 @pytest.mark.parametrize("name", CHECKED)
-def test_odd_rows_match_reference_sql(spark, odd_dir, name):
+def test_odd_rows_match_sql_oracles(spark, odd_dir, name):
     sc, sr = spark_rows(getattr(jobs, name)(spark, odd_dir))
-    dc, dr = duckdb_rows(odd_dir, reference_sql.statement(name))
+    dc, dr = duckdb_rows(odd_dir, sql_oracles.statement(name))
     assert differences(sc, sr, dc, dr) == []
 
 
