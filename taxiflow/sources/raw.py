@@ -47,13 +47,17 @@ def with_trip_identity(raw: DataFrame) -> DataFrame:
 
     A record delivered twice has the same (source_file, trip_index) and the
     same content, so a distinct over whole records keeps exactly one row per
-    trip.  Distinct groups on the record itself: a hash aggregate with a
-    map-side pass, where keeping the first row per key would sort every
-    record, arrays included, twice.
+    trip.  The records are first hash-partitioned by `trip_id`: copies meet in
+    one task, the distinct (a hash aggregate; keeping the first row per key
+    would sort every record, arrays included) needs no exchange of its own,
+    and every later per-trip window, aggregate and join on `trip_id` -- also
+    over the exploded points, segments and edges -- reuses this one shuffle.
     """
-    deduped = raw.select(*RAW_TRIP_SCHEMA.fieldNames()).distinct()
-    with_id = deduped.withColumn("trip_id", trip_id_of("source_file", "trip_index"))
-    return with_id.select(
+    with_id = raw.select(*RAW_TRIP_SCHEMA.fieldNames()).withColumn(
+        "trip_id", trip_id_of("source_file", "trip_index")
+    )
+    deduped = with_id.repartition("trip_id").distinct()
+    return deduped.select(
         "source_file",
         "trip_index",
         "trip_id",
