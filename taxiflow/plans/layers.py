@@ -125,23 +125,26 @@ def build_profile_layer(
 ) -> DataFrame:
     """Seven profile tables from the written clean tables, plus row-count and invariant checks.
 
-    The trip profile and the road passes feed most other profiles, so they
-    are written first and the rest is built from the written copies (the
-    passes as a staging table).  Route geometries are never read.
+    The per-trip point measures, the trip profile and the road passes feed
+    most other profiles, so they are written first and the rest is built from
+    the written copies (measures and passes as staging tables).  Route
+    geometries are never read.
     Returns (table_name, row_count, expected_rows, diff) per profile.
     """
     c = read_clean_layer(spark, root)
     chain = ProfileChain(
         c["trips_clean"], c["gps_points_clean"], c["matched_segments_clean"], c["route_edges_clean"], cfg
     )
+    # Distance and endpoints come from one window over the GPS points; it is
+    # staged once and read back by the trip profile and the map-cell events.
+    write_table(chain.point_measures, root, "_stage/point_measures", codec="zstd")
+    chain.__dict__["point_measures"] = read_layer(spark, root, "_stage/point_measures")
     write_tables(
-        {"trip_profile": chain.trip_profile, "_stage/road_passes": chain.road_passes,
-         "_stage/trip_endpoints": chain.trip_endpoints},
+        {"trip_profile": chain.trip_profile, "_stage/road_passes": chain.road_passes},
         root, codec="zstd", partition_by={"trip_profile": ("stat_date",), "_stage/road_passes": ("stat_date",)},
     )
     chain.__dict__["trip_profile"] = read_layer(spark, root, "trip_profile")
     chain.__dict__["road_passes"] = read_layer(spark, root, "_stage/road_passes")
-    chain.__dict__["trip_endpoints"] = read_layer(spark, root, "_stage/trip_endpoints")
     chain.__dict__["trip_business_time"] = chain.trip_profile.select(
         "trip_id", "devid", "source_file", "stat_date", "biz_start_time", "biz_end_time", "biz_start_hour",
         "biz_end_hour", "time_period_type", "night_trip_flag", "morning_peak_trip_flag",

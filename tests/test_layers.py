@@ -50,3 +50,11 @@ def test_reports_and_previews(spark, built):
     assert len(previews) == 23 and all(0 <= n <= 20 for n in previews.values())
     overview = spark.read.option("header", True).csv(f"{root}/previews/ads_daily_overview")
     assert overview.columns[0] == "stat_date"
+
+
+@pytest.mark.parametrize("name", ["trip_profile", "region_grid_profile", "vehicle_day_profile", "time_slot_profile"])
+def test_written_profiles_equal_the_lazy_ones(spark, built, name):
+    _, root, raw, _, _ = built
+    lazy = getattr(ProfileChain.over(TripWarehouse(raw)), name)
+    written = spark.read.parquet(f"{root}/{name}").select(*lazy.columns)
+    assert lazy.exceptAll(written).count() == 0 and written.exceptAll(lazy).count() == 0
