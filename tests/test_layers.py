@@ -9,6 +9,7 @@ import pytest
 from taxiflow.plans import layers
 from taxiflow.sources.raw import read_raw_trips
 from taxiflow.plans.warehouse import ProfileChain, TripWarehouse
+from tests.frames import differences, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -57,4 +58,5 @@ def test_written_profiles_equal_the_lazy_ones(spark, built, name):
     _, root, raw, _, _ = built
     lazy = getattr(ProfileChain.over(TripWarehouse(raw)), name)
     written = spark.read.parquet(f"{root}/{name}").select(*lazy.columns)
-    assert lazy.exceptAll(written).count() == 0 and written.exceptAll(lazy).count() == 0
+    # Sums of doubles may differ in the last bits with the order of addition.
+    assert differences(*spark_rows(lazy), *spark_rows(written)) == []
