@@ -38,3 +38,23 @@ def trips_by_gps_date(trips: DataFrame) -> DataFrame:
 def vehicle_road_counts(segments: DataFrame) -> DataFrame:
     """Matched segments per vehicle and road: no validity filter, NULL keys kept as their own values."""
     return segments.groupBy("devid", "road_id").agg(F.count(F.lit(1)).alias("segment_cnt"))
+
+
+def late_start_trips_daily(trip_profile: DataFrame, gps_offset_hours: int = 8) -> DataFrame:
+    """Per business day (file date): trips that started on another local calendar date.
+
+    A daily file may hold trips that began the evening before its business
+    date.  The start date is the calendar date of the business start instant
+    on the business wall clock (UTC + offset), computed from epoch seconds so
+    the session time zone does not matter.  Trips without a start time are
+    counted apart.
+    """
+    local_day = F.floor((F.unix_seconds("biz_start_time") + F.lit(gps_offset_hours * 3600)) / F.lit(86400))
+    start_date = F.date_from_unix_date(local_day.cast("int"))
+    agg = trip_profile.groupBy("stat_date").agg(
+        F.count(F.lit(1)).alias("total_trip_cnt"),
+        F.count_if(start_date < F.col("stat_date")).alias("late_start_trip_cnt"),
+        F.count_if(start_date > F.col("stat_date")).alias("next_day_start_trip_cnt"),
+        F.count_if(F.col("biz_start_time").isNull()).alias("unknown_start_trip_cnt"),
+    )
+    return agg.select("*", (F.col("late_start_trip_cnt") / F.col("total_trip_cnt")).alias("late_start_trip_ratio"))

@@ -252,6 +252,11 @@ def vehicle_road_counts(spark, data_dir):
     return _chain(spark, data_dir).vehicle_road_counts()
 
 
+def late_start_trips_daily(spark, data_dir):
+    """Per business day, trips whose local start date is not the file's business date."""
+    return _chain(spark, data_dir).late_start_trips_daily()
+
+
 # ---------------------------------------------------------------- marts
 
 

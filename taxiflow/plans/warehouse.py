@@ -221,6 +221,9 @@ class ProfileChain:
     def vehicle_road_counts(self) -> DataFrame:
         return lookups.vehicle_road_counts(self.matched_segments_clean)
 
+    def late_start_trips_daily(self) -> DataFrame:
+        return lookups.late_start_trips_daily(self.trip_profile, self.cfg.gps_offset_hours)
+
     # ------------------------------------------------------------ marts and reports
 
     @cached_property
