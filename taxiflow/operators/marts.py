@@ -28,8 +28,9 @@ def _desc(c: str) -> Column:
     return F.col(c).desc_nulls_last()
 
 
-def _day_rank(*order: Column) -> Column:
-    return F.row_number().over(Window.partitionBy("stat_date").orderBy(*order)).cast("long")
+def _day_rank(order: str) -> Column:
+    """1-based position within the business day, in the SQL ORDER BY `order`."""
+    return F.expr(f"CAST(row_number() OVER (PARTITION BY stat_date ORDER BY {order}) AS BIGINT)")
 
 
 # ---------------------------------------------------------------- daily demand
@@ -109,7 +110,7 @@ def hourly_trend(time_slot: DataFrame) -> DataFrame:
 
 def peak_window_top3_daily(hourly: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
     """The busiest hours of each business day (trips desc, hour asc)."""
-    ranked = hourly.select("*", _day_rank(_desc("trip_cnt"), _asc("biz_hour")).alias("rank_in_day"))
+    ranked = hourly.select("*", _day_rank("trip_cnt DESC NULLS LAST, biz_hour ASC NULLS LAST").alias("rank_in_day"))
     return ranked.where(F.col("rank_in_day") <= cfg.peak_top_k).select(
         "stat_date", "rank_in_day", "biz_hour", "time_period_type", "trip_cnt", "vehicle_cnt", "avg_speed_kmh",
         "trip_share_in_day",
@@ -159,8 +160,8 @@ def trip_efficiency_by_period_daily(period_summary: DataFrame) -> DataFrame:
         "avg_unique_road_cnt",
         "avg_road_repeat_ratio",
         "avg_forward_edge_ratio",
-        _day_rank(_desc("avg_speed_kmh"), _asc("time_period_type")).alias("speed_rank_in_day"),
-        _day_rank(_desc("avg_trip_duration_min"), _asc("time_period_type")).alias("duration_rank_in_day"),
+        _day_rank("avg_speed_kmh DESC NULLS LAST, time_period_type ASC NULLS LAST").alias("speed_rank_in_day"),
+        _day_rank("avg_trip_duration_min DESC NULLS LAST, time_period_type ASC NULLS LAST").alias("duration_rank_in_day"),
     )
 
 
@@ -286,13 +287,12 @@ def vehicle_route_stability_5d(topn: DataFrame, vehicles: DataFrame, cfg: Wareho
 
 def road_hotspot_feature_daily(road_day: DataFrame) -> DataFrame:
     """Road-day profile with peak passes and daily ranks by passes, vehicles and trips."""
-    road = _asc("road_id")
     return road_day.select(
         "stat_date",
         "road_id",
-        _day_rank(_desc("pass_cnt"), road).alias("rank_by_pass_cnt"),
-        _day_rank(_desc("vehicle_cnt"), road).alias("rank_by_vehicle_cnt"),
-        _day_rank(_desc("trip_cnt"), road).alias("rank_by_trip_cnt"),
+        _day_rank("pass_cnt DESC NULLS LAST, road_id ASC NULLS LAST").alias("rank_by_pass_cnt"),
+        _day_rank("vehicle_cnt DESC NULLS LAST, road_id ASC NULLS LAST").alias("rank_by_vehicle_cnt"),
+        _day_rank("trip_cnt DESC NULLS LAST, road_id ASC NULLS LAST").alias("rank_by_trip_cnt"),
         "pass_cnt",
         "vehicle_cnt",
         "trip_cnt",
@@ -361,13 +361,12 @@ def road_watchlist_daily(hotspot: DataFrame, cfg: WarehouseConfig = DEFAULT_CONF
 
 def region_hotspot_role_daily(grid: DataFrame) -> DataFrame:
     """Cell-days with daily ranks by total, pickup and dropoff events (ties by grid_id as text)."""
-    gid = _asc("grid_id")
     return grid.select(
         "stat_date",
         "grid_id",
-        _day_rank(_desc("total_od_trip_cnt"), gid).alias("rank_by_total_od"),
-        _day_rank(_desc("pickup_trip_cnt"), gid).alias("rank_by_pickup"),
-        _day_rank(_desc("dropoff_trip_cnt"), gid).alias("rank_by_dropoff"),
+        _day_rank("total_od_trip_cnt DESC NULLS LAST, grid_id ASC NULLS LAST").alias("rank_by_total_od"),
+        _day_rank("pickup_trip_cnt DESC NULLS LAST, grid_id ASC NULLS LAST").alias("rank_by_pickup"),
+        _day_rank("dropoff_trip_cnt DESC NULLS LAST, grid_id ASC NULLS LAST").alias("rank_by_dropoff"),
         "grid_center_lon",
         "grid_center_lat",
         "pickup_trip_cnt",

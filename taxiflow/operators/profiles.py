@@ -126,7 +126,7 @@ def vehicle_day_profile(trip_profile: DataFrame, passes: DataFrame, cfg: Warehou
     )
     joined = agg.join(vehicle_day_coverage(passes), ["devid", "stat_date"], "left")
     label, _ = _dominant_label()
-    trips = F.col("trip_cnt")
+    trips = "trip_cnt"
     dist, dur = F.col("total_distance_km"), F.col("total_duration_min")
     night_ratio = safe_div("night_trip_cnt", trips)
     peak_ratio = safe_div("peak_trip_cnt", trips)
@@ -138,8 +138,8 @@ def vehicle_day_profile(trip_profile: DataFrame, passes: DataFrame, cfg: Warehou
         safe_div("matched_trip_cnt", trips).alias("matched_trip_ratio"),
         "total_distance_km",
         "total_duration_min",
-        (dist / trips).alias("avg_trip_distance_km"),
-        (dur / trips).alias("avg_trip_duration_min"),
+        (dist / F.col(trips)).alias("avg_trip_distance_km"),
+        (dur / F.col(trips)).alias("avg_trip_duration_min"),
         F.when(dur > 0, dist / (dur / F.lit(60.0))).alias("avg_speed_kmh"),
         F.coalesce(F.bit_count("_hours"), F.lit(0)).cast("long").alias("active_hour_cnt"),
         F.coalesce(F.col("road_coverage_cnt"), F.lit(0)).cast("long").alias("road_coverage_cnt"),
@@ -169,7 +169,7 @@ def vehicle_5d_profile(trip_profile: DataFrame, passes: DataFrame, cfg: Warehous
     )
     joined = agg.join(vehicle_coverage(passes), ["devid"], "left")
     label, _ = _dominant_label()
-    trips = F.col("total_trip_cnt")
+    trips = "total_trip_cnt"
     dist, dur = F.col("total_distance_km"), F.col("total_duration_min")
     return joined.select(
         "devid",
@@ -178,14 +178,14 @@ def vehicle_5d_profile(trip_profile: DataFrame, passes: DataFrame, cfg: Warehous
         safe_div(trips, "active_day_cnt").alias("avg_daily_trip_cnt"),
         "total_distance_km",
         "total_duration_min",
-        (dist / trips).alias("avg_trip_distance_km"),
+        (dist / F.col(trips)).alias("avg_trip_distance_km"),
         F.when(dur > 0, dist / (dur / F.lit(60.0))).alias("avg_speed_kmh"),
         safe_div("_night", trips).alias("night_trip_ratio_5d"),
         safe_div("_peak", trips).alias("peak_trip_ratio_5d"),
         F.coalesce(F.col("road_coverage_cnt"), F.lit(0)).cast("long").alias("road_coverage_cnt_5d"),
         F.when(F.col("devid").isNotNull(), label).alias("dominant_time_period_5d"),
         bands(trips, cfg.driver_trip_cuts, DRIVER_LEVELS).alias("driver_activity_level"),
-        (trips >= F.lit(cfg.core_driver_trips)).alias("core_driver_flag"),
+        (F.col(trips) >= F.lit(cfg.core_driver_trips)).alias("core_driver_flag"),
         (F.col("active_day_cnt") == F.lit(cfg.period_days)).alias("full_attendance_flag"),
     )
 
@@ -347,7 +347,7 @@ def time_slot_profile(trip_profile: DataFrame, passes: DataFrame, cfg: Warehouse
         F.when(empty, F.lit(0.0)).otherwise(F.col("_dur") / trips).alias("avg_trip_duration_min"),
         F.when(dur > 0, dist / (dur / F.lit(60.0))).otherwise(F.lit(0.0)).alias("avg_speed_kmh"),
         F.coalesce(F.col("road_coverage_cnt"), F.lit(0)).cast("long").alias("road_coverage_cnt"),
-        bands(trips, cfg.slot_trip_cuts, SLOT_LEVELS).alias("slot_activity_level"),
+        bands("coalesce(_trips, 0)", cfg.slot_trip_cuts, SLOT_LEVELS).alias("slot_activity_level"),
     )
 
 
@@ -392,7 +392,7 @@ def region_grid_profile(events: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG
         F.count_if("peak_trip_flag").alias("peak_od_trip_cnt"),
     )
     total = F.col("pickup_trip_cnt") + F.col("dropoff_trip_cnt")
-    ratio = safe_div("pickup_trip_cnt", total)
+    ratio = safe_div("pickup_trip_cnt", "pickup_trip_cnt + dropoff_trip_cnt")
     role = (
         F.when(ratio >= F.lit(cfg.pickup_dominant_ratio), F.lit("pickup_dominant"))
         .when(ratio <= F.lit(cfg.dropoff_dominant_ratio), F.lit("dropoff_dominant"))
@@ -411,7 +411,7 @@ def region_grid_profile(events: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG
         "peak_od_trip_cnt",
         ratio.alias("pickup_ratio"),
         role.alias("grid_role_bias"),
-        bands(total, cfg.grid_event_cuts, GRID_LEVELS).alias("grid_activity_level"),
+        bands("pickup_trip_cnt + dropoff_trip_cnt", cfg.grid_event_cuts, GRID_LEVELS).alias("grid_activity_level"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxiflow.config import DEFAULT_CONFIG, WarehouseConfig
-from taxiflow.functions.columns import bands, business_hour, haversine_km, period_of_hour, safe_div
+from taxiflow.functions.columns import bands, bands_sql, business_hour_sql, haversine_km, period_sql
 from taxiflow.sources.raw import business_date_of_file
 
 DISTANCE_LEVELS = ("short", "medium", "long", "extra_long")
@@ -27,22 +27,26 @@ def business_time_columns(cfg: WarehouseConfig = DEFAULT_CONFIG) -> list[Column]
     zone, independent of the session time zone.
     """
     shift = cfg.gps_offset_hours * 3600
-    start = F.coalesce(F.col("matched_start_ts"), F.col("gps_start_ts") - F.lit(shift))
-    end = F.coalesce(F.col("matched_end_ts"), F.col("gps_end_ts") - F.lit(shift))
-    start_hour = business_hour(start, cfg.time_zone)
-    period = period_of_hour(start_hour)
+    start = f"coalesce(matched_start_ts, gps_start_ts - {shift})"
+    end = f"coalesce(matched_end_ts, gps_end_ts - {shift})"
+    start_hour = business_hour_sql(start, cfg.time_zone)
+    period = period_sql(start_hour)
+    exprs = {
+        "stat_date": None,
+        "biz_start_time": f"timestamp_seconds({start})",
+        "biz_end_time": f"timestamp_seconds({end})",
+        "biz_start_hour": start_hour,
+        "biz_end_hour": business_hour_sql(end, cfg.time_zone),
+        "time_period_type": period,
+        "night_trip_flag": f"{period} = 'night'",
+        "morning_peak_trip_flag": f"{period} = 'morning_peak'",
+        "evening_peak_trip_flag": f"{period} = 'evening_peak'",
+        "peak_trip_flag": f"{period} IN ('morning_peak', 'evening_peak')",
+        "trip_duration_min": "(gps_end_ts - gps_start_ts) / 60.0D",
+    }
     return [
-        business_date_of_file("source_file").alias("stat_date"),
-        F.timestamp_seconds(start).alias("biz_start_time"),
-        F.timestamp_seconds(end).alias("biz_end_time"),
-        start_hour.alias("biz_start_hour"),
-        business_hour(end, cfg.time_zone).alias("biz_end_hour"),
-        period.alias("time_period_type"),
-        (period == "night").alias("night_trip_flag"),
-        (period == "morning_peak").alias("morning_peak_trip_flag"),
-        (period == "evening_peak").alias("evening_peak_trip_flag"),
-        period.isin("morning_peak", "evening_peak").alias("peak_trip_flag"),
-        ((F.col("gps_end_ts") - F.col("gps_start_ts")) / F.lit(60.0)).alias("trip_duration_min"),
+        business_date_of_file("source_file").alias("stat_date") if sql is None else F.expr(sql).alias(name)
+        for name, sql in exprs.items()
     ]
 
 
@@ -180,30 +184,30 @@ def trip_profile_from_parts(
         .join(unique_roads, "trip_id", "left")
         .join(headings, "trip_id", "left")
     )
-    km = F.coalesce(F.col("trip_distance_km"), F.lit(0.0))
-    unique = F.coalesce(F.col("unique_road_cnt"), F.lit(0)).cast("long")
-    fwd = F.coalesce(F.col("forward_edge_cnt"), F.lit(0)).cast("long")
-    bwd = F.coalesce(F.col("backward_edge_cnt"), F.lit(0)).cast("long")
-    dur = F.col("trip_duration_min")
-    speed = F.when(dur > 0, km / (dur / F.lit(60.0)))
-    m = F.col("matched_segment_count")
-    repeat = F.when(m == 0, F.lit(0.0)).otherwise(F.lit(1.0) - unique / m)
+    km = "coalesce(trip_distance_km, 0.0D)"
+    dur = "trip_duration_min"
+    fwd, bwd = "coalesce(forward_edge_cnt, 0L)", "coalesce(backward_edge_cnt, 0L)"
+    measures = {
+        "trip_distance_km": km,
+        "avg_speed_kmh": f"CASE WHEN {dur} > 0 THEN {km} / ({dur} / 60.0D) END",
+        "unique_road_cnt": "CAST(coalesce(unique_road_cnt, 0) AS BIGINT)",
+        "road_repeat_ratio": "CASE WHEN matched_segment_count = 0 THEN 0.0D"
+                             " ELSE 1.0D - coalesce(unique_road_cnt, 0) / matched_segment_count END",
+        "forward_edge_cnt": f"CAST({fwd} AS BIGINT)",
+        "backward_edge_cnt": f"CAST({bwd} AS BIGINT)",
+        "forward_edge_ratio": f"try_divide(CAST({fwd} AS DOUBLE), CAST({fwd} + {bwd} AS DOUBLE))",
+    }
     out = joined.select(
         *[c for c in base.columns if c not in ("trip_duration_min",)],
         "trip_duration_min",
-        km.alias("trip_distance_km"),
-        speed.alias("avg_speed_kmh"),
-        unique.alias("unique_road_cnt"),
-        repeat.alias("road_repeat_ratio"),
-        fwd.alias("forward_edge_cnt"),
-        bwd.alias("backward_edge_cnt"),
-        safe_div(fwd, fwd + bwd).alias("forward_edge_ratio"),
+        *[F.expr(sql).alias(name) for name, sql in measures.items()],
     ).select(
         "*",
         bands("trip_distance_km", cfg.distance_cuts, DISTANCE_LEVELS).alias("trip_distance_level"),
         bands("trip_duration_min", cfg.duration_cuts, DISTANCE_LEVELS).alias("trip_duration_level"),
-        F.when(
-            F.col("avg_speed_kmh").isNotNull(), bands("avg_speed_kmh", cfg.speed_cuts, SPEED_LEVELS)
+        F.expr(
+            "CASE WHEN avg_speed_kmh IS NOT NULL THEN "
+            + bands_sql("avg_speed_kmh", cfg.speed_cuts, SPEED_LEVELS, "<") + " END"
         ).alias("trip_speed_level"),
     )
     return out.select(*TRIP_PROFILE_COLUMNS)
