@@ -87,14 +87,13 @@ def cap_trips_per_file(raw: DataFrame, n: int) -> DataFrame:
     (source_file, trip_index) keys: Spark's window group limit keeps at most
     `n` rows per file in each partition before the per-file exchange, so a
     large file never lands whole in one task.  The kept keys (at most n per
-    file) then select the full records with a semi join.
+    file) then select the full records with a semi join, and only those few
+    records are deduplicated.
     """
     if n <= 0:
         raise ValueError("n must be positive")
     cols = list(raw.columns)
-    keys = raw.select("source_file", "trip_index").dropDuplicates()
-    # Per-file top-n over keys only: WindowGroupLimit prunes each partition to
-    # n rows per file before the per-file exchange.
+    keys = raw.select("source_file", "trip_index").distinct()
     w = Window.partitionBy("source_file").orderBy("trip_index")
     kept = keys.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
-    return raw.dropDuplicates(["source_file", "trip_index"]).join(kept, ["source_file", "trip_index"], "left_semi").select(*cols)
+    return raw.join(kept, ["source_file", "trip_index"], "left_semi").select(*cols).distinct()
