@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxiflow.functions.columns import is_finite, join_reasons
+from taxiflow.functions.columns import join_reasons
 
 
 # Trip validity reasons, in the order they are listed.
@@ -41,11 +41,6 @@ def _finite_elem(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-def _round_epoch(x: Column) -> Column:
-    """Epoch seconds rounded half to even; NULL unless finite."""
-    return F.when(is_finite(x), F.bround(x, 0).cast("long"))
-
-
 def normalize_raw(raw: DataFrame) -> DataFrame:
     """Coerce raw arrays to clean types.
 
@@ -54,44 +49,40 @@ def normalize_raw(raw: DataFrame) -> DataFrame:
     removed from route_heading / route_geom (other text is kept exactly).
     Adds first / last GPS and matched epochs with UTC timestamp twins.
     """
-    def floats(c):
-        return F.transform(F.coalesce(F.col(c), F.array().cast("array<double>")), lambda x: F.coalesce(x, F.lit(float("nan"))))
+    def floats(c: str) -> str:
+        return f"transform(coalesce({c}, CAST(array() AS ARRAY<DOUBLE>)), x -> coalesce(x, double('NaN')))"
 
-    def longs(c):
-        return F.coalesce(F.col(c), F.array().cast("array<bigint>"))
+    def longs(c: str) -> str:
+        return f"coalesce({c}, CAST(array() AS ARRAY<BIGINT>))"
 
-    def texts(c):
-        return F.array_compact(F.coalesce(F.col(c), F.array().cast("array<string>")))
+    def texts(c: str) -> str:
+        return f"array_compact(coalesce({c}, CAST(array() AS ARRAY<STRING>)))"
 
-    norm = raw.select(
-        "trip_id",
-        "source_file",
-        "devid",
-        floats("lon").alias("lon"),
-        floats("lat").alias("lat"),
-        floats("tms").alias("tms"),
-        longs("roads").alias("roads"),
-        longs("time").alias("time"),
-        floats("frac").alias("frac"),
-        longs("route").alias("route"),
-        texts("route_heading").alias("route_heading"),
-        texts("route_geom").alias("route_geom"),
-    )
-    tms, time = F.col("tms"), F.col("time")
-    return norm.select(
-        "*",
-        _round_epoch(F.try_element_at(tms, F.lit(1))).alias("gps_start_ts"),
-        _round_epoch(F.try_element_at(tms, F.lit(-1))).alias("gps_end_ts"),
-    ).select(
-        *norm.columns,
-        "gps_start_ts",
-        "gps_end_ts",
-        F.timestamp_seconds("gps_start_ts").alias("gps_start_time_utc"),
-        F.timestamp_seconds("gps_end_ts").alias("gps_end_time_utc"),
-        F.try_element_at(time, F.lit(1)).alias("matched_start_ts"),
-        F.try_element_at(time, F.lit(-1)).alias("matched_end_ts"),
-        F.timestamp_seconds(F.try_element_at(time, F.lit(1))).alias("matched_start_time_utc"),
-        F.timestamp_seconds(F.try_element_at(time, F.lit(-1))).alias("matched_end_time_utc"),
+    arrays = {
+        "lon": floats("lon"), "lat": floats("lat"), "tms": floats("tms"),
+        "roads": longs("roads"), "time": longs("time"), "frac": floats("frac"), "route": longs("route"),
+        "route_heading": texts("route_heading"), "route_geom": texts("route_geom"),
+    }
+    norm = raw.select("trip_id", "source_file", "devid", *[F.expr(sql).alias(name) for name, sql in arrays.items()])
+
+    def epoch(element: str) -> str:
+        # Epoch seconds rounded half to even; NULL unless finite.
+        return f"CASE WHEN NOT isnan({element}) AND abs({element}) != double('inf') THEN CAST(bround({element}, 0) AS BIGINT) END"
+
+    twins = {
+        "gps_start_ts": epoch("try_element_at(tms, 1)"),
+        "gps_end_ts": epoch("try_element_at(tms, -1)"),
+        "gps_start_time_utc": "timestamp_seconds(gps_start_ts)",
+        "gps_end_time_utc": "timestamp_seconds(gps_end_ts)",
+        "matched_start_ts": "try_element_at(time, 1)",
+        "matched_end_ts": "try_element_at(time, -1)",
+        "matched_start_time_utc": "timestamp_seconds(try_element_at(time, 1))",
+        "matched_end_time_utc": "timestamp_seconds(try_element_at(time, -1))",
+    }
+    first = ("gps_start_ts", "gps_end_ts")
+    with_epochs = norm.select("*", *[F.expr(twins[name]).alias(name) for name in first])
+    return with_epochs.select(
+        *norm.columns, *first, *[F.expr(sql).alias(name) for name, sql in twins.items() if name not in first]
     )
 
 
