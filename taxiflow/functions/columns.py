@@ -107,6 +107,12 @@ def join_reasons(flags: Sequence[tuple[Column, str]], sep: str = ";") -> Column:
     return F.nullif(F.array_join(arr, sep), F.lit(""))
 
 
+def join_reasons_sql(flags: Sequence[tuple[str, str]], sep: str = ";") -> str:
+    """SQL of `join_reasons` for conditions given as SQL expressions."""
+    parts = ", ".join(f"CASE WHEN {cond} THEN {text(label)} END" for cond, label in flags)
+    return f"nullif(array_join(array_distinct(array_compact(array({parts}))), {text(sep)}), '')"
+
+
 def positions(n: str | Column) -> Column:
     """Array [0, 1, ..., n-1] as ints; empty for n <= 0 or NULL."""
     n = col(n)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxiflow.functions.columns import join_reasons
+from taxiflow.functions.columns import join_reasons, join_reasons_sql
 
 
 # Trip validity reasons, in the order they are listed.
@@ -207,35 +207,32 @@ def gps_points_clean(norm: DataFrame) -> DataFrame:
     """
     per_trip = norm.select("source_file", "trip_id", "devid", F.arrays_zip("lon", "lat", "tms").alias("_points"))
     exploded = per_trip.select("source_file", "trip_id", "devid", F.posexplode("_points").alias("point_index", "_p"))
-    i = F.col("point_index")
-    lon, lat, tms = (F.col(f"_p.{c}") for c in ("lon", "lat", "tms"))
-    lon_abs, lat_abs, tms_abs = lon.isNull(), lat.isNull(), tms.isNull()
-    lon_ok = ~lon_abs & _finite_elem(lon)
-    lat_ok = ~lat_abs & _finite_elem(lat)
-    tms_ok = ~tms_abs & _finite_elem(tms)
-    coord_absent = lon_abs | lat_abs
-    reasons = join_reasons(
+    finite = "(NOT isnan({0}) AND abs({0}) != double('inf'))"
+    lon_ok = f"(_p.lon IS NOT NULL AND {finite.format('_p.lon')})"
+    lat_ok = f"(_p.lat IS NOT NULL AND {finite.format('_p.lat')})"
+    tms_ok = f"(_p.tms IS NOT NULL AND {finite.format('_p.tms')})"
+    coord_absent = "(_p.lon IS NULL OR _p.lat IS NULL)"
+    reasons = join_reasons_sql(
         [
             (coord_absent, POINT_LENGTH_MISMATCH),
-            (~lon_ok | ~lat_ok, NON_FINITE_COORD),
-            ((lon_ok & ((lon < -180) | (lon > 180))) | (lat_ok & ((lat < -90) | (lat > 90))), COORD_OUT_OF_RANGE),
-            (~tms_ok, NON_FINITE_TIME),
-            (tms_abs & ~coord_absent, POINT_LENGTH_MISMATCH),
+            (f"NOT {lon_ok} OR NOT {lat_ok}", NON_FINITE_COORD),
+            (f"({lon_ok} AND (_p.lon < -180 OR _p.lon > 180)) OR ({lat_ok} AND (_p.lat < -90 OR _p.lat > 90))",
+             COORD_OUT_OF_RANGE),
+            (f"NOT {tms_ok}", NON_FINITE_TIME),
+            (f"_p.tms IS NULL AND NOT {coord_absent}", POINT_LENGTH_MISMATCH),
         ]
     )
-    tms_value = F.when(tms_ok, F.bround(tms, 0).cast("long"))
-    return exploded.select(
-        "source_file",
-        "trip_id",
-        "devid",
-        i.cast("int").alias("point_index"),
-        F.when(lon_ok, lon).alias("lon"),
-        F.when(lat_ok, lat).alias("lat"),
-        tms_value.alias("tms"),
-        F.timestamp_seconds(tms_value).alias("gps_time_utc"),
-        reasons.isNull().alias("point_is_valid"),
-        reasons.alias("point_invalid_reason"),
-    )
+    tms_value = f"CASE WHEN {tms_ok} THEN CAST(bround(_p.tms, 0) AS BIGINT) END"
+    columns = {
+        "point_index": "CAST(point_index AS INT)",
+        "lon": f"CASE WHEN {lon_ok} THEN _p.lon END",
+        "lat": f"CASE WHEN {lat_ok} THEN _p.lat END",
+        "tms": tms_value,
+        "gps_time_utc": f"timestamp_seconds({tms_value})",
+        "point_is_valid": f"({reasons}) IS NULL",
+        "point_invalid_reason": reasons,
+    }
+    return exploded.select("source_file", "trip_id", "devid", *[F.expr(sql).alias(n) for n, sql in columns.items()])
 
 
 def route_edges_clean(norm: DataFrame) -> DataFrame:

@@ -31,7 +31,9 @@ GRID_LEVELS = ("long_tail", "normal", "active", "hotspot")
 
 def _label_counts() -> list[Column]:
     """Trips per period label, one aggregate column per label."""
-    return [F.count_if(F.col("time_period_type") == lbl).alias(f"_n_{lbl}") for lbl in PERIOD_LABELS_ALPHABETICAL]
+    return [
+        F.expr(f"count_if(time_period_type = '{lbl}')").alias(f"_n_{lbl}") for lbl in PERIOD_LABELS_ALPHABETICAL
+    ]
 
 
 def _dominant_label() -> tuple[Column, Column]:
@@ -40,12 +42,12 @@ def _dominant_label() -> tuple[Column, Column]:
     The label set is closed, so the mode is a fixed-width pick over the
     per-label counts instead of a second aggregation.
     """
-    counts = [F.col(f"_n_{lbl}") for lbl in PERIOD_LABELS_ALPHABETICAL]
-    top = F.greatest(*counts)
-    label = F.when(counts[0] == top, F.lit(PERIOD_LABELS_ALPHABETICAL[0]))
-    for c, lbl in zip(counts[1:], PERIOD_LABELS_ALPHABETICAL[1:]):
-        label = label.when(c == top, F.lit(lbl))
-    return F.when(top > 0, label), F.when(top > 0, top.cast("long"))
+    counts = [f"_n_{lbl}" for lbl in PERIOD_LABELS_ALPHABETICAL]
+    top = f"greatest({', '.join(counts)})"
+    whens = " ".join(f"WHEN {c} = {top} THEN '{lbl}'" for c, lbl in zip(counts, PERIOD_LABELS_ALPHABETICAL))
+    return F.expr(f"CASE WHEN {top} > 0 THEN CASE {whens} END END"), F.expr(
+        f"CASE WHEN {top} > 0 THEN CAST({top} AS BIGINT) END"
+    )
 
 
 def _drop_label_counts(df: DataFrame) -> DataFrame:
