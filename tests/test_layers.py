@@ -60,3 +60,17 @@ def test_written_profiles_equal_the_lazy_ones(spark, built, name):
     written = spark.read.parquet(f"{root}/{name}").select(*lazy.columns)
     # Sums of doubles may differ in the last bits with the order of addition.
     assert differences(*spark_rows(lazy), *spark_rows(written)) == []
+
+
+def test_preview_is_the_first_rows_in_stored_order(spark, built):
+    from taxiflow.operators.marts import mart_order
+
+    _, root, _, _, _ = built
+    layers.export_mart_previews(spark, root)
+    mart = spark.read.parquet(f"{root}/ads_hourly_trend")
+    first = [tuple(str(v) if v is not None else None for v in r)
+             for r in mart.orderBy(*mart_order("hourly_trend")).limit(20).collect()]
+    preview = spark.read.option("header", True).csv(f"{root}/previews/ads_hourly_trend")
+    rows = [tuple(r) for r in preview.collect()]
+    assert preview.columns == mart.columns
+    assert [r[:3] for r in rows] == [r[:3] for r in first]
