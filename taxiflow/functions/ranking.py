@@ -5,18 +5,34 @@ partitions such as one business day) sorts every row in one task.  Here the
 rows are range-partitioned by the ordering instead, so each task sorts one
 slice; every slice counts its rows, the small table of counts gives each
 slice its offset, and a row's position is its offset plus its place inside
-the slice.  The slices are checkpointed to the session's checkpoint folder,
-which must be set.
+the slice.  The slices are checkpointed to the session's checkpoint folder
+(or written under its warehouse folder when no checkpoint folder is set).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once: a checkpoint, or a table in the session's warehouse folder.
+
+    The checkpoint folder is the session's (`spark.checkpoint.dir`); when the
+    session names none, the rows are written under `spark.sql.warehouse.dir`
+    instead, which a cluster keeps on shared storage as well.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_ranked_slices/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def with_position(df: DataFrame, order: Sequence[Column], name: str, within: Sequence[str] = ()) -> DataFrame:
     """`df` plus column `name`: the 1-based position of each row in `order`, restarting for each `within` group.
 
@@ -28,11 +44,13 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str, within: Seq
     # checkpointed (written once to the session's checkpoint folder) so both
     # read the same slices: recomputing a range partitioning can sample other
     # bounds, since rows reach a task in no fixed order after a shuffle.
-    ranked = df.orderBy(*[g.asc_nulls_last() for g in groups], *order).select(
-        "*",
-        F.spark_partition_id().alias("_slice"),
-        F.monotonically_increasing_id().alias("_seq"),
-    ).checkpoint(eager=True)
+    ranked = _materialize(
+        df.orderBy(*[g.asc_nulls_last() for g in groups], *order).select(
+            "*",
+            F.spark_partition_id().alias("_slice"),
+            F.monotonically_increasing_id().alias("_seq"),
+        )
+    )
     counts = ranked.groupBy("_slice", *within).agg(
         F.min("_seq").alias("_first_seq"), F.count(F.lit(1)).alias("_rows")
     )

@@ -19,6 +19,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     checkpoints = tmp_path_factory.mktemp("checkpoints")
+    tables = tmp_path_factory.mktemp("tables")
     session = (
         SparkSession.builder.master("local[8]")
         .appName("taxiflow-tests")
@@ -27,6 +28,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", str(checkpoints))
+        .config("spark.sql.warehouse.dir", str(tables))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

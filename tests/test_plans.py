@@ -58,3 +58,20 @@ def test_flags_reach_the_scan_as_pushed_filters(spark, tmp_path):
 
     plan = _plan(trip_unique_roads(spark.read.parquet(str(tmp_path / "segments"))))
     assert "PushedFilters: [IsNotNull(segment_is_valid), EqualTo(segment_is_valid,true), IsNotNull(road_id)]" in plan
+
+
+def test_positions_without_a_checkpoint_folder(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from taxiflow.functions.ranking import with_position
+
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    df = spark.range(50).selectExpr("id", "id % 3 AS day", "(id * 7) % 11 AS trips")
+    ranked = with_position(df, [F.col("trips").desc(), F.col("id").asc()], "pos", within=["day"])
+    got = {(r["day"], r["id"]): r["pos"] for r in ranked.collect()}
+    rows = sorted(df.collect(), key=lambda r: (r["day"], -r["trips"], r["id"]))
+    expected, seen = {}, {}
+    for r in rows:
+        seen[r["day"]] = seen.get(r["day"], 0) + 1
+        expected[(r["day"], r["id"])] = seen[r["day"]]
+    assert got == expected
