@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from taxiflow.config import DEFAULT_CONFIG
 from taxiflow.plans import layers

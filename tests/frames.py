@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from datetime import date, datetime
+from datetime import datetime
 
 import duckdb
 
