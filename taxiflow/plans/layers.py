@@ -48,7 +48,7 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def write_tables(tables, root: str, codec: str = "snappy", partition_by=None, parallelism: int = 8) -> None:
+def write_tables(tables, root: str, codec: str = "snappy", partition_by=None, parallelism: int = 16) -> None:
     """Write several tables of one layer as concurrent Spark jobs.
 
     The tables of a layer are independent, so their jobs are submitted from
