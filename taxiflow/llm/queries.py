@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxiflow.llm import mixing, packing, simhash, url_filter
+from taxiflow.llm import language, mixing, packing, simhash, toxicity, url_filter
 
 URL_RULES = [
     ("block", "net", "/"),
@@ -55,3 +55,26 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token pieces of all documents, packed into sequences of at most 1024 tokens."""
     return packing.pack(read(spark, data_dir, "documents"), vocabulary(), SEQUENCE_TOKENS)
+
+
+def id_remainder(divisor: int) -> Column:
+    """crc32 of doc_id as text, modulo `divisor`: the fold that a document is in."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled four of five folds."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.learn_toxicity(docs, read(spark, data_dir, "labels").where(id_remainder(5) != 0))
+    return toxicity.score_texts(docs, model).select("doc.doc_id", "score").select(
+        "doc_id", (id_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from two of three folds."""
+    docs = read(spark, data_dir, "documents")
+    model = language.learn_languages(docs.where(id_remainder(3) != 1).select("doc_id", "text", "lang"))
+    return language.identify(docs, model).select(
+        "doc_id", (id_remainder(3) == 1).alias("held_out"), "lang_pred", "score"
+    )
