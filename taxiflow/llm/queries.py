@@ -8,11 +8,14 @@ operator's output to the columns it reports.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxiflow.llm import language, mixing, packing, simhash, toxicity, url_filter
+from taxiflow.llm import language, mixing, neighbours, packing, simhash, sketches, toxicity, url_filter
 
 URL_RULES = [
     ("block", "net", "/"),
@@ -78,3 +81,26 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify(docs, model).select(
         "doc_id", (id_remainder(3) == 1).alias("held_out"), "lang_pred", "score"
     )
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, of a half-replaced edit of it, and how alike they and the next document are."""
+
+    def compare(rows: Iterator[tuple[int, str, str | None]]) -> Iterator[tuple]:
+        following: tuple[str | None, np.ndarray] = (None, sketches.sketch(None))
+        for doc_id, text, successor in rows:
+            own = following[1] if following[0] == text else sketches.sketch(text)
+            following = successor, sketches.sketch(successor)
+            half = len(text) // 2
+            edited = text[: len(text) - half] + (successor or "")[:half]
+            changed = sketches.sketch(edited)
+            yield (
+                doc_id, len(text), sha256(edited.encode()).hexdigest(), sketches.encode(own), sketches.encode(changed),
+                sketches.resemblance(own, changed), sketches.resemblance(own, following[1]),
+            )
+
+    return neighbours.with_successor(
+        read(spark, data_dir, "documents"), compare,
+        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string,"
+        " near_edited double, near_next double",
+    )
