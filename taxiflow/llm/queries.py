@@ -15,7 +15,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxiflow.llm import language, mixing, neighbours, packing, simhash, sketches, toxicity, url_filter
+from taxiflow.llm import (
+    language,
+    mixing,
+    neighbours,
+    packing,
+    simhash,
+    sketches,
+    toxicity,
+    url_filter,
+    vector_search,
+)
 
 URL_RULES = [
     ("block", "net", "/"),
@@ -104,3 +114,9 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string,"
         " near_edited double, near_next double",
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 embeddings with the largest inner product for every fiftieth one."""
+    vectors = vector_search.whole_vectors(read(spark, data_dir, "embeddings"), "embedding")
+    return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)
