@@ -26,6 +26,8 @@ from taxiflow.llm import (
     url_filter,
     vector_search,
 )
+from taxiflow.llm.personal_data import KINDS as PERSONAL_KINDS
+from taxiflow.llm.personal_data import personal_spans as personal_data_spans
 
 URL_RULES = [
     ("block", "net", "/"),
@@ -120,3 +122,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 embeddings with the largest inner product for every fiftieth one."""
     vectors = vector_search.whole_vectors(read(spark, data_dir, "embeddings"), "embedding")
     return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: base spans counted and hashed, and all spans listed."""
+    found = personal_data_spans(read(spark, data_dir, "documents"))
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    return found.select(
+        "doc_id",
+        *[F.expr(f"cast(size(filter(base, s -> s.kind = '{k}')) AS bigint)").alias(f"n_{k}") for k in PERSONAL_KINDS],
+        F.sha2(F.expr(listed.format("base")), 256).alias("base_sha256"),
+        F.expr(listed.format("spans")).alias("spans"),
+    )
