@@ -20,6 +20,7 @@ from taxiflow.llm import (
     mixing,
     neighbours,
     packing,
+    repeats,
     simhash,
     sketches,
     toxicity,
@@ -134,3 +135,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.expr(listed.format("base")), 256).alias("base_sha256"),
         F.expr(listed.format("spans")).alias("spans"),
     )
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without strings of 200 bytes that start elsewhere too."""
+    return repeats.without_repeats(read(spark, data_dir, "documents"), 200).select(
+        "doc_id",
+        F.length("data").cast("long").alias("n_bytes"),
+        (F.length("data") - F.length("kept")).cast("long").alias("n_removed"),
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
