@@ -78,16 +78,26 @@ def runs(text: bytes, length: int, gram: int) -> Iterator[tuple[np.ndarray, np.n
 
 
 def _suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """Suffixes in order, by prefix doubling."""
-    rank, step = np.unique(symbols, return_inverse=True)[1].astype(np.int64), 1
+    """Suffixes in order, by prefix doubling; only suffixes that still tie are sorted again."""
+    n = len(symbols)
+    base = int(symbols.max()) + 2
+    three = np.r_[symbols + 1, 0, 0]
+    key, order = np.divmod(np.sort(((three[:-2] * base + three[1:-1]) * base + three[2:]) * n + np.arange(n)), n)
+    rank, step, tied = np.zeros(n + 1, np.int64), 3, np.arange(n)  # tied: places in the order
+    new = np.r_[True, key[1:] != key[:-1]]
+    rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0)) + 1
     while True:
-        key = (rank + 1) * (len(symbols) + 2)
-        key[:-step] += rank[step:] + 1
-        order = np.argsort(key, kind="stable")
-        new = np.r_[0, np.cumsum(key[order[1:]] != key[order[:-1]])]
-        rank[order] = new
-        if new[-1] == len(symbols) - 1:
+        # A rank is the first place of its suffixes, so a group keeps its places while it is split.
+        alone = np.r_[new, True]
+        tied = tied[~(alone[:-1] & alone[1:])]
+        if not len(tied):
             return order
+        suffixes = order[tied]
+        key = np.sort((rank[suffixes] * (n + 1) + rank[np.minimum(suffixes + step, n)]) * n + suffixes)
+        key, suffixes = np.divmod(key, n)
+        new = np.r_[True, key[1:] != key[:-1]]
+        order[tied] = suffixes
+        rank[suffixes] = np.maximum.accumulate(np.where(new, tied, 0)) + 1
         step *= 2
 
 
@@ -99,20 +109,23 @@ def repeated_starts(pieces: list[bytes], length: int) -> list[np.ndarray]:
     suffixes = _suffix_array(symbols)
     before = symbols[suffixes - 1]
     back = np.empty(n, np.int64)  # where the suffix one symbol longer stands
-    back[np.argsort(before, kind="stable")] = np.arange(n)
+    back[np.sort(before * n + np.arange(n)) % n] = np.arange(n)
+    changes = np.r_[0, np.cumsum(before[1:] != before[:-1])]
     reached = np.zeros(n + 1, bool)  # the common prefix with the suffix before is shorter than `length`
     reached[[0, n]] = True
     first, last = np.array([0]), np.array([n - 1])
     for _ in range(length):
-        widths = last - first + 1
+        # Suffixes after one and the same symbol have one extension, other intervals one for each symbol before them.
+        wide = changes[first] < changes[last]
+        alike = back[first[~wide]], back[last[~wide]]
+        first, widths = first[wide], (last - first + 1)[wide]
         owner = np.repeat(np.arange(len(first)), widths)
-        places = np.arange(len(owner)) - np.repeat(np.cumsum(widths) - widths, widths) + first[owner]
-        kinds = owner * (256 + len(pieces)) + before[places]
-        order = np.argsort(kinds, kind="stable")
-        kinds = kinds[order]
-        starts = np.flatnonzero(np.r_[True, kinds[1:] != kinds[:-1]])
-        first = back[places[order[starts]]]
-        last = first + np.diff(np.r_[starts, len(kinds)]) - 1
+        places = np.arange(len(owner)) - np.repeat(np.cumsum(widths) - widths - first, widths)
+        kinds, places = np.divmod(np.sort((owner * (256 + len(pieces)) + before[places]) * n + places), n)
+        starts = np.flatnonzero(np.r_[True, kinds[1:] != kinds[:-1]]) if len(kinds) else kinds
+        first = back[places[starts]]
+        last = np.r_[first + np.diff(np.r_[starts, len(kinds)]) - 1, alike[1]]
+        first = np.r_[first, alike[0]]
         new = ~reached[last + 1]
         first, last = first[new], last[new]
         reached[last + 1] = True
