@@ -2,9 +2,10 @@
 
 One dictionary is trained on ordinary text by zstandard's trainer, one on
 toxic text.  Toxic texts consist of ordinary words for the most part, which
-the trainer would pick, so the second holds the words that toxic texts use
-much more often, the most frequent last.  Every window of a text is
-compressed with the ordinary dictionary alone and with the toxic one added.
+the trainer would pick, so the second holds the word beginnings that tell them
+from ordinary ones, the most telling last; beginnings cover inflected and
+compounded words too.  Every window of a text is compressed with the ordinary
+dictionary alone and with the toxic one added.
 The bytes saved, taken over all windows, decide through a logistic curve
 calibrated on the labelled texts.
 """
@@ -24,14 +25,20 @@ from pyspark.sql import functions as F
 #: Labelled texts used for training, at most, by label; longer texts than LONGEST characters are not among them.
 TRAINING_TEXTS = {0: 4000, 1: 1500}
 LONGEST = 20_000
-WINDOW, STEP = 48, 36
+#: Bytes from which on a window ends at the next space, so that no word is cut.
+WINDOW = 36
 LEVEL = 3
 ORDINARY_BYTES, TOXIC_BYTES = 16384, 2048
-#: A word is toxic text's own if this share of toxic texts has it, so many times the share of ordinary ones.
-TOXIC_SHARE, CONTRAST = 0.02, 4
+#: Shortest and longest word beginning, in bytes.
+BEGINNING = (5, 12)
+#: A beginning is toxic text's own if it is so many times as frequent there, with so large a log-likelihood ratio.
+CONTRAST, EVIDENCE = 4, 25
+#: Uses of a beginning that count in one text; a long text weighs no more than a few short ones.
+USES = 3
 
-#: Savings in bytes whose frequency among the windows counts.
-SAVINGS = (3, 5, 7)
+#: Savings in bytes whose share of the windows counts, and those whose number does.
+SHARES, NUMBERS = (3, 5, 7), (2, 4, 6)
+FEATURES = 4 + len(SHARES) + len(NUMBERS)
 
 #: A-Z to a-z, other ASCII characters but letters to a space; bytes of longer characters stay.
 LETTERS = bytes(c if 97 <= c <= 122 or c >= 128 else 32 for c in bytes(range(256)).lower())
@@ -60,9 +67,47 @@ def _ordinary_dictionary(samples: list[bytes]) -> bytes:
         return b" " * 8
 
 
-def _toxic_dictionary(uses: Counter[bytes]) -> bytes:
-    """Words by rising frequency; blanks end it, as the compressor doesn't index the last bytes."""
-    return (_line(sorted(uses, key=lambda w: (uses[w], w))) + b" " * 16)[-TOXIC_BYTES:]
+def _windows(line: bytes) -> Iterator[bytes]:
+    at = 0
+    while (end := line.find(b" ", at + WINDOW)) >= 0:
+        yield line[at : end + 1]
+        at = end
+    if len(line) > at + 1 or not at:
+        yield line[at:]
+
+
+def _beginnings(words: list[bytes]) -> Counter[bytes]:
+    short, long = BEGINNING
+    uses = Counter(w[:n] for w in words for n in range(short, min(long, len(w)) + 1))
+    return Counter({w: min(n, USES) for w, n in uses.items()})
+
+
+def telling_beginnings(lines: list[list[bytes]], labels: list[int]) -> list[bytes]:
+    """Word beginnings much more frequent in texts labelled 1, the most telling last; none begins another."""
+    uses, texts = (Counter(), Counter()), Counter(labels)
+    for words, label in zip(lines, labels, strict=True):
+        uses[label].update(_beginnings(words))
+    found = []
+    for word, n in uses[1].items():
+        other = uses[0][word]
+        if n * texts[0] > CONTRAST * other * texts[1]:
+            expected = (n + other) * texts[1] / len(labels)
+            rest = other * np.log(other / (n + other - expected)) if other else 0
+            found.append((n * np.log(n / expected) + rest, len(word), word))
+    chosen: list[bytes] = []
+    for evidence, _, word in sorted(found, reverse=True):
+        if evidence < EVIDENCE:
+            break
+        if not any(word.startswith(c) or c.startswith(word) for c in chosen):
+            chosen.append(word)
+        if sum(map(len, chosen)) > TOXIC_BYTES:
+            break
+    return chosen[::-1]
+
+
+def _toxic_dictionary(words: list[bytes]) -> bytes:
+    """The last of the words that fit; blanks end it, as the compressor doesn't index the last bytes."""
+    return (_line(words) + b" " * 16)[-TOXIC_BYTES:]
 
 
 @dataclass
@@ -71,15 +116,15 @@ class ToxicityModel:
 
     ordinary: bytes
     toxic: bytes
-    mean: np.ndarray = field(default_factory=lambda: np.zeros(7))
-    scale: np.ndarray = field(default_factory=lambda: np.ones(7))
-    weights: np.ndarray = field(default_factory=lambda: np.zeros(8))
+    mean: np.ndarray = field(default_factory=lambda: np.zeros(FEATURES))
+    scale: np.ndarray = field(default_factory=lambda: np.ones(FEATURES))
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(FEATURES + 1))
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "compressors"}
 
     def features(self, text: str | None) -> np.ndarray:
-        """Largest saving, mean of the largest three and of all, log shares of windows that save SAVINGS, log length."""
+        """Largest saving, means of the largest three and of all, logs of SHARES, NUMBERS and the length."""
         if "compressors" not in self.__dict__:
             blank = b" " * len(self.toxic)  # keeps the ordinary part as far away in both
             self.compressors = _compressor(self.ordinary + blank), _compressor(self.ordinary + self.toxic)
@@ -87,11 +132,12 @@ class ToxicityModel:
         line = _line(plain_words(text))
         saved = np.array([
             len(plain.compress(part)) - len(aware.compress(part))
-            for part in (line[at : at + WINDOW] for at in range(0, max(1, len(line) - WINDOW + STEP), STEP))
+            for part in _windows(line)
         ])
         top = np.sort(saved)[-3:]
-        shares = (np.log((saved >= b).mean() + 0.01) for b in SAVINGS)
-        return np.array([top[-1], top.mean(), saved.mean(), *shares, np.log(len(saved))])
+        shares = (np.log((saved >= b).mean() + 0.01) for b in SHARES)
+        numbers = (np.log1p((saved >= b).sum()) for b in NUMBERS)
+        return np.array([top[-1], top.mean(), saved.mean(), *shares, *numbers, np.log(len(saved))])
 
     def score(self, text: str | None) -> float:
         """Likelihood of the toxic label, 0 to 1; an empty text is scored like any other."""
@@ -114,16 +160,9 @@ class ToxicityModel:
 def train(texts: list[str], labels: list[int]) -> ToxicityModel:
     """Model from labelled texts.  Without texts of both labels every score is the same, below 0.5."""
     lines = [plain_words(t) for t in texts]
-    by_label = {v: [words for words, own in zip(lines, labels, strict=True) if own == v] for v in (0, 1)}
-    used = {v: Counter(w for words in by_label[v] for w in set(words)) for v in (0, 1)}
-    n_clean, n_toxic = max(1, len(by_label[0])), max(1, len(by_label[1]))
-    own = {
-        w for w, n in used[1].items()
-        if n >= max(3, TOXIC_SHARE * n_toxic) and n / n_toxic > CONTRAST * used[0][w] / n_clean
-    }
-    clean = [line[at : at + 128] for words in by_label[0] for line in [_line(words)] for at in range(0, len(line), 128)]
-    model = ToxicityModel(_ordinary_dictionary(clean), _toxic_dictionary(Counter({w: used[1][w] for w in own})))
-    if by_label[0] and by_label[1]:
+    clean = [line[at : at + 128] for words, label in zip(lines, labels, strict=True) if not label for line in [_line(words)] for at in range(0, len(line), 128)]
+    model = ToxicityModel(_ordinary_dictionary(clean), _toxic_dictionary(telling_beginnings(lines, labels)))
+    if len(set(labels)) == 2:
         model.calibrate(texts, labels)
     else:
         model.weights[-1] = -30.0
