@@ -5,10 +5,8 @@ from taxiflow.functions.columns import (
     business_hour,
     first_match,
     haversine_km,
-    is_finite,
     join_reasons,
     period_of_hour,
-    positions,
     safe_div,
     tie_average_pct_rank,
 )
@@ -18,10 +16,8 @@ __all__ = [
     "business_hour",
     "first_match",
     "haversine_km",
-    "is_finite",
     "join_reasons",
     "period_of_hour",
-    "positions",
     "safe_div",
     "tie_average_pct_rank",
 ]

@@ -29,12 +29,6 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_finite(x: str | Column) -> Column:
-    """True for a finite double; NULL stays NULL."""
-    x = col(x)
-    return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-
-
 def num(value: float) -> str:
     """A number as a Spark SQL double literal (a bare 2.89 would be a decimal)."""
     return f"{float(value)!r}D"
@@ -113,14 +107,6 @@ def join_reasons_sql(flags: Sequence[tuple[str, str]], sep: str = ";") -> str:
     return f"nullif(array_join(array_distinct(array_compact(array({parts}))), {text(sep)}), '')"
 
 
-def positions(n: str | Column) -> Column:
-    """Array [0, 1, ..., n-1] as ints; empty for n <= 0 or NULL."""
-    n = col(n)
-    return F.when(n > 0, F.sequence(F.lit(0), (n - 1).cast("int"))).otherwise(
-        F.array().cast("array<int>")
-    )
-
-
 def business_hour(epoch_seconds: str | Column, time_zone: str) -> Column:
     """Wall-clock hour 0-23 of a UTC epoch in `time_zone`.
 

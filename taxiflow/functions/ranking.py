@@ -1,67 +1,37 @@
-"""Exact 1-based positions in a total order, computed across many tasks.
+"""Exact 1-based ranks of entities by a count, computed across many tasks.
 
-`row_number()` over a window without a partition (or with a few huge
-partitions such as one business day) sorts every row in one task.  Here the
-rows are range-partitioned by the ordering instead, so each task sorts one
-slice; every slice counts its rows, the small table of counts gives each
-slice its offset, and a row's position is its offset plus its place inside
-the slice.  The slices are checkpointed to the session's checkpoint folder
-(or written under its warehouse folder when no checkpoint folder is set).
+`row_number()` over a window without a partition (or with a few huge ones,
+such as one business day) sorts every row in one task.  Here rows are numbered
+inside blocks of one count and a fixed range of ids, and the small table of
+block sizes gives each block its offset.  Blocks follow from the values alone,
+so nothing is stored and a recomputed task gives the same ranks.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Ids that one block spans, hence the most rows that one task numbers at a time.
+IDS_PER_BLOCK = 100_000
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once: a checkpoint, or a table in the session's warehouse folder.
 
-    The checkpoint folder is the session's (`spark.checkpoint.dir`); when the
-    session names none, the rows are written under `spark.sql.warehouse.dir`
-    instead, which a cluster keeps on shared storage as well.
-    """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_ranked_slices/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def with_position(df: DataFrame, order: Sequence[Column], name: str, within: Sequence[str] = ()) -> DataFrame:
-    """`df` plus column `name`: the 1-based position of each row in `order`, restarting for each `within` group.
+def with_rank(df: DataFrame, count: str, unique_id: str, name: str, within: Sequence[str] = ()) -> DataFrame:
+    """`df` plus `name`: the rank by `count` descending, ties by `unique_id`, NULLs last, in each `within` group.
 
-    `order` must break every tie (end it with a unique key), so the result is
-    the same as `row_number()` over `partitionBy(*within).orderBy(*order)`.
+    `unique_id` is a whole number, unique in its group.
     """
-    groups = [F.col(c) for c in within]
-    # The sorted slices feed both the counts and the final join.  They are
-    # checkpointed (written once to the session's checkpoint folder) so both
-    # read the same slices: recomputing a range partitioning can sample other
-    # bounds, since rows reach a task in no fixed order after a shuffle.
-    ranked = _materialize(
-        df.orderBy(*[g.asc_nulls_last() for g in groups], *order).select(
-            "*",
-            F.spark_partition_id().alias("_slice"),
-            F.monotonically_increasing_id().alias("_seq"),
-        )
-    )
-    counts = ranked.groupBy("_slice", *within).agg(
-        F.min("_seq").alias("_first_seq"), F.count(F.lit(1)).alias("_rows")
-    )
-    before = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    renamed = {k: f"_k{i}" for i, k in enumerate(["_slice", *within])}
-    offsets = counts.select(
-        *[F.col(k).alias(v) for k, v in renamed.items()],
-        "_first_seq",
+    blocked = df.withColumn("_block", F.floor(F.col(unique_id) / F.lit(IDS_PER_BLOCK)))
+    keys = [*within, count, "_block"]
+    order = [F.col(count).desc_nulls_last(), F.col("_block").asc_nulls_last()]
+    before = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
     )
-    condition = [F.col(k).eqNullSafe(F.col(v)) for k, v in renamed.items()]
-    joined = ranked.join(offsets, condition, "inner")
-    position = (F.col("_offset") + (F.col("_seq") - F.col("_first_seq")) + F.lit(1)).cast("long")
-    return joined.select(*df.columns, position.alias(name))
+    inside = Window.partitionBy(*keys).orderBy(F.col(unique_id).asc_nulls_last())
+    placed = blocked.withColumn("_place", F.row_number().over(inside))
+    joined = placed.join(offsets, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_place")).cast("long").alias(name))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from taxiflow.config import DEFAULT_CONFIG, WarehouseConfig
 from taxiflow.functions.columns import bands_down, first_match, safe_div, tie_average_pct_rank
-from taxiflow.functions.ranking import with_position
+from taxiflow.functions.ranking import with_rank
 
 PEAK_PERIODS = ("morning_peak", "evening_peak")
 
@@ -196,11 +196,10 @@ def trip_complexity_daily(trip_profile: DataFrame, cfg: WarehouseConfig = DEFAUL
 def vehicle_profile_5d(vehicle_5d: DataFrame) -> DataFrame:
     """Vehicle profile with a global rank by total trips desc, devid asc (NULL devid last).
 
-    Vehicles grow with the data, so the rank is computed over range-sorted
-    slices (`with_position`) rather than by one task sorting every vehicle.
+    Vehicles grow with the data, so they are ranked in blocks (`with_rank`)
+    rather than by one task sorting every vehicle.
     """
-    order = [F.col("total_trip_cnt").desc_nulls_last(), F.col("devid").asc_nulls_last()]
-    return with_position(vehicle_5d, order, "rank_by_total_trip_cnt")
+    return with_rank(vehicle_5d, "total_trip_cnt", "devid", "rank_by_total_trip_cnt")
 
 
 def vehicle_segment_summary_5d(vehicles: DataFrame) -> DataFrame:
@@ -243,8 +242,7 @@ def vehicle_daily_operating_style(vehicle_day: DataFrame, cfg: WarehouseConfig =
         *cols,
         style.alias("operation_style_type"),
     )
-    order = [F.col("trip_cnt").desc_nulls_last(), F.col("devid").asc_nulls_last()]
-    return with_position(styled, order, "rank_by_trip_cnt_in_day", within=["stat_date"])
+    return with_rank(styled, "trip_cnt", "devid", "rank_by_trip_cnt_in_day", within=["stat_date"])
 
 
 def vehicle_road_preference_topn(preference: DataFrame) -> DataFrame:
@@ -569,11 +567,11 @@ class MartSet(Mapping):
             ),
             "trip_complexity_daily": lambda: trip_complexity_daily(p["trip_profile"], cfg),
             "vehicle_profile_5d": lambda: vehicle_profile_5d(p["vehicle_5d"]),
-            "vehicle_segment_summary_5d": lambda: vehicle_segment_summary_5d(self["vehicle_profile_5d"]),
+            "vehicle_segment_summary_5d": lambda: vehicle_segment_summary_5d(p["vehicle_5d"]),
             "vehicle_daily_operating_style": lambda: vehicle_daily_operating_style(p["vehicle_day"], cfg),
             "vehicle_road_preference_topn": lambda: vehicle_road_preference_topn(p["preference"]),
             "vehicle_route_stability_5d": lambda: vehicle_route_stability_5d(
-                self["vehicle_road_preference_topn"], self["vehicle_profile_5d"], cfg
+                self["vehicle_road_preference_topn"], p["vehicle_5d"], cfg
             ),
             "road_hotspot_feature_daily": lambda: road_hotspot_feature_daily(p["road_day"]),
             "road_top20_daily": lambda: road_top20_daily(self["road_hotspot_feature_daily"], cfg),
@@ -604,25 +602,6 @@ class MartSet(Mapping):
         return len(MART_NAMES)
 
 
-def build_marts(
-    trip_profile: DataFrame,
-    vehicle_day: DataFrame,
-    vehicle_5d: DataFrame,
-    preference: DataFrame,
-    road_day: DataFrame,
-    time_slot: DataFrame,
-    grid: DataFrame,
-    cfg: WarehouseConfig = DEFAULT_CONFIG,
-) -> MartSet:
-    """All 23 marts from the seven profiles, keyed by mart name (without the `ads_` prefix), built on access."""
-    profiles = dict(
-        trip_profile=trip_profile, vehicle_day_profile=vehicle_day, vehicle_5d_profile=vehicle_5d,
-        vehicle_road_preference=preference, road_day_profile=road_day, time_slot_profile=time_slot,
-        region_grid_profile=grid,
-    )
-    return MartSet(profiles, cfg)
-
-
 class _ProfileAliases:
     """Short names for the profile tables, looked up only when a mart needs one."""
 
