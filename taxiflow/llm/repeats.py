@@ -193,11 +193,13 @@ def _search(pieces: DataFrame, length: int) -> DataFrame:
 def repeated_ranges(texts: DataFrame, length: int, anchors: tuple[float, ...] = ANCHORS) -> DataFrame:
     """(id, first, last): ranges of starts whose strings of `length` bytes start elsewhere in `texts` (id, data) too."""
     runs_of = staged(_anchored_runs(texts, length, round(anchors[0] * length)), "runs")
-    common = (
+    # Staged, so that the join reads two plain tables and can split an anchor that most runs share.
+    common = staged(
         runs_of.groupBy("anchor")
         .agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed"))
         .where("n > 1")
-        .select("anchor", "mixed")
+        .select("anchor", "mixed"),
+        "common",
     )
     shared = staged(runs_of.join(common, "anchor"), "shared")
     alike = shared.where("NOT mixed").select("id", "first", "last")
