@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxiflow.functions.columns import join_reasons, join_reasons_sql
+from taxiflow.sources.raw import GEOMETRY_COUNT
 
 
 # Trip validity reasons, in the order they are listed.
@@ -47,7 +48,8 @@ def normalize_raw(raw: DataFrame) -> DataFrame:
     NULL arrays become empty; NULL elements of lon / lat / tms / frac become
     NaN; roads / time / route keep NULL elements; NULL text elements are
     removed from route_heading / route_geom (other text is kept exactly).
-    Adds first / last GPS and matched epochs with UTC timestamp twins.
+    Adds first / last GPS and matched epochs with UTC timestamp twins.  Arrays
+    that `raw` lacks are left out, with what is computed from them.
     """
     def floats(c: str) -> str:
         return f"transform(coalesce({c}, CAST(array() AS ARRAY<DOUBLE>)), x -> coalesce(x, double('NaN')))"
@@ -63,7 +65,9 @@ def normalize_raw(raw: DataFrame) -> DataFrame:
         "roads": longs("roads"), "time": longs("time"), "frac": floats("frac"), "route": longs("route"),
         "route_heading": texts("route_heading"), "route_geom": texts("route_geom"),
     }
-    norm = raw.select("trip_id", "source_file", "devid", *[F.expr(sql).alias(name) for name, sql in arrays.items()])
+    kept = [F.expr(sql).alias(name) for name, sql in arrays.items() if name in raw.columns]
+    counts = [c for c in (GEOMETRY_COUNT,) if c in raw.columns]
+    norm = raw.select("trip_id", "source_file", "devid", *kept, *counts)
 
     def epoch(element: str) -> str:
         # Epoch seconds rounded half to even; NULL unless finite.
@@ -79,7 +83,9 @@ def normalize_raw(raw: DataFrame) -> DataFrame:
         "matched_start_time_utc": "timestamp_seconds(try_element_at(time, 1))",
         "matched_end_time_utc": "timestamp_seconds(try_element_at(time, -1))",
     }
-    first = ("gps_start_ts", "gps_end_ts")
+    given = {"gps": "tms" in raw.columns, "matched": "time" in raw.columns}
+    twins = {name: sql for name, sql in twins.items() if given[name.split("_")[0]]}
+    first = [name for name in ("gps_start_ts", "gps_end_ts") if name in twins]
     with_epochs = norm.select("*", *[F.expr(twins[name]).alias(name) for name in first])
     return with_epochs.select(
         *norm.columns, *first, *[F.expr(sql).alias(name) for name, sql in twins.items() if name not in first]
@@ -287,6 +293,11 @@ def route_geometries_clean(norm: DataFrame) -> DataFrame:
     )
 
 
+def geometry_count(norm: DataFrame) -> Column:
+    """Number of geometry texts of a trip, whether the texts are there or only counted."""
+    return F.col(GEOMETRY_COUNT) if GEOMETRY_COUNT in norm.columns else F.size("route_geom")
+
+
 def geometry_offset() -> Column:
     """How segment i finds its geometry: element i - offset.
 
@@ -298,9 +309,9 @@ def geometry_offset() -> Column:
     return F.when(g == 0, F.lit(None).cast("int")).when(g == n, F.lit(0)).when(g == n - 1, F.lit(1))
 
 
-def geometry_mismatch() -> Column:
-    """True for a matched trip whose geometry count cannot be aligned."""
-    n, g = matched_count(), F.size("route_geom")
+def geometry_mismatch(g: Column) -> Column:
+    """True for a matched trip whose number `g` of geometries cannot be aligned."""
+    n = matched_count()
     return (n > 0) & (g != 0) & (g != n) & (g != n - 1)
 
 
@@ -327,7 +338,7 @@ def aligned_geometries() -> Column:
 
 def align_route_geometry(norm: DataFrame) -> DataFrame:
     """Geometry string of every matched segment, and whether the trip mismatches."""
-    per_trip = norm.select("trip_id", geometry_mismatch().alias("geom_mismatch"), aligned_geometries().alias("_wkts"))
+    per_trip = norm.select("trip_id", geometry_mismatch(geometry_count(norm)).alias("geom_mismatch"), aligned_geometries().alias("_wkts"))
     exploded = per_trip.select("trip_id", "geom_mismatch", F.posexplode("_wkts").alias("segment_index", "_wkt"))
     return exploded.select(
         "trip_id",
@@ -344,13 +355,16 @@ def matched_segments_clean(norm: DataFrame) -> DataFrame:
     length mismatch when one of road / time / frac is absent at its position.
     A bad frac value alone does not invalidate the segment.
 
+    Where only the number of geometries is known, `route_geom_wkt` is NULL.
+
     Roads, times, fractions and aligned geometries are zipped on the trip row
     and exploded together; only the three array sizes travel along as
     scalars to tell an absent element from a NULL one.
     """
+    wkts = aligned_geometries() if "route_geom" in norm.columns else F.array().cast("array<string>")
     trip_reasons = F.concat(
         _trip_reason_array(),
-        F.array(F.when(geometry_mismatch(), F.lit(ROUTE_GEOM_LENGTH_MISMATCH))),
+        F.array(F.when(geometry_mismatch(geometry_count(norm)), F.lit(ROUTE_GEOM_LENGTH_MISMATCH))),
     )
     base = F.array_distinct(F.array_compact(trip_reasons))
     with_len = F.array_distinct(F.concat(base, F.array(F.lit(MATCHED_LENGTH_MISMATCH))))
@@ -363,7 +377,7 @@ def matched_segments_clean(norm: DataFrame) -> DataFrame:
         F.array_join(with_len, ";").alias("_reason_absent"),
         F.arrays_zip(
             F.col("roads").alias("road"), F.col("time").alias("ts"), F.col("frac").alias("frac"),
-            aligned_geometries().alias("wkt"),
+            wkts.alias("wkt"),
         ).alias("_segments"),
     )
     exploded = per_trip.select(
@@ -445,11 +459,11 @@ def cleaning_report(norm: DataFrame) -> DataFrame:
         point_count().alias("total_points"),
         m.alias("total_segments"),
         route_count().alias("total_route_edges"),
-        F.size("route_geom").alias("total_route_geometries"),
+        geometry_count(norm).alias("total_route_geometries"),
         (m - finite_frac).alias("frac_missing"),
         frac_oor.alias("frac_out_of_range"),
         *[F.when(flag, 1).otherwise(0).alias(label) for flag, label in flags],
-        F.when(geometry_mismatch(), 1).otherwise(0).alias(ROUTE_GEOM_LENGTH_MISMATCH),
+        F.when(geometry_mismatch(geometry_count(norm)), 1).otherwise(0).alias(ROUTE_GEOM_LENGTH_MISMATCH),
     )
     totals = per_trip.rollup("source_file").agg(
         F.grouping_id().alias("_gid"), *[F.sum(c).cast("long").alias(c) for c in REPORT_COUNTERS]

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxiflow.sources.raw import business_date_of_file
+
 
 def daily_moving_speed(vehicle_day: DataFrame) -> DataFrame:
     """Per day, distance over time across vehicle-days whose total duration is positive."""
@@ -40,6 +42,21 @@ def vehicle_road_counts(segments: DataFrame) -> DataFrame:
     return segments.groupBy("devid", "road_id").agg(F.count(F.lit(1)).alias("segment_cnt"))
 
 
+def vehicle_gps_day_mismatch(trips: DataFrame) -> DataFrame:
+    """Per daily file, trips and vehicles whose GPS start has another UTC date than the file name.
+
+    Trips without a GPS start count as trips, not as mismatches.
+    """
+    gps_day = F.date_from_unix_date(F.floor(F.col("gps_start_ts") / F.lit(86400)).cast("int"))
+    dated = trips.select("source_file", business_date_of_file("source_file").alias("stat_date"), "devid", gps_day.alias("gps_day"))
+    elsewhere = F.col("gps_day") != F.col("stat_date")
+    return dated.groupBy("source_file", "stat_date").agg(
+        F.count(F.lit(1)).alias("trip_cnt"),
+        F.count_if(elsewhere).alias("mismatch_trip_cnt"),
+        F.count_distinct(F.when(elsewhere, F.col("devid"))).alias("mismatch_vehicle_cnt"),
+    ).select("*", (F.col("mismatch_trip_cnt") / F.col("trip_cnt")).alias("mismatch_ratio"))
+
+
 def late_start_trips_daily(trip_profile: DataFrame, gps_offset_hours: int = 8) -> DataFrame:
     """Per business day (file date): trips that started on another local calendar date.
 

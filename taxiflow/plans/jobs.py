@@ -3,20 +3,32 @@
 `data_dir` is a folder holding the raw deliveries as `taxi_trips.parquet`
 (nested trip records), `trip_records_json.parquet` (JSON Lines records) and
 `row_expectations.parquet`.  Every job reads those tables and returns a lazy
-DataFrame; only the layer builders write (under the session's shared
-checkpoint folder) before returning the counts of what they wrote.
+DataFrame; only the layer builders and the JSON ingest write first, under the
+session's shared checkpoint folder.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from taxiflow.config import DEFAULT_CONFIG
+from taxiflow.operators import lookups, trips
 from taxiflow.plans import layers
 from taxiflow.plans.warehouse import ProfileChain, TripWarehouse
 from taxiflow.sources.json_records import ingest_json_trip_records as parse_json_lines
+from taxiflow.sources.raw import (
+    ALL_ARRAYS,
+    GEOMETRY_COUNT,
+    GPS_ARRAYS,
+    MATCHED_ARRAYS,
+    ROUTE_ARRAYS,
+    WITHOUT_GEOMETRIES,
+)
 from taxiflow.sources.raw import cap_trips_per_file as cap_per_file
 from taxiflow.sources.raw import read_raw_trips as scan_raw_trips
 from taxiflow.sources.raw import read_trip_table, with_trip_identity
@@ -35,16 +47,18 @@ def _table(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_raw_trips(spark, _table(data_dir, RAW_TRIPS))
+def _raw(spark: SparkSession, data_dir: str, arrays: Sequence[str] = ALL_ARRAYS) -> DataFrame:
+    return scan_raw_trips(spark, _table(data_dir, RAW_TRIPS), arrays=arrays)
 
 
-def _warehouse(spark: SparkSession, data_dir: str) -> TripWarehouse:
-    return TripWarehouse(_raw(spark, data_dir), DEFAULT_CONFIG)
+def _warehouse(spark: SparkSession, data_dir: str, arrays: Sequence[str] = ALL_ARRAYS) -> TripWarehouse:
+    """Clean tables over the raw trips, which are read and shuffled with the given arrays only."""
+    return TripWarehouse(_raw(spark, data_dir, arrays), DEFAULT_CONFIG)
 
 
 def _chain(spark: SparkSession, data_dir: str) -> ProfileChain:
-    return ProfileChain.over(_warehouse(spark, data_dir))
+    """Everything after the clean tables; its branches share one shuffle, without geometry texts."""
+    return ProfileChain.over(_warehouse(spark, data_dir, WITHOUT_GEOMETRIES))
 
 
 def _expectations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +67,8 @@ def _expectations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _output_root(spark: SparkSession, data_dir: str, delivery: str) -> str:
     """Warehouse folder for one input folder and delivery, under the shared checkpoint folder."""
-    tag = os.path.basename(os.path.normpath(data_dir)) or "data"
+    path = data_dir.rstrip("/")
+    tag = f"{re.sub('[^A-Za-z0-9.]+', '_', path)[-60:]}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
     return f"{layers.shared_root(spark)}/taxiflow_warehouse/{tag}/{delivery}"
 
 
@@ -77,8 +92,19 @@ def json_trip_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 
 def ingest_json_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed JSON Lines trip records in the raw trip schema (bad lines quarantined)."""
-    return json_trip_records(spark, data_dir)[0]
+    """Parsed JSON Lines trip records, written as a raw trip table with the rejected lines beside it."""
+    return spark.read.parquet(_write_json_delivery(spark, data_dir, _output_root(spark, data_dir, "json")))
+
+
+def json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the JSON Lines delivery that are no trip record, for repair."""
+    return json_trip_records(spark, data_dir)[1]
+
+
+def _write_json_delivery(spark: SparkSession, data_dir: str, root: str) -> str:
+    records, quarantine = json_trip_records(spark, data_dir)
+    layers.write_table(quarantine, root, "raw/quarantine")
+    return layers.write_table(records, root, "raw/trip_records")
 
 
 # ---------------------------------------------------------------- clean tables
@@ -89,43 +115,43 @@ def normalize_raw(spark, data_dir):
 
 
 def validate_trips(spark, data_dir):
-    return _warehouse(spark, data_dir).validity
+    return _warehouse(spark, data_dir, GPS_ARRAYS + MATCHED_ARRAYS).validity
 
 
 def trips_clean(spark, data_dir):
-    return _warehouse(spark, data_dir).trips_clean
+    return _warehouse(spark, data_dir, GPS_ARRAYS + MATCHED_ARRAYS + ROUTE_ARRAYS).trips_clean
 
 
 def gps_points_clean(spark, data_dir):
-    return _warehouse(spark, data_dir).gps_points_clean
+    return _warehouse(spark, data_dir, GPS_ARRAYS).gps_points_clean
 
 
 def route_edges_clean(spark, data_dir):
-    return _warehouse(spark, data_dir).route_edges_clean
+    return _warehouse(spark, data_dir, ROUTE_ARRAYS).route_edges_clean
 
 
 def route_geometries_clean(spark, data_dir):
-    return _warehouse(spark, data_dir).route_geometries_clean
+    return _warehouse(spark, data_dir, ("route_geom",)).route_geometries_clean
 
 
 def align_route_geometry(spark, data_dir):
-    return _warehouse(spark, data_dir).aligned_geometry
+    return _warehouse(spark, data_dir, (*MATCHED_ARRAYS, "route_geom")).aligned_geometry
 
 
 def matched_segments_clean(spark, data_dir):
-    return _warehouse(spark, data_dir).matched_segments_clean
+    return _warehouse(spark, data_dir, (*GPS_ARRAYS, *MATCHED_ARRAYS, "route_geom")).matched_segments_clean
 
 
 def cleaning_report(spark, data_dir):
-    return _warehouse(spark, data_dir).cleaning_report
+    return _warehouse(spark, data_dir, WITHOUT_GEOMETRIES).cleaning_report
 
 
 def invalid_reason_distribution(spark, data_dir):
-    return _warehouse(spark, data_dir).invalid_reason_distribution
+    return _warehouse(spark, data_dir, GPS_ARRAYS + MATCHED_ARRAYS + ROUTE_ARRAYS).invalid_reason_distribution
 
 
 def trip_size_distribution(spark, data_dir):
-    return _warehouse(spark, data_dir).trip_size_distribution
+    return _warehouse(spark, data_dir, GPS_ARRAYS + MATCHED_ARRAYS + ROUTE_ARRAYS).trip_size_distribution
 
 
 # ---------------------------------------------------------------- trip features and profiles
@@ -136,19 +162,19 @@ def trip_business_time(spark, data_dir):
 
 
 def trip_distance(spark, data_dir):
-    return _chain(spark, data_dir).trip_distance
+    return trips.trip_distance(_warehouse(spark, data_dir, GPS_ARRAYS).gps_points_clean)
 
 
 def trip_unique_roads(spark, data_dir):
-    return _chain(spark, data_dir).trip_unique_roads
+    return trips.trip_unique_roads(_warehouse(spark, data_dir, (*GPS_ARRAYS, *MATCHED_ARRAYS, GEOMETRY_COUNT)).matched_segments_clean)
 
 
 def trip_heading_counts(spark, data_dir):
-    return _chain(spark, data_dir).trip_heading_counts
+    return trips.trip_heading_counts(_warehouse(spark, data_dir, ROUTE_ARRAYS).route_edges_clean)
 
 
 def trip_endpoints(spark, data_dir):
-    return _chain(spark, data_dir).trip_endpoints
+    return trips.trip_endpoints(_warehouse(spark, data_dir, GPS_ARRAYS).gps_points_clean)
 
 
 def road_passes(spark, data_dir):
@@ -222,7 +248,7 @@ def row_count_checks(spark, data_dir):
         "matched_segments_clean": chain.matched_segments_clean,
         "route_edges_clean": chain.route_edges_clean,
     }
-    wh = _warehouse(spark, data_dir)
+    wh = _warehouse(spark, data_dir, ("route_geom",))
     wh_tables["route_geometries_clean"] = wh.route_geometries_clean
     wh_tables.update(chain.profile_tables())
     return compare(table_row_counts(wh_tables), _expectations(spark, data_dir))
@@ -248,7 +274,12 @@ def trips_by_gps_date(spark, data_dir):
 
 
 def vehicle_road_counts(spark, data_dir):
-    return _chain(spark, data_dir).vehicle_road_counts()
+    return lookups.vehicle_road_counts(_warehouse(spark, data_dir, (*GPS_ARRAYS, *MATCHED_ARRAYS, GEOMETRY_COUNT)).matched_segments_clean)
+
+
+def vehicle_gps_day_mismatch(spark, data_dir):
+    """Per daily file, trips and vehicles whose GPS start is on another date than the business date."""
+    return lookups.vehicle_gps_day_mismatch(_warehouse(spark, data_dir, GPS_ARRAYS + MATCHED_ARRAYS + ROUTE_ARRAYS).trips_clean)
 
 
 def late_start_trips_daily(spark, data_dir):
@@ -345,10 +376,7 @@ def build_clean_layer_from_json(spark, data_dir):
     quarantined lines beside them); cleaning reads that table back.
     """
     root = _output_root(spark, data_dir, "json")
-    records, quarantine = json_trip_records(spark, data_dir)
-    layers.write_table(records, root, "raw/trip_records")
-    layers.write_table(quarantine, root, "raw/quarantine")
-    parsed = spark.read.parquet(f"{root}/raw/trip_records")
+    parsed = spark.read.parquet(_write_json_delivery(spark, data_dir, root))
     raw = with_trip_identity(parsed.drop("trip_id", "line_id"))
     return layers.build_clean_layer(spark, raw, root)
 
@@ -371,14 +399,18 @@ def build_mart_layer(spark, data_dir):
 def build_report_datasets(spark, data_dir):
     """Every layer up to the marts, then the chart datasets, each written as a table."""
     root = _output_root(spark, data_dir, "trips")
-    layers.rebuild_warehouse(spark, _raw(spark, data_dir), root, _expectations(spark, data_dir))
+    layers.build_clean_layer(spark, _raw(spark, data_dir), root)
+    layers.build_profile_layer(spark, root, _expectations(spark, data_dir))
+    layers.build_mart_layer(spark, root)
     return layers.build_report_datasets(spark, root)
 
 
 def export_mart_previews(spark, data_dir):
-    """Every layer, then a 20-row CSV preview of each mart."""
+    """Every layer up to the marts, then a 20-row CSV preview of each mart."""
     root = _output_root(spark, data_dir, "trips")
-    layers.rebuild_warehouse(spark, _raw(spark, data_dir), root, _expectations(spark, data_dir))
+    layers.build_clean_layer(spark, _raw(spark, data_dir), root)
+    layers.build_profile_layer(spark, root, _expectations(spark, data_dir))
+    layers.build_mart_layer(spark, root)
     return layers.export_mart_previews(spark, root)
 
 

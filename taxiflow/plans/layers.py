@@ -12,9 +12,10 @@ Outputs go under one warehouse root folder, one sub-folder per table, plus
 
 from __future__ import annotations
 
+import tempfile
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,17 +35,17 @@ _CLEAN_PARTITIONS = {name: ("source_file",) for name in CLEAN_TABLES}
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and written tables.
+    """The folder that all executors share: the session's `spark.checkpoint.dir`.
 
-    Read from the session: `spark.checkpoint.dir`, else the context's
-    checkpoint directory, else the session's table warehouse
-    (`spark.sql.warehouse.dir`), which a cluster also places on shared
-    storage.
+    A local session without one gets a new temporary folder, since driver and
+    executors are then one process; on a cluster the setting is required.
     """
-    conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    root = conf_dir or spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set: the warehouse needs a shared folder to write to")
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="taxiflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -71,17 +72,18 @@ def write_tables(tables, root: str, codec: str = "snappy", partition_by=None, pa
 
 
 def written_counts(spark: SparkSession, root: str, names) -> DataFrame:
-    """(table_name, row_count) of tables read back from the warehouse."""
+    """(table_name, row_count) of tables read back from the warehouse.
+
+    The counts, one row per table, are fixed here: a later build that
+    overwrites the tables doesn't change or break them.
+    """
     parts = [
         read_layer(spark, root, name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )
         for name in names
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return spark.createDataFrame(reduce(DataFrame.unionByName, parts).collect(), "table_name string, row_count long")
 
 
 # ---------------------------------------------------------------- clean layer
@@ -91,25 +93,20 @@ def build_clean_layer(spark: SparkSession, raw: DataFrame, root: str, cfg: Wareh
     """Clean and flatten raw trip records into the five clean tables and a cleaning report.
 
     `raw` holds one row per distinct trip (see `read_raw_trips`).  The
-    normalized records feed five writes and the report, so they are persisted
-    for the duration of the layer (spilling to disk; a lost block is
-    recomputed from the raw files) instead of re-reading and re-deduplicating
-    the raw delivery for every table.  Returns (table_name, row_count) of the
-    written tables, counted from the files.
+    normalized records feed five writes and the report, so they are staged
+    first, in the shared warehouse and clustered by daily file; each table
+    then reads only the columns it needs and writes few files per day.  An
+    empty delivery fails before any table is replaced.  Returns (table_name,
+    row_count) of the written tables.
     """
     wh = TripWarehouse(raw, cfg)
-    norm = wh.normalized.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        wh.__dict__["normalized"] = norm
-        write_tables(dict(wh.clean_tables()), root, codec="snappy", partition_by=_CLEAN_PARTITIONS)
-        export_report(wh.cleaning_report, table_path(root, "reports/cleaning_report"))
-    finally:
-        norm.unpersist()
-    # Checked on the written trip table (a count Parquet answers from file
-    # footers) rather than up front, which would deduplicate the raw
-    # delivery an extra time.
-    if read_layer(spark, root, "trips_clean").isEmpty():
+    write_table(wh.normalized.hint("rebalance", "source_file"), root, "_stage/normalized")
+    norm = read_layer(spark, root, "_stage/normalized")
+    if norm.isEmpty():
         raise ValueError("the raw delivery holds no trip records")
+    wh.__dict__["normalized"] = norm
+    write_tables(dict(wh.clean_tables()), root, codec="snappy", partition_by=_CLEAN_PARTITIONS)
+    export_report(wh.cleaning_report, table_path(root, "reports/cleaning_report"))
     return written_counts(spark, root, CLEAN_TABLES)
 
 

@@ -26,23 +26,6 @@ RAW_TRIP_SCHEMA = T.StructType(
     ]
 )
 
-RAW_ARRAY_COLUMNS = ("lon", "lat", "tms", "roads", "time", "frac", "route", "route_heading", "route_geom")
 FLOAT_ARRAYS = ("lon", "lat", "tms", "frac")
 INT_ARRAYS = ("roads", "time", "route")
 TEXT_ARRAYS = ("route_heading", "route_geom")
-
-# JSON Lines delivery: one line per record, the record kept as text.
-JSON_LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("line_id", T.LongType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("record", T.StringType()),
-    ]
-)
-
-EXPECTATION_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("expected_rows", T.LongType()),
-    ]
-)

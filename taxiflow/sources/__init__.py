@@ -6,7 +6,6 @@ from taxiflow.sources.layers import (
     export_preview,
     export_report,
     read_layer,
-    write_layer,
     write_table,
 )
 
@@ -20,6 +19,5 @@ __all__ = [
     "export_preview",
     "export_report",
     "read_layer",
-    "write_layer",
     "write_table",
 ]

@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxiflow.schemas import RAW_TRIP_SCHEMA
 
+# The parallel arrays of a record by family, and all columns but the geometry
+# texts, of which most measures need only the number.
+GPS_ARRAYS = ("lon", "lat", "tms")
+MATCHED_ARRAYS = ("roads", "time", "frac")
+ROUTE_ARRAYS = ("route", "route_heading")
+GEOMETRY_COUNT = "route_geom_count"
+WITHOUT_GEOMETRIES = (*GPS_ARRAYS, *MATCHED_ARRAYS, *ROUTE_ARRAYS, GEOMETRY_COUNT)
+ALL_ARRAYS = (*GPS_ARRAYS, *MATCHED_ARRAYS, *ROUTE_ARRAYS, "route_geom")
+
 # Daily file names look like trips_YYMMDD.<extension>; the six digits are the
 # business date (two-digit years are 20YY).
 FILE_DATE_PATTERN = r"(?:^|/)trips_(\d{6})\.[^/]+$"
@@ -42,42 +53,30 @@ def read_trip_table(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     return df
 
 
-def with_trip_identity(raw: DataFrame) -> DataFrame:
+def with_trip_identity(raw: DataFrame, arrays: Sequence[str] = ALL_ARRAYS) -> DataFrame:
     """Drop whole-record repeats and add `trip_id` and `stat_date`.
 
     A record delivered twice has the same (source_file, trip_index) and the
-    same content, so a distinct over whole records keeps exactly one row per
-    trip.  The records are first hash-partitioned by `trip_id`: copies meet in
-    one task, the distinct (a hash aggregate; keeping the first row per key
-    would sort every record, arrays included) needs no exchange of its own,
-    and every later per-trip window, aggregate and join on `trip_id` -- also
-    over the exploded points, segments and edges -- reuses this one shuffle.
+    same content, so a distinct over any of its columns keeps one row per
+    trip.  Only the wanted `arrays` are read and shuffled; `route_geom_count`
+    is the number of geometry texts, counted where they are read.  Records
+    are hash-partitioned by `trip_id` first: copies meet in one task, the
+    distinct needs no exchange of its own, and later per-trip windows,
+    aggregates and joins reuse this one shuffle.
     """
-    with_id = raw.select(*RAW_TRIP_SCHEMA.fieldNames()).withColumn(
-        "trip_id", trip_id_of("source_file", "trip_index")
+    counted = F.expr("size(array_compact(coalesce(route_geom, CAST(array() AS ARRAY<STRING>))))")
+    wanted = [counted.alias(c) if c == GEOMETRY_COUNT else F.col(c) for c in arrays]
+    with_id = raw.select(
+        "source_file", "trip_index", trip_id_of("source_file", "trip_index").alias("trip_id"), "devid", *wanted
     )
-    deduped = with_id.repartition("trip_id").distinct()
-    return deduped.select(
-        "source_file",
-        "trip_index",
-        "trip_id",
-        business_date_of_file("source_file").alias("stat_date"),
-        "devid",
-        "lon",
-        "lat",
-        "tms",
-        "roads",
-        "time",
-        "frac",
-        "route",
-        "route_heading",
-        "route_geom",
+    return with_id.repartition("trip_id").distinct().select(
+        "source_file", "trip_index", "trip_id", business_date_of_file("source_file").alias("stat_date"), "devid", *arrays
     )
 
 
-def read_raw_trips(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """All daily raw trip records, one row per distinct trip, with identifiers."""
-    return with_trip_identity(read_trip_table(spark, path, fmt))
+def read_raw_trips(spark: SparkSession, path: str, fmt: str = "parquet", arrays: Sequence[str] = ALL_ARRAYS) -> DataFrame:
+    """All daily raw trip records, one row per distinct trip, with identifiers and the wanted arrays."""
+    return with_trip_identity(read_trip_table(spark, path, fmt), arrays)
 
 
 def cap_trips_per_file(raw: DataFrame, n: int) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from taxiflow.plans import layers
+from taxiflow.plans import jobs, layers
 from taxiflow.sources.raw import read_raw_trips
 from taxiflow.plans.warehouse import ProfileChain, TripWarehouse
 from tests.frames import differences, spark_rows
@@ -74,3 +74,34 @@ def test_preview_is_the_first_rows_in_stored_order(spark, built):
     rows = [tuple(r) for r in preview.collect()]
     assert preview.columns == mart.columns
     assert [r[:3] for r in rows] == [r[:3] for r in first]
+
+
+def test_counts_outlive_a_second_build_over_half_written_tables(spark, built, tmp_path):
+    _, _, raw, _, counts = built
+    root = str(tmp_path / "warehouse")
+    first = layers.build_clean_layer(spark, raw, root)
+    spark.range(3).write.mode("overwrite").parquet(f"{root}/trips_clean")  # as if a build had stopped half way
+    second = layers.build_clean_layer(spark, raw, root)
+    expected = {name: n for (layer, name), n in counts.items() if layer == "clean"}
+    assert {r.table_name: r.row_count for r in first.collect()} == expected
+    assert {r.table_name: r.row_count for r in second.collect()} == expected
+
+
+def test_an_empty_delivery_leaves_the_tables(spark, built):
+    _, root, raw, _, counts = built
+    with pytest.raises(ValueError, match="no trip records"):
+        layers.build_clean_layer(spark, raw.limit(0), root)
+    assert spark.read.parquet(f"{root}/trips_clean").count() == counts["clean", "trips_clean"]
+
+
+def test_each_input_folder_has_its_own_warehouse(spark):
+    roots = {jobs._output_root(spark, d, "trips") for d in ("/a/sf0.1", "/b/sf0.1", "/a_b/sf0.1", "/a/b/sf0.1", "/a/sf0.1/")}
+    assert len(roots) == 4
+
+
+def test_ingest_writes_records_and_quarantine(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    records = jobs.ingest_json_trip_records(spark, folder)
+    root = jobs._output_root(spark, folder, "json")
+    rejected = spark.read.parquet(f"{root}/raw/quarantine")
+    assert records.count() > 0 and rejected.count() == jobs.json_quarantine(spark, folder).count() > 0

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from taxiflow.functions import ranking
 from taxiflow.plans import jobs, layers
 from taxiflow.plans.warehouse import ProfileChain
 from taxiflow.sources.raw import read_raw_trips
@@ -60,18 +61,32 @@ def test_flags_reach_the_scan_as_pushed_filters(spark, tmp_path):
     assert "PushedFilters: [IsNotNull(segment_is_valid), EqualTo(segment_is_valid,true), IsNotNull(road_id)]" in plan
 
 
-def test_positions_without_a_checkpoint_folder(spark, monkeypatch):
-    from pyspark.sql import functions as F
+@pytest.mark.parametrize("name", ["trip_distance", "trip_profile", "daily_overview", "validate_trips", "road_day_profile"])
+def test_geometry_texts_are_never_shuffled(spark, data_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, data_dir))
+    moved = [line for line in plan.splitlines() if "Exchange" in line or "HashAggregate" in line or "Generate" in line]
+    assert moved and not any("route_geom#" in line for line in moved)
+
+
+def test_gps_measures_read_gps_arrays_only(spark, data_dir):
+    plan = _plan(jobs.trip_distance(spark, data_dir))
+    read = re.search(r"ReadSchema: struct<([^\n]*)", plan).group(1)
+    assert {c.split(":")[0] for c in re.split(r",(?=[a-z_]+:)", read)} == {"source_file", "trip_index", "devid", "lon", "lat", "tms"}
 
-    from taxiflow.functions.ranking import with_position
 
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    df = spark.range(50).selectExpr("id", "id % 3 AS day", "(id * 7) % 11 AS trips")
-    ranked = with_position(df, [F.col("trips").desc(), F.col("id").asc()], "pos", within=["day"])
-    got = {(r["day"], r["id"]): r["pos"] for r in ranked.collect()}
-    rows = sorted(df.collect(), key=lambda r: (r["day"], -r["trips"], r["id"]))
+def test_ranks_across_blocks_equal_a_plain_sort(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "IDS_PER_BLOCK", 4)
+    rows = [(i, i % 3, i * 7 % 5) for i in range(60)] + [(None, 0, 2), (None, 1, None)]
+    ranked = ranking.with_rank(spark.createDataFrame(rows, "id long, day long, trips long"), "trips", "id", "pos", ["day"])
     expected, seen = {}, {}
-    for r in rows:
-        seen[r["day"]] = seen.get(r["day"], 0) + 1
-        expected[(r["day"], r["id"])] = seen[r["day"]]
-    assert got == expected
+    for i, day, trips in sorted(rows, key=lambda r: (r[2] is None, -(r[2] or 0), r[0] is None, r[0])):
+        seen[day] = seen.get(day, 0) + 1
+        expected[day, i] = seen[day]
+    assert {(r.day, r.id): r.pos for r in ranked.collect()} == expected
+
+
+def test_vehicle_queries_are_built_without_running_a_job(spark, data_dir):
+    spark.sparkContext.setJobGroup("building", "building vehicle queries")
+    jobs.driver_level_counts(spark, data_dir)
+    jobs.vehicle_profile_5d(spark, data_dir)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
