@@ -4,8 +4,10 @@ One dictionary is trained on ordinary text by zstandard's trainer, one on
 toxic text.  Toxic texts consist of ordinary words for the most part, which
 the trainer would pick, so the second holds the word beginnings that tell them
 from ordinary ones, the most telling last; beginnings cover inflected and
-compounded words too.  Every window of a text is compressed with the ordinary
-dictionary alone and with the toxic one added.
+compounded words too.  Words too short for that enter whole, and are written
+wider there and in the texts, as the compressor finds no match so short.  Every
+window of a text is compressed with the ordinary dictionary alone and with the
+toxic one added.
 The bytes saved, taken over all windows, decide through a logistic curve
 calibrated on the labelled texts.
 """
@@ -29,8 +31,10 @@ LONGEST = 20_000
 WINDOW = 36
 LEVEL = 3
 ORDINARY_BYTES, TOXIC_BYTES = 16384, 2048
-#: Shortest and longest word beginning, in bytes.
+#: Shortest and longest word beginning, in bytes; shorter words count whole, between their spaces.
 BEGINNING = (5, 12)
+#: Bytes that a short word of the toxic dictionary is written with.
+WIDE = 8
 #: A beginning is toxic text's own if it is so many times as frequent there, with so large a log-likelihood ratio.
 CONTRAST, EVIDENCE = 4, 25
 #: Uses of a beginning that count in one text; a long text weighs no more than a few short ones.
@@ -78,12 +82,15 @@ def _windows(line: bytes) -> Iterator[bytes]:
 
 def _beginnings(words: list[bytes]) -> Counter[bytes]:
     short, long = BEGINNING
-    uses = Counter(w[:n] for w in words for n in range(short, min(long, len(w)) + 1))
+    uses = Counter(w[:n] for w in words for n in range(min(short, len(w)), min(long, len(w)) + 1))
     return Counter({w: min(n, USES) for w, n in uses.items()})
 
 
 def telling_beginnings(lines: list[list[bytes]], labels: list[int]) -> list[bytes]:
-    """Word beginnings much more frequent in texts labelled 1, the most telling last; none begins another."""
+    """Word beginnings and short words much more frequent in texts labelled 1, the most telling last.
+
+    No beginning begins another; a short word stands beside the beginnings that start like it.
+    """
     uses, texts = (Counter(), Counter()), Counter(labels)
     for words, label in zip(lines, labels, strict=True):
         uses[label].update(_beginnings(words))
@@ -95,10 +102,11 @@ def telling_beginnings(lines: list[list[bytes]], labels: list[int]) -> list[byte
             rest = other * np.log(other / (n + other - expected)) if other else 0
             found.append((n * np.log(n / expected) + rest, len(word), word))
     chosen: list[bytes] = []
-    for evidence, _, word in sorted(found, reverse=True):
+    for evidence, size, word in sorted(found, reverse=True):
         if evidence < EVIDENCE:
             break
-        if not any(word.startswith(c) or c.startswith(word) for c in chosen):
+        rivals = [c for c in chosen if min(size, len(c)) >= BEGINNING[0]]
+        if not any(word.startswith(c) or c.startswith(word) for c in rivals):
             chosen.append(word)
         if sum(map(len, chosen)) > TOXIC_BYTES:
             break
@@ -107,7 +115,8 @@ def telling_beginnings(lines: list[list[bytes]], labels: list[int]) -> list[byte
 
 def _toxic_dictionary(words: list[bytes]) -> bytes:
     """The last of the words that fit; blanks end it, as the compressor doesn't index the last bytes."""
-    return (_line(words) + b" " * 16)[-TOXIC_BYTES:]
+    wide = [w.ljust(WIDE, b".") if len(w) < BEGINNING[0] else w for w in words]
+    return (_line(wide) + b" " * 16)[-TOXIC_BYTES:]
 
 
 @dataclass
@@ -121,15 +130,17 @@ class ToxicityModel:
     weights: np.ndarray = field(default_factory=lambda: np.zeros(FEATURES + 1))
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "compressors"}
+        return {k: v for k, v in self.__dict__.items() if k not in ("compressors", "wide")}
 
     def features(self, text: str | None) -> np.ndarray:
         """Largest saving, means of the largest three and of all, logs of SHARES, NUMBERS and the length."""
         if "compressors" not in self.__dict__:
             blank = b" " * len(self.toxic)  # keeps the ordinary part as far away in both
             self.compressors = _compressor(self.ordinary + blank), _compressor(self.ordinary + self.toxic)
+            whole = self.toxic[self.toxic.find(b" ") :].split()  # the first word may be cut
+            self.wide = {w.rstrip(b"."): w for w in whole if w.endswith(b".")}
         plain, aware = self.compressors
-        line = _line(plain_words(text))
+        line = _line([self.wide.get(w, w) for w in plain_words(text)])
         saved = np.array([
             len(plain.compress(part)) - len(aware.compress(part))
             for part in _windows(line)

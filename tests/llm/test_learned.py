@@ -9,7 +9,7 @@ import zlib
 import pytest
 
 from taxiflow.llm import language, personal_data, queries, toxicity
-from tests.llm.rows import ODD, SCHEMA, documents
+from tests.llm.rows import ODD, SCHEMA, documents, random_text
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +26,21 @@ def test_toxicity_on_held_out_labels(spark, folder):
     assert sum(clean) / len(clean) < 0.02
 
 
+def test_short_insults_are_found():
+    # Made-up words stand for the insults.
+    rng = random.Random(3)
+    insults = ["grub", "oaf", "snivelling", "grubworm", "blockhead"]
+
+    def text(*insult: str) -> str:
+        return " ".join([random_text(rng, 20), *insult, random_text(rng, 20)])
+
+    texts = [text() for _ in range(400)] + [text(*rng.sample(insults, 1 + i % 2)) for i in range(200)]
+    model = toxicity.train(texts, [0] * 400 + [1] * 200)
+    for insult in insults:
+        assert all(model.score(text(insult)) >= 0.5 for _ in range(20)), insult
+    assert not any(model.score(text()) >= 0.5 for _ in range(20))
+
+
 def test_languages_of_held_out_documents(spark, folder):
     predicted = queries.document_languages(spark, folder)
     rows = predicted.join(spark.read.parquet(f"{folder}/documents.parquet").where("lang IS NOT NULL"), "doc_id")
