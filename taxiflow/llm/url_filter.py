@@ -26,6 +26,24 @@ MIRRORS = r"^(?:www|m|mobile|amp)\.(?=[^.]+\.[^.]+)"
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
+#: SQL for the URL that a link `target` leads to from the page at host, path and query; null for mailto: and the like.
+RESOLVED = """CASE WHEN target RLIKE '^[A-Za-z][A-Za-z0-9+.-]*://' THEN target
+                   WHEN target RLIKE '^[A-Za-z][A-Za-z0-9+.-]*:' THEN NULL
+                   WHEN startswith(target, '//') THEN concat('http:', target)
+                   WHEN startswith(target, '/') THEN concat('http://', host, target)
+                   WHEN startswith(target, '?') THEN concat('http://', host, path, target)
+                   WHEN target = '' OR startswith(target, '#') THEN concat('http://', host, path, '?', query)
+                   ELSE concat('http://', host, '/', regexp_extract(path, '(?s)^/(.*/)?', 1), target)
+              END"""
+#: SQL for `path` with its `.` and `..` segments carried out.
+WITHOUT_DOTS = """CASE WHEN instr(path, '/.') = 0 THEN path
+                       ELSE concat('/', array_join(aggregate(
+                           split(substr(regexp_replace(path, '(/[.][.]?)$', '$1/'), 2), '/'), cast(array() AS array<string>),
+                           (kept, s) -> CASE WHEN s = '..' THEN slice(kept, 1, greatest(size(kept) - 1, 0))
+                                             WHEN s = '.' THEN kept
+                                             ELSE array_append(kept, s) END), '/'))
+                  END"""
+
 
 def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -63,35 +81,37 @@ def alias_edges(pages: DataFrame) -> DataFrame:
     """(a, b) addresses that lead to one another, from pages (url, html).
 
     Sources are canonical links and refresh redirects in a page, and the
-    redirects that sites use by convention: away from mirror subdomains,
-    tracking parameters and a trailing slash.  Relative links resolve against
-    the page's host.
+    redirects that sites use by convention, from pages and from link targets:
+    away from mirror subdomains, tracking parameters and a trailing slash.
+    Relative links resolve against the page's address.
     """
+    host, path, query = url_parts(F.col("url"))
+    links = [
+        F.when(F.instr(F.lower("html"), word) > 0, F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")))
+        for word, pattern in (("canonical", CANONICAL), ("http-equiv", REFRESH))
+    ]
+    # The empty link leads to the page itself.
     linked = pages.select(
-        "url",
-        F.explode(F.array(
-            *[F.when(F.instr(F.lower("html"), word) > 0, F.regexp_extract("html", pattern, 1))
-              for word, pattern in (("canonical", CANONICAL), ("http-equiv", REFRESH))]
-        )).alias("target"),
-    ).where("target <> ''")
-    declared = with_address(
-        linked.select(
-            "url",
-            F.expr("""CASE WHEN instr(target, '://') > 0 THEN target
-                           WHEN startswith(target, '//') THEN concat('http:', target)
-                           WHEN startswith(target, '/') THEN concat(regexp_extract(url, '^[^/]*//[^/?#]*', 0), target)
-                      END""").alias("target"),
-        ), "target",
-    ).select("url", F.col("address").alias("b"))
-    declared = with_address(declared).select(F.col("address").alias("a"), "b")
+        host.alias("host"), path.alias("path"), query.alias("query"), F.array_compact(F.array(F.lit(""), *links)).alias("targets")
+    ).where("host <> ''").select("*", F.explode("targets").alias("target"))
     host, path, query = url_parts(F.col("url"))
-    usual = pages.select(host.alias("host"), path.alias("path"), query.alias("query")).distinct().select(
-        F.expr(_address("host", "path", "query")).alias("a"),
-        F.regexp_replace("host", MIRRORS, "").alias("host"),
-        F.regexp_replace("path", "/+$", "").alias("path"),
-        F.regexp_replace(F.regexp_replace("query", TRACKING, ""), "^&", "").alias("query"),
-    ).select("a", F.expr(_address("host", "path", "query")).alias("b"))
-    return declared.unionByName(usual).where("a <> '' AND b <> '' AND a <> b").distinct()
+    return (
+        linked.select(F.expr(_address("host", "path", "query")).alias("a"), F.expr(RESOLVED).alias("url"))
+        .select("a", host.alias("host"), path.alias("path"), query.alias("query"))
+        .where("host <> ''")
+        .withColumn("path", F.expr(WITHOUT_DOTS))
+        .select(
+            "a",
+            F.expr(_address("host", "path", "query")).alias("b"),
+            F.regexp_replace("host", MIRRORS, "").alias("host"),
+            F.regexp_replace("path", "/+$", "").alias("path"),
+            F.regexp_replace(F.regexp_replace("query", TRACKING, ""), "^&", "").alias("query"),
+        )
+        .select("a", "b", F.expr(_address("host", "path", "query")).alias("c"))
+        .selectExpr("inline(array(struct(a, b), struct(b AS a, c AS b)))")
+        .where("a <> b")
+        .distinct()
+    )
 
 
 def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import urljoin
 
 from taxiflow.llm import url_filter
 
@@ -56,3 +57,30 @@ def test_blocks_follow_aliases_unless_one_is_allowed(spark):
         1: "block", 2: "block", 3: "block", 4: "allow", 5: "block", 6: "allow", 7: "allow"
     }
     assert url_filter.judge_urls(pages.limit(0), url_filter.rule_table(pages, RULES), url_filter.alias_edges(pages.limit(0))).count() == 0
+
+
+def test_relative_links_resolve_like_a_browser(spark):
+    links = ["b.html", "./b.html", "../x", "../../../x/..", "?page=1", "#top", "/r/./s", "//Other.io/a", "/go?to=http://x.io/", "mailto:a@b.io", "https://z.io/q"]
+    page = "http://site.io/d/e/f"
+    pages = spark.createDataFrame([(page, f'<link rel="canonical" href="{k}">') for k in links], "url string, html string")
+    found = {r.b for r in url_filter.alias_edges(pages).where("a = 'site.io/d/e/f'").collect()}
+    plain = {urljoin(page, k).split("://", 1)[1].replace("Other", "other") for k in links if k[0] != "#" and "mailto" not in k}
+    assert found == plain
+    root = spark.createDataFrame([("http://site.io", '<link rel=canonical href="b.html">')], "url string, html string")
+    assert [tuple(r) for r in url_filter.alias_edges(root).collect()] == [("site.io", "site.io/b.html")]
+
+
+def test_blocks_follow_relative_links_and_usual_redirects_of_targets(spark):
+    pages = spark.createDataFrame(
+        [
+            (1, "http://example.com/de/a", '<link rel="canonical" href="../en/a">'),
+            (2, "http://example.com/en/a", None),
+            (3, "http://bad.net/a", '<link rel="canonical" href="http://www.site.io/a/?utm_source=x">'),
+            (4, "http://site.io/a", None),
+            (5, "http://m.site.io/a/", None),
+            (6, "http://site.io/b", None),
+        ],
+        "page_id long, url string, html string",
+    )
+    found = url_filter.judge_urls(pages, url_filter.rule_table(pages, RULES), url_filter.alias_edges(pages))
+    assert {r.page_id for r in found.where("verdict = 'block'").collect()} == {1, 2, 3, 4, 5}
