@@ -50,7 +50,7 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Up to 64 languages, the slots of their filters, and each filter's false positive rate."""
+    """Languages, the slots of their filters with a row for every 64 of them, and each filter's false positive rate."""
 
     languages: list[str]
     slots: np.ndarray
@@ -59,13 +59,13 @@ class LanguageModel:
     @classmethod
     def build(cls, grams: dict[str, np.ndarray]) -> LanguageModel:
         """`grams` has each language's n-grams, the most common language first."""
-        if len(grams) > 64:
-            raise ValueError("at most 64 languages fit the bitmask")
-        slots = np.zeros(1 << SLOT_BITS, np.uint64)
-        for bit, values in enumerate(grams.values()):
+        slots = np.zeros((-(-len(grams) // 64), 1 << SLOT_BITS), np.uint64)
+        full = np.zeros(len(grams))
+        for number, values in enumerate(grams.values()):
+            row, bit = slots[number // 64], np.uint64(1 << number % 64)
             for at in _slots(values):
-                slots[at] |= np.uint64(1 << bit)
-        full = np.array([np.count_nonzero(slots & np.uint64(1 << b)) / len(slots) for b in range(len(grams))])
+                row[at] |= bit
+            full[number] = np.count_nonzero(row & bit) / len(row)
         return cls(list(grams), slots, full ** len(HASHES))
 
     def counts(self, text: str | None) -> tuple[np.ndarray, int]:
@@ -73,10 +73,12 @@ class LanguageModel:
         grams = ngrams(text)
         found = np.zeros(len(self.languages))
         for start in range(0, len(grams), STEP):
-            a, b, c = (self.slots[at] for at in _slots(grams[start : start + STEP]))
-            masks, n = np.unique(a & b & c, return_counts=True)
-            for bit in range(len(found)):
-                found[bit] += n[masks >> np.uint64(bit) & np.uint64(1) == 1].sum()
+            places = _slots(grams[start : start + STEP])
+            for first, row in zip(range(0, len(found), 64), self.slots, strict=True):
+                a, b, c = (row[at] for at in places)
+                masks, n = np.unique(a & b & c, return_counts=True)
+                for bit in range(min(64, len(found) - first)):
+                    found[first + bit] += n[masks >> np.uint64(bit) & np.uint64(1) == 1].sum()
         return np.maximum(0, (found - self.false_rate * len(grams)) / (1 - self.false_rate)), len(grams)
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -102,7 +104,7 @@ def learn_languages(texts: DataFrame) -> LanguageModel:
     1 / MIN_SHARE n-grams a language.
     """
     known = texts.where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = known.groupBy("lang").agg(F.count("*").alias("texts")).orderBy(F.desc("texts"), "lang").limit(65).collect()
+    sizes = known.groupBy("lang").agg(F.count("*").alias("texts")).orderBy(F.desc("texts"), "lang").collect()
     if not sizes:
         return LanguageModel.build({})
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r.lang, min(1.0, TRAINING_TEXTS / r.texts))])
@@ -122,8 +124,9 @@ def learn_languages(texts: DataFrame) -> LanguageModel:
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     totals = counts.groupBy("lang").agg((F.sum("n") * MIN_SHARE).alias("least"))
     frequent = counts.join(F.broadcast(totals), "lang").where("n >= least").select("lang", "gram").toArrow()
-    langs, grams = frequent["lang"].to_numpy(), frequent["gram"].to_numpy().view(np.uint64)
-    return LanguageModel.build({r.lang: grams[langs == r.lang] for r in sizes})
+    langs, grams = frequent["lang"].combine_chunks().dictionary_encode(), frequent["gram"].to_numpy().view(np.uint64)
+    codes, code = langs.indices.to_numpy(), {lang: i for i, lang in enumerate(langs.dictionary.to_pylist())}
+    return LanguageModel.build({r.lang: grams[codes == code.get(r.lang, -1)] for r in sizes})
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

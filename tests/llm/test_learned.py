@@ -49,6 +49,18 @@ def test_languages_of_held_out_documents(spark, folder):
     assert sum(r.lang == r.lang_pred for r in rows) / len(rows) > 0.97
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    # Made-up languages, each with words of its own.
+    rng = random.Random(8)
+    words = {f"l{i}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(30)] for i in range(130)}
+    rows = [(i, " ".join(rng.choices(own, k=40)), lang) for i, (lang, own) in enumerate(list(words.items()) * 2)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn_languages(texts)
+    assert sorted(model.languages) == sorted(words)
+    for lang, own in words.items():
+        assert model.predict(" ".join(rng.choices(own, k=20)))[0] == lang
+
+
 def test_models_on_odd_rows(spark):
     docs = documents(spark, ODD, clashing=True)
     labels = spark.createDataFrame([(4, 0), (6, None)], "doc_id long, toxic int")
