@@ -63,9 +63,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int)
         ((F.sum("source_size").over(everything) - F.coalesce(F.sum("cap").over(before), F.lit(0.0)))
          / F.sum("weight").over(onward)).alias("level"),
     )
-    reached = F.min(F.expr("CASE WHEN level <= cap / weight THEN struct(cap / weight AS at, level) END"))
+    # Of sources that are full at the same level, the first one in the order knows the right level: the highest.
+    reached = F.min(F.expr("CASE WHEN level <= cap / weight THEN struct(cap / weight AS at, -level AS level) END"))
     return levels.select(
-        "source", "source_size", "cap", "weight", reached.over(everything)["level"].alias("level")
+        "source", "source_size", "cap", "weight", (-reached.over(everything)["level"]).alias("level")
     ).selectExpr("source", "source_size", "least(cap, coalesce(level * weight, cap)) AS target")
 
 
@@ -90,7 +91,8 @@ def _newton_step(lengths: DataFrame, tilts: DataFrame, most: int) -> DataFrame:
 
 def _tilted_rates(lengths: DataFrame, targets: DataFrame, most: int) -> DataFrame:
     """(source_id, size, n, rate): the balanced rate of each length of a source."""
-    share = targets.selectExpr("source_id", "target / source_size AS share")
+    # A source without words has no lengths and needs no share.
+    share = targets.where("source_size > 0").selectExpr("source_id", "target / source_size AS share")
     bands = (
         lengths.groupBy("source_id", "band")
         .agg(F.expr("sum(n * size)").alias("words"), F.expr("sum(n * size) / sum(n)").alias("mean"))

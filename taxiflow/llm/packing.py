@@ -10,8 +10,9 @@ are taken, the fullest closes.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from zlib import crc32
 
 import numpy as np
@@ -30,16 +31,46 @@ GROUP_PIECES = 1 << 17
 OPEN_SEQUENCES = 1 << 16
 #: Texts longer than this are tokenized in parts cut before a space that follows a letter.
 LONG_TEXT = 1 << 20
+#: White space runs of this length are encoded apart.
+SPACE_RUN = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{65536,}")
 
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
+class ByteBpe(tiktoken.Encoding):
+    """Byte-level BPE that also takes texts with very long runs of white space.
+
+    The split pattern looks ahead after white space, which fails on a run of
+    about a million characters.  Such a run is one piece for the merges, so
+    it needs no splitting; `unsplit` encodes it.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def ids(self, text: str, marks: bool) -> list[int]:
+        """Ids of a text; the end-of-text mark is one token if `marks`, else ordinary text."""
+        found, start = [], 0
+        for run in SPACE_RUN.finditer(text):
+            end = run.end()
+            # The last white space before a word belongs to what follows.
+            if end < len(text) and not (marks and text.startswith(tuple(END_OF_TEXT), end)):
+                end -= 1
+            found += self._parts(text[start : run.start()], marks) + self.unsplit.encode_ordinary(text[run.start() : end])
+            start = end
+        return found + self._parts(text[start:], marks)
+
+    def _parts(self, text: str, marks: bool) -> list[int]:
+        encode = partial(self.encode, allowed_special="all") if marks else self.encode_ordinary
+        return [i for part in text_parts(text) for i in encode(part)]
+
+
 @lru_cache(maxsize=2)
-def load_tokenizer(ranks_file: str) -> tiktoken.Encoding:
+def load_tokenizer(ranks_file: str) -> ByteBpe:
     """Byte-level BPE from a file with one base64 token and its rank per line."""
     with open(ranks_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
+        return ByteBpe({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
 
 def text_parts(text: str) -> Iterator[str]:
@@ -54,10 +85,9 @@ def text_parts(text: str) -> Iterator[str]:
     yield text[start:]
 
 
-def token_ids(text: str | None, tokenizer: tiktoken.Encoding, end_id: int) -> np.ndarray:
+def token_ids(text: str | None, tokenizer: ByteBpe, end_id: int) -> np.ndarray:
     """Ids of a text and the id that ends every document; the end-of-text mark is one token."""
-    ids = [i for part in text_parts(text or "") for i in tokenizer.encode(part, allowed_special="all")]
-    return np.array([*ids, end_id], "<u4")
+    return np.array([*tokenizer.ids(text or "", marks=True), end_id], "<u4")
 
 
 def cut_points(n: int, size: int) -> list[tuple[int, int]]:

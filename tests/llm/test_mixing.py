@@ -26,7 +26,7 @@ def _targets(sizes: list[int]) -> list[float]:
         capped |= over
 
 
-@pytest.mark.parametrize("sizes", [[100, 100, 100], [1000, 10, 10, 500], [5, 5000, 1, 1, 70, 2], [7]])
+@pytest.mark.parametrize("sizes", [[100, 100, 100], [1000, 10, 10, 500], [5, 5000, 1, 1, 70, 2], [7], [100, 200, 300], [1, 0, 3], [0, 2, 3, 1, 0]])
 def test_targets_match_repeated_sharing(spark, sizes):
     table = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)], "source string, source_size long")
     found = {r.source: r.target for r in mixing.source_targets(table, (1, 2, 3), 3).collect()}
@@ -58,3 +58,11 @@ def test_odd_rows_and_clashing_columns(spark):
     assert mixed.columns == docs.columns
     assert {r.doc_id for r in mixed.collect()} >= {1, 2, 3}
     assert mixing.mix(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_named_source_without_words(spark):
+    docs = documents(spark, [(1, "", "en", "empty", 0), (2, "a b c", "en", "full", 5), (3, "d e", "en", "full", 3), (4, " ", "en", None, 1)])
+    found = {r.doc_id: (r.source_size, r.target, r.taken) for r in mixing.mixed_words(docs).collect()}
+    assert found == {1: (0, 0.0, 0), 2: (5, 5.0, 3), 3: (5, 5.0, 2), 4: (0, 0.0, 0)}
+    assert sorted(r.doc_id for r in mixing.mix(docs).collect()) == [1, 2, 3, 4]
+    assert mixing.mix(docs.where("doc_id = 1")).count() == 1

@@ -52,6 +52,16 @@ def test_long_texts_in_parts_and_special_marks_give_the_same_ids(monkeypatch):
         assert packing.token_ids(text, own, 2).tolist() == [*plain.encode(text, add_special_tokens=False).ids, 2]
 
 
+def test_very_long_white_space(spark):
+    own = packing.load_tokenizer(queries.vocabulary())
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    long = 1_200_000
+    for text in ("a" + " " * long + "word", "\n" * long, "x" + " " * long + "<|endoftext|>" + "\t" * long + "5", "\xa0" * long + "."):
+        assert packing.token_ids(text, own, 2).tolist() == [*plain.encode(text, add_special_tokens=False).ids, 2]
+    packed = packing.pack(documents(spark, [(1, " " * long + "word"), (2, "word")]), queries.vocabulary())
+    assert packed.groupBy("doc_id").sum("length").orderBy("doc_id").first()[1] == long + 1
+
+
 def test_full_table_of_open_bins_closes_the_fullest():
     assert packing.best_fit([6, 5, 4, 4], 10, open_bins=1) == ([0, 1, 1, 2], [0, 0, 5, 0])
     assert packing.best_fit([6, 5, 4, 5], 10) == ([0, 1, 0, 1], [0, 0, 6, 5])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from tests.llm.rows import documents
 
 
 def test_stages_keep_columns_and_act(spark, data_root):
@@ -22,3 +23,10 @@ def test_stages_keep_columns_and_act(spark, data_root):
 def test_whole_run_packs_every_remaining_row(spark, data_root):
     packed = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     assert packed.where("offset + length > 1024").isEmpty() and packed.count() > 0
+
+
+def test_mixing_and_packing_survive_blank_texts(spark):
+    docs = documents(spark, [(1, "", "en", "empty", 0), (2, " " * 1_200_000 + "word", "en", "blank", 1_200_004), (3, "a b c", "en", "full", 5)])
+    for name, stage in corpus_pipeline.STAGES[3:]:
+        docs = stage(spark, docs, "")
+    assert {r.doc_id for r in docs.select("doc_id").collect()} == {1, 2, 3}
