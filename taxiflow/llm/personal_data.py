@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -213,15 +214,25 @@ def find_spans(text: str | None, model: BoostedTrees) -> tuple[list[Span], list[
     """(base spans, all spans), by kind and start; added spans overlap neither base spans nor one another."""
     text = text or ""
     base = base_spans(text)
-    taken = sorted((a, b) for _, a, b in base)
+    # Taken stretches don't overlap, so a proposal can only meet the one before its end.
+    starts: list[int] = []
+    ends: list[int] = []
+    for start, end in sorted((a, b) for _, a, b in base):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
     judged = sorted((-model.score(features(text, span)), span) for span in proposals(text))
     added: list[Span] = []
     for score, span in judged:
         if -score < model.threshold:
             break
-        if not any(a < span[2] and span[1] < b for a, b in taken) and not any(
-            a < span[2] and span[1] < b for _, a, b in added
-        ):
+        _, start, end = span
+        at = bisect_left(starts, end)
+        if not at or ends[at - 1] <= start:
+            starts.insert(at, start)
+            ends.insert(at, end)
             added.append(span)
     return base, sorted(base + added)
 

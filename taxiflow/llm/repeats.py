@@ -210,11 +210,12 @@ def repeated_ranges(texts: DataFrame, length: int, anchors: tuple[float, ...] =
     )
     kinds = staged(kinds.selectExpr("anchor", "content", "n = 1 AS lone", "run.*"), "kinds")
     crowded = kinds.groupBy("anchor").agg((F.count("*") > TOGETHER).alias("crowded"))
+    # Identical rows have one id; distinct keeps one piece for all of them.
     pieces = staged(
         kinds.join(crowded, "anchor").join(texts, "id").select(
-            "anchor", F.xxhash64("anchor", "content").alias("id"), "lone", "crowded",
+            F.col("id").alias("text"), "anchor", F.xxhash64("anchor", "content").alias("id"), "lone", "crowded",
             F.expr(f"substring(data, cast(first AS int) + 1, cast(last - first AS int) + {length})").alias("piece"),
-        ),
+        ).distinct().drop("text"),
         "pieces",
     )
     parts = _search(pieces.where("NOT crowded"), length)
@@ -239,7 +240,9 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     rows = rows.withColumn("id", F.xxhash64("doc_id", "data"))
     ranges = repeated_ranges(rows.where(F.length("data") >= length).select("id", "data"), length)
-    spans = ranges.groupBy("id").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
+    spans = ranges.groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("spans")).select(
+        "id", F.col("spans.first").alias("first"), F.col("spans.last").alias("last")
+    )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

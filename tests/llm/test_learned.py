@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import zlib
+from hashlib import sha256
 
 import pytest
 
@@ -111,3 +112,25 @@ def test_unusual_forms_are_found_and_redacted(spark):
     assert found[4] == "mail <email> or <ip>"
     spans = personal_data.personal_spans(documents(spark, ODD, clashing=True)).collect()
     assert len(spans) == len(ODD) and not any(r.spans for r in spans)
+
+
+def test_many_spans_in_one_text_never_overlap():
+    # Made-up numbers.
+    rng = random.Random(9)
+    numbers = [f"(555) {rng.randrange(100, 1000)}-{rng.randrange(1000, 10000)}" for _ in range(3000)]
+    base, spans = personal_data.find_spans("call " + ", phone ".join(numbers) + " or +49 30 1234567", personal_data.candidate_model())
+    assert len(base) == 1 and len(spans) > 2900
+    places = sorted((a, b) for _, a, b in spans)
+    assert all(b <= c for (_, b), (c, _) in zip(places, places[1:], strict=False))
+
+
+def test_counts_and_hash_of_base_spans(spark, tmp_path):
+    # Made-up addresses and numbers.
+    texts = {1: "a@b.co and 10.0.0.1, x@y.org", 2: "+49 30 1234567 é 4111 1111 1111 1111", 3: None, 4: ""}
+    documents(spark, list(texts.items())).write.parquet(f"{tmp_path}/documents.parquet")
+    for r in queries.personal_data(spark, str(tmp_path)).collect():
+        spans = _plain_spans(texts[r.doc_id] or "")
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == kind for k, *_ in spans) for kind in range(4)]
+        listed = ",".join(f"{personal_data.KINDS[k]}:{a}:{b}" for k, a, b in spans)
+        assert r.base_sha256 == sha256(listed.encode()).hexdigest()
+        assert set(filter(None, listed.split(","))) <= set(r.spans.split(","))

@@ -40,6 +40,15 @@ def test_equals_a_count_of_all_strings(spark, monkeypatch, together, alphabet):
     assert {r.doc_id: (bytes(r.kept), r.n_spans) for r in found} == _kept(texts, 40)
 
 
+def test_many_identical_rows(spark):
+    rng = random.Random(5)
+    text = "".join(rng.choice("abcd ") for _ in range(2000))
+    rows = [(1, text)] * 600 + [(2, text[500:600] + "!" * 30 + text[900:1000]), (3, "?" + text[:39])]
+    found = repeats.without_repeats(documents(spark, rows), 40).collect()
+    assert {(r.doc_id, bytes(r.kept)) for r in found} == {(1, b""), (2, b"!" * 30), (3, ("?" + text[:39]).encode())}
+    assert len(found) == len(rows)
+
+
 def test_odd_rows(spark):
     found = repeats.without_repeats(documents(spark, ODD, clashing=True), 20).collect()
     left = {r.doc_id: bytes(r.kept) for r in found}

@@ -7,7 +7,7 @@ from hashlib import sha256
 
 import pytest
 
-from taxiflow.llm import neighbours, sketches
+from taxiflow.llm import neighbours, queries, sketches
 from tests.llm.rows import ODD, SCHEMA, documents, random_text
 
 
@@ -56,3 +56,19 @@ def test_odd_rows(spark):
     pairs = neighbours.with_successor(documents(spark, ODD), lambda p: ((i, n) for i, _, n in p), "doc_id long, next string")
     assert sorted((r.doc_id or 0) for r in pairs.collect()) == [0, 1, 2, 3, 4, 5, 5, 6, 7]
     assert neighbours.with_successor(spark.createDataFrame([], SCHEMA), lambda p: p, "a long, b string, c string").count() == 0
+
+
+def test_edited_texts_and_likeness_follow_the_next_document(spark, tmp_path):
+    rng = random.Random(8)
+    rows = [(3 * i, random_text(rng, rng.choice((0, 3, 40, 200)))) for i in range(40)] + [(121, None), (122, "é漢😀x")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in queries.edited_fingerprints(spark, str(tmp_path)).collect()}
+    assert len(found) == len(rows)
+    for (doc_id, text), (_, following) in zip(rows, rows[1:] + rows[:1], strict=True):
+        text, following, r = text or "", following or "", found[doc_id]
+        half = len(text) // 2
+        edited = text[: len(text) - half] + following[:half]
+        own, changed, after = map(sketches.sketch, (text, edited, following))
+        assert (r.n_chars, r.edited_sha256) == (len(text), sha256(edited.encode()).hexdigest())
+        assert (r.fingerprint, r.edited_fingerprint) == (sketches.encode(own), sketches.encode(changed))
+        assert (r.near_edited, r.near_next) == (sketches.resemblance(own, changed), sketches.resemblance(own, after))
