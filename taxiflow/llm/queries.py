@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxiflow.llm import (
+    alignment,
     language,
+    license_scan,
     mixing,
     neighbours,
     packing,
@@ -26,6 +28,7 @@ from taxiflow.llm import (
     toxicity,
     url_filter,
     vector_search,
+    whitening,
 )
 from taxiflow.llm.personal_data import KINDS as PERSONAL_KINDS
 from taxiflow.llm.personal_data import personal_spans as personal_data_spans
@@ -146,3 +149,44 @@ def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names or quotes: places of the named ones, all labels, and a score."""
+    found = license_scan.scan(read(spark, data_dir, "documents"))
+    joined = "array_join(array_sort(array_distinct({})), ',')"
+    return found.select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"),
+        F.expr("array_min(named.start)").alias("first_word"), F.expr("array_max(named.start)").alias("last_word"),
+        F.expr(joined.format("named.label")).alias("base_labels"),
+        F.expr(joined.format("concat(named.label, quoted.label)")).alias("labels"),
+        F.expr("CASE WHEN size(named) > 0 THEN 1D ELSE coalesce(array_max(quoted.share), 0D) END").alias("score"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups and links between the tokens of two tokenizers in every document, with corpus-wide counts of linked ids."""
+    aligned = alignment.align(read(spark, data_dir, "documents"), vocabulary(), vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.with_pair_counts(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in up to 32 whitened components, with its distance from the mean and the fit's quality."""
+    vectors = vector_search.whole_vectors(read(spark, data_dir, "embeddings"), "embedding", 64).select(
+        "vec_id", F.expr("transform(vector, x -> x + 1000000)").alias("vector")
+    )
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    model = whitening.fit(vectors)
+    if model is None or not len(model.variances):
+        return spark.createDataFrame([], columns)
+    white = whitening.whiten(vectors, model)
+    error = whitening.identity_error(white, model.n, len(model.variances))
+    explained = F.array(*map(F.lit, model.explained))
+    return white.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"), "whitened",
+        F.get(explained, "at").alias("explained"), F.lit(error).alias("identity_error"),
+    )
