@@ -143,19 +143,18 @@ def period_sql(hour: str) -> str:
     return f"CASE {whens} ELSE {text(SHOULDER)} END"
 
 
-def haversine_km(lon1, lat1, lon2, lat2, radius_km: float) -> Column:
-    """Great-circle distance in km between two points given in degrees."""
-    if all(isinstance(c, str) for c in (lon1, lat1, lon2, lat2)):
-        a = (
-            f"pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2}))"
-            f" * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)"
-        )
-        return F.expr(f"{num(2.0 * radius_km)} * asin(sqrt({a}))")
-    lon1, lat1, lon2, lat2 = (F.radians(col(c)) for c in (lon1, lat1, lon2, lat2))
-    a = F.pow(F.sin((lat2 - lat1) / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(
-        F.sin((lon2 - lon1) / 2), 2
+def haversine_sql(lon1: str, lat1: str, lon2: str, lat2: str, radius_km: float) -> str:
+    """SQL of the great-circle distance in km between two points given in degrees."""
+    a = (
+        f"pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2}))"
+        f" * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)"
     )
-    return F.lit(2.0 * radius_km) * F.asin(F.sqrt(a))
+    return f"{num(2.0 * radius_km)} * asin(sqrt({a}))"
+
+
+def haversine_km(lon1: str, lat1: str, lon2: str, lat2: str, radius_km: float) -> Column:
+    """Great-circle distance in km between two points given in degrees by columns or SQL."""
+    return F.expr(haversine_sql(lon1, lat1, lon2, lat2, radius_km))
 
 
 def tie_average_pct_rank(x: str | Column, partition: Sequence[str]) -> Column:

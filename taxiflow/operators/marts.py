@@ -108,10 +108,14 @@ def hourly_trend(time_slot: DataFrame) -> DataFrame:
     return time_slot.select("*", share.alias("trip_share_in_day"))
 
 
+def with_hour_ranks(hourly: DataFrame) -> DataFrame:
+    """Hourly trend with each hour's rank in its day (trips desc, hour asc)."""
+    return hourly.select("*", _day_rank("trip_cnt DESC NULLS LAST, biz_hour ASC NULLS LAST").alias("rank_in_day"))
+
+
 def peak_window_top3_daily(hourly: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The busiest hours of each business day (trips desc, hour asc)."""
-    ranked = hourly.select("*", _day_rank("trip_cnt DESC NULLS LAST, biz_hour ASC NULLS LAST").alias("rank_in_day"))
-    return ranked.where(F.col("rank_in_day") <= cfg.peak_top_k).select(
+    """The busiest hours of each business day."""
+    return with_hour_ranks(hourly).where(F.col("rank_in_day") <= cfg.peak_top_k).select(
         "stat_date", "rank_in_day", "biz_hour", "time_period_type", "trip_cnt", "vehicle_cnt", "avg_speed_kmh",
         "trip_share_in_day",
     )
@@ -168,15 +172,15 @@ def trip_efficiency_by_period_daily(period_summary: DataFrame) -> DataFrame:
 def trip_complexity_daily(trip_profile: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per day: mean road measures, share of complex trips by global percentile thresholds, and the day's own percentiles.
 
-    The two global thresholds are scalar subqueries: each is one exact
-    percentile over all trips (merged from map-side partial buffers that hold
-    one counter per distinct value), evaluated once and used as a constant.
+    The two global thresholds are one scalar subquery: exact percentiles over
+    all trips (merged from map-side partial buffers that hold one counter per
+    distinct value), evaluated once and used as constants.
     """
     q = cfg.complexity_quantile
     unique = F.col("unique_road_cnt").cast("double")
     repeat = F.col("road_repeat_ratio")
-    unique_threshold = trip_profile.agg(F.percentile(unique, q)).scalar()
-    repeat_threshold = trip_profile.agg(F.percentile(repeat, q)).scalar()
+    thresholds = trip_profile.agg(F.struct(F.percentile(unique, q).alias("unique"), F.percentile(repeat, q).alias("repeat"))).scalar()
+    unique_threshold, repeat_threshold = thresholds["unique"], thresholds["repeat"]
     complex_trip = (unique >= unique_threshold) | (repeat >= repeat_threshold)
     return trip_profile.groupBy("stat_date").agg(
         F.avg("unique_road_cnt").alias("avg_unique_road_cnt"),

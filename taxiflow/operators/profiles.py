@@ -358,9 +358,13 @@ def time_slot_profile(trip_profile: DataFrame, passes: DataFrame, cfg: Warehouse
 
 def od_grid_events(endpoints: DataFrame, business: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
     """One pickup and one dropoff event per trip in `cell`-degree cells; an end without coordinates is dropped."""
-    j = endpoints.join(
-        business.select("trip_id", "devid", "stat_date", "night_trip_flag", "peak_trip_flag"), "trip_id", "inner"
+    return grid_events(
+        endpoints.join(business.select("trip_id", "devid", "stat_date", "night_trip_flag", "peak_trip_flag"), "trip_id"), cfg
     )
+
+
+def grid_events(j: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """`od_grid_events` from trips that carry both their endpoints and their date and flags."""
     ends = F.array(
         F.struct(F.lit("pickup").alias("event_type"), F.col("pickup_lon").alias("lon"), F.col("pickup_lat").alias("lat")),
         F.struct(F.lit("dropoff").alias("event_type"), F.col("dropoff_lon").alias("lon"), F.col("dropoff_lat").alias("lat")),

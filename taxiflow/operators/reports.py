@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxiflow.config import DEFAULT_CONFIG, WarehouseConfig
+from taxiflow.operators.marts import with_hour_ranks
 from taxiflow.operators.profiles import DRIVER_LEVELS
 from taxiflow.operators.trips import DISTANCE_LEVELS, SPEED_LEVELS
 
@@ -147,42 +148,38 @@ def grid_role_counts(region_hotspot: DataFrame) -> DataFrame:
     return region_hotspot.groupBy("grid_role_bias").agg(F.count(F.lit(1)).alias("cell_day_cnt"))
 
 
-def _series(df: DataFrame, chart: str, column: str, x: Column | None, null_as_zero: bool = False) -> DataFrame:
-    value = F.col(column).cast("double")
-    if null_as_zero:
-        value = F.coalesce(value, F.lit(0.0))
-    return df.select(
-        F.lit(chart).alias("chart"),
-        F.lit(column).alias("series"),
-        F.col("stat_date").cast("string").alias("date_label"),
-        (x if x is not None else F.lit(None)).cast("int").alias("x"),
-        value.alias("value"),
+# Series of the charts, as (chart, column).
+_DAILY_SERIES = (
+    ("01", "total_trip_cnt"), ("01", "active_vehicle_cnt"), ("02", "global_avg_speed_kmh"), ("02", "avg_vehicle_speed_kmh"),
+    ("03", "night_active_vehicle_cnt"), ("03", "peak_active_vehicle_cnt"),
+)
+_GROWTH_SERIES = (("04", "trip_cnt_dod_growth"), ("04", "active_vehicle_dod_growth"), ("05", "speed_dod_change"))
+_HOURLY_SERIES = (("06", "trip_cnt"), ("07", "vehicle_cnt"), ("08", "avg_speed_kmh"))
+_TOP_HOUR_SERIES = (("10", "trip_cnt"), ("11", "trip_share_in_day"))
+
+
+def _point(chart: str, column: str, x: str = "NULL", null: str = "NULL") -> str:
+    return (
+        f"named_struct('chart', '{chart}', 'series', '{column}', 'date_label', CAST(stat_date AS STRING),"
+        f" 'x', CAST({x} AS INT), 'value', coalesce(CAST({column} AS DOUBLE), {null}))"
     )
 
 
-def report_series(overview: DataFrame, growth: DataFrame, hourly: DataFrame, top3: DataFrame) -> DataFrame:
-    """Date-labelled series behind the daily, growth, hourly and top-hour charts, in long form."""
-    hour, rank = F.col("biz_hour"), F.col("rank_in_day")
-    parts = [
-        _series(overview, "01", "total_trip_cnt", None),
-        _series(overview, "01", "active_vehicle_cnt", None),
-        _series(overview, "02", "global_avg_speed_kmh", None),
-        _series(overview, "02", "avg_vehicle_speed_kmh", None),
-        _series(overview, "03", "night_active_vehicle_cnt", None),
-        _series(overview, "03", "peak_active_vehicle_cnt", None),
-        _series(growth, "04", "trip_cnt_dod_growth", None, True),
-        _series(growth, "04", "active_vehicle_dod_growth", None, True),
-        _series(growth, "05", "speed_dod_change", None, True),
-        _series(hourly, "06", "trip_cnt", hour),
-        _series(hourly, "07", "vehicle_cnt", hour),
-        _series(hourly, "08", "avg_speed_kmh", hour),
-        _series(top3, "10", "trip_cnt", rank),
-        _series(top3, "11", "trip_share_in_day", rank),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def report_series(growth: DataFrame, hourly: DataFrame, top_k: int = DEFAULT_CONFIG.peak_top_k) -> DataFrame:
+    """Date-labelled series behind the daily, growth, hourly and top-hour charts, in long form.
+
+    The growth table holds the daily overview's columns too, and the busiest
+    hours are hours with a low rank, so each table is read once and every row
+    is turned into its points.
+    """
+    daily = [_point(*s) for s in _DAILY_SERIES] + [_point(*s, null="0D") for s in _GROWTH_SERIES]
+    hours = ", ".join(_point(*s, x="biz_hour") for s in _HOURLY_SERIES)
+    top = ", ".join(_point(*s, x="rank_in_day") for s in _TOP_HOUR_SERIES)
+    return growth.select(F.expr(f"inline(array({', '.join(daily)}))")).unionByName(
+        with_hour_ranks(hourly).select(
+            F.expr(f"inline(concat(array({hours}), CASE WHEN rank_in_day <= {top_k} THEN array({top}) ELSE slice(array({top}), 1, 0) END))")
+        )
+    )
 
 
 class ReportDatasets(Mapping):
@@ -209,9 +206,7 @@ class ReportDatasets(Mapping):
             "hotspot_map_points": lambda: hotspot_map_points(m["region_hotspot_role_daily"], cfg),
             "top_pickup_dropoff_cells": lambda: top_pickup_dropoff_cells(m["region_hotspot_role_daily"], cfg),
             "grid_role_counts": lambda: grid_role_counts(m["region_hotspot_role_daily"]),
-            "report_series": lambda: report_series(
-                m["daily_overview"], m["daily_growth_compare"], m["hourly_trend"], m["peak_window_top3_daily"]
-            ),
+            "report_series": lambda: report_series(m["daily_growth_compare"], m["hourly_trend"], cfg.peak_top_k),
         }
         return builders[name]()
 

@@ -11,8 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxiflow.config import DEFAULT_CONFIG, WarehouseConfig
-from taxiflow.functions.columns import bands, bands_sql, business_hour_sql, haversine_km, period_sql
-from taxiflow.sources.raw import business_date_of_file
+from taxiflow.functions.columns import bands, bands_sql, business_hour_sql, haversine_km, haversine_sql, num, period_sql
+from taxiflow.operators.clean import (
+    geometry_count,
+    geometry_mismatch,
+    matched_count,
+    point_count,
+    route_count,
+    trip_reason_flags,
+)
+from taxiflow.sources.raw import GEOMETRY_COUNT, GPS_ARRAYS, MATCHED_ARRAYS, ROUTE_ARRAYS, business_date_of_file
 
 DISTANCE_LEVELS = ("short", "medium", "long", "extra_long")
 SPEED_LEVELS = ("slow", "normal", "fast", "very_fast")
@@ -184,6 +192,11 @@ def trip_profile_from_parts(
         .join(unique_roads, "trip_id", "left")
         .join(headings, "trip_id", "left")
     )
+    return _profile_columns(joined, cfg)
+
+
+def _profile_columns(joined: DataFrame, cfg: WarehouseConfig) -> DataFrame:
+    """Speed, ratios and levels of trips that carry their counts; what the measures at hand can't give is left out."""
     km = "coalesce(trip_distance_km, 0.0D)"
     dur = "trip_duration_min"
     fwd, bwd = "coalesce(forward_edge_cnt, 0L)", "coalesce(backward_edge_cnt, 0L)"
@@ -197,9 +210,12 @@ def trip_profile_from_parts(
         "backward_edge_cnt": f"CAST({bwd} AS BIGINT)",
         "forward_edge_ratio": f"try_divide(CAST({fwd} AS DOUBLE), CAST({fwd} + {bwd} AS DOUBLE))",
     }
+    given = {"unique_road_cnt": {"unique_road_cnt", "road_repeat_ratio"},
+             "forward_edge_cnt": {"forward_edge_cnt", "backward_edge_cnt", "forward_edge_ratio"}}
+    absent = {name for source, names in given.items() if source not in joined.columns for name in names}
+    measures = {name: sql for name, sql in measures.items() if name not in absent}
     out = joined.select(
-        *[c for c in base.columns if c not in ("trip_duration_min",)],
-        "trip_duration_min",
+        *[c for c in joined.columns if c in TRIP_PROFILE_COLUMNS and c not in measures],
         *[F.expr(sql).alias(name) for name, sql in measures.items()],
     ).select(
         "*",
@@ -210,4 +226,118 @@ def trip_profile_from_parts(
             + bands_sql("avg_speed_kmh", cfg.speed_cuts, SPEED_LEVELS, "<") + " END"
         ).alias("trip_speed_level"),
     )
-    return out.select(*TRIP_PROFILE_COLUMNS)
+    return out.select(*[c for c in TRIP_PROFILE_COLUMNS if c in out.columns])
+
+
+# ---------------------------------------------------------------- measures on the trip row
+#
+# A normalized record holds all points, segments and edges of its trip, so its
+# measures are array expressions on that row: no flattening, sorting or join.
+
+
+_FINITE = "(NOT isnan({0}) AND abs({0}) != double('inf'))"
+
+
+def row_points(norm: DataFrame) -> Column:
+    """GPS positions as (lon, lat, t, ok): coordinates, rounded seconds, and whether the point is valid."""
+    lon, lat, tms = (_FINITE.format(f"p.{c}") for c in ("lon", "lat", "tms"))
+    return F.expr(
+        f"""transform(arrays_zip(lon, lat, tms), p -> named_struct('lon', p.lon, 'lat', p.lat,
+              't', CASE WHEN {tms} THEN CAST(bround(p.tms, 0) AS BIGINT) END,
+              'ok', coalesce({lon} AND {lat} AND {tms} AND p.lon BETWEEN -180 AND 180 AND p.lat BETWEEN -90 AND 90, false)))"""
+    )
+
+
+def _row_distance(cfg: WarehouseConfig) -> Column:
+    km = haversine_sql("a.lon", "a.lat", "b.lon", "b.lat", cfg.earth_radius_km)
+    return F.expr(
+        f"""aggregate(
+              zip_with(slice(_points, 2, greatest(size(_points) - 1, 0)), slice(_points, 1, greatest(size(_points) - 1, 0)),
+                (b, a) -> CASE WHEN a.ok AND b.ok AND b.t > a.t AND b.t - a.t <= {num(cfg.max_step_gap_s)}
+                               THEN named_struct('km', {km}, 'h', CAST(b.t - a.t AS DOUBLE) / 3600.0D) END),
+              0.0D, (sum, s) -> sum + CASE WHEN s.km / s.h <= {num(cfg.max_step_speed_kmh)} THEN s.km ELSE 0.0D END)"""
+    )
+
+
+def _ends(array: str, place: int) -> Column:
+    return F.expr(f"try_element_at(filter({array}, x -> {_FINITE.format('x')}), {place})")
+
+
+def row_passes(norm: DataFrame) -> Column:
+    """Roads of the valid matched segments of a trip, by position; NULL where a position is no pass.
+
+    A trip reason or a geometry mismatch makes all its segments invalid.
+    Without one, no array is shorter than the others but `roads`, which has no
+    road where it ends.
+    """
+    broken = geometry_mismatch(geometry_count(norm))
+    for flag, _ in trip_reason_flags():
+        broken = broken | flag
+    return F.when(broken, F.array().cast("array<bigint>")).otherwise(F.col("roads"))
+
+
+def row_edges() -> Column:
+    """Valid route edges of a trip as (route, route_heading); an array shorter than the other makes all invalid."""
+    return F.expr(
+        """CASE WHEN size(route) = size(route_heading) THEN arrays_zip(route, route_heading)
+                ELSE slice(arrays_zip(route, route_heading), 1, 0) END"""
+    )
+
+
+def trip_rows(norm: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per trip with every measure that the arrays of `norm` give, by the names that the profiles use.
+
+    `passes` and `edges` hold the trip's valid roads and route edges.
+    """
+    has = set(norm.columns)
+    matched, routes = {*MATCHED_ARRAYS} <= has, {*ROUTE_ARRAYS} <= has
+    passes = matched and {*GPS_ARRAYS} <= has and bool({GEOMETRY_COUNT, "route_geom"} & has)
+    staged = norm.select(
+        "*",
+        *([row_points(norm).alias("_points")] if {*GPS_ARRAYS} <= has else []),
+        *([row_passes(norm).alias("passes")] if passes else []),
+        *([row_edges().alias("edges")] if routes else []),
+    )
+    columns = ["trip_id", "devid", "source_file"]
+    if "tms" in has and "time" in has:
+        columns += business_time_columns(cfg)
+    if {*GPS_ARRAYS} <= has:
+        columns += [
+            point_count().cast("int").alias("point_count"), _row_distance(cfg).alias("trip_distance_km"),
+            _ends("lon", 1).alias("pickup_lon"), _ends("lat", 1).alias("pickup_lat"),
+            _ends("lon", -1).alias("dropoff_lon"), _ends("lat", -1).alias("dropoff_lat"),
+        ]
+    if matched:
+        columns += [matched_count().cast("int").alias("matched_segment_count"), (matched_count() > 0).alias("has_matched_segments")]
+    if passes:
+        columns += ["passes", F.expr("CAST(size(array_distinct(array_compact(passes))) AS BIGINT)").alias("unique_road_cnt")]
+    if routes:
+        count = "CAST(size(filter(edges, e -> e.route IS NOT NULL AND e.route_heading = '{}')) AS BIGINT)"
+        columns += [
+            "edges", route_count().cast("int").alias("route_edge_count"),
+            F.expr(count.format("forward")).alias("forward_edge_cnt"), F.expr(count.format("backward")).alias("backward_edge_cnt"),
+        ]
+    return staged.select(*columns)
+
+
+def trip_profile_of_rows(rows: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Trip profile from `trip_rows`, without the columns that their arrays can't give."""
+    return _profile_columns(rows, cfg)
+
+
+def road_passes_of_rows(rows: DataFrame) -> DataFrame:
+    """`road_passes` from `trip_rows`: the passes leave the trip's row with its date, hour and period."""
+    trip = ("devid", "stat_date", "biz_start_hour", "time_period_type", *PERIOD_FLAGS)
+    return rows.select("trip_id", *trip, F.posexplode("passes").alias("segment_index", "road_id")).where(
+        "road_id IS NOT NULL"
+    ).select("trip_id", F.col("segment_index").cast("int").alias("segment_index"), "road_id", *trip)
+
+
+def directed_edges_of_rows(rows: DataFrame) -> DataFrame:
+    """`directed_edges` from `trip_rows`."""
+    return rows.select(
+        "trip_id", business_date_of_file("source_file").alias("stat_date"), F.posexplode("edges").alias("route_index", "_e")
+    ).where("_e.route IS NOT NULL").select(
+        "trip_id", F.col("route_index").cast("int").alias("route_index"), F.col("_e.route").alias("route_road_id"),
+        "_e.route_heading", "stat_date",
+    )

@@ -2,9 +2,10 @@
 
 `data_dir` is a folder holding the raw deliveries as `taxi_trips.parquet`
 (nested trip records), `trip_records_json.parquet` (JSON Lines records) and
-`row_expectations.parquet`.  Every job reads those tables and returns a lazy
-DataFrame; only the layer builders and the JSON ingest write first, under the
-session's shared checkpoint folder.
+`row_expectations.parquet`.  Every job reads those tables.  Clean tables,
+profiles, reports of checks and whole layers are written under the session's
+shared checkpoint folder, replacing an earlier run's, and returned as read
+back; the other jobs return lazy DataFrames.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from taxiflow.config import DEFAULT_CONFIG
-from taxiflow.operators import lookups, trips
+from taxiflow.operators import lookups, profiles, trips
 from taxiflow.plans import layers
-from taxiflow.plans.warehouse import ProfileChain, TripWarehouse
+from taxiflow.plans.warehouse import TripRowChain, TripWarehouse
 from taxiflow.sources.json_records import ingest_json_trip_records as parse_json_lines
 from taxiflow.sources.raw import (
     ALL_ARRAYS,
@@ -37,6 +38,11 @@ RAW_TRIPS = "taxi_trips"
 JSON_RECORDS = "trip_records_json"
 EXPECTATIONS = "row_expectations"
 
+# What groups of jobs read of a record: its times, its times and positions, and what tells the valid passes.
+TIMES = ("tms", "time")
+POSITIONS = (*GPS_ARRAYS, "time")
+PASSES = (*GPS_ARRAYS, *MATCHED_ARRAYS, GEOMETRY_COUNT)
+
 # Parameters of the jobs that take them.
 SMOKE_TRIPS_PER_FILE = 20
 WIDE_COVERAGE_MIN_ROADS = 20
@@ -56,9 +62,9 @@ def _warehouse(spark: SparkSession, data_dir: str, arrays: Sequence[str] = ALL_A
     return TripWarehouse(_raw(spark, data_dir, arrays), DEFAULT_CONFIG)
 
 
-def _chain(spark: SparkSession, data_dir: str) -> ProfileChain:
-    """Everything after the clean tables; its branches share one shuffle, without geometry texts."""
-    return ProfileChain.over(_warehouse(spark, data_dir, WITHOUT_GEOMETRIES))
+def _chain(spark: SparkSession, data_dir: str, arrays: Sequence[str] = WITHOUT_GEOMETRIES) -> TripRowChain:
+    """Everything after the clean tables, over raw trips read and shuffled once with the given arrays only."""
+    return TripRowChain(_warehouse(spark, data_dir, arrays))
 
 
 def _expectations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +78,17 @@ def _output_root(spark: SparkSession, data_dir: str, delivery: str) -> str:
     return f"{layers.shared_root(spark)}/taxiflow_warehouse/{tag}/{delivery}"
 
 
+def _saved(spark: SparkSession, data_dir: str, name: str, table: DataFrame) -> DataFrame:
+    """`table` written as a table of its own and read back."""
+    path = layers.write_table(table, _output_root(spark, data_dir, "tables"), name)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def _report_of(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A report of checks that a layer build saved as JSON."""
+    return spark.read.schema(layers.REPORT_SCHEMAS[name]).json(f"{root}/reports/{name}")
+
+
 # ---------------------------------------------------------------- sources
 
 
@@ -119,19 +136,19 @@ def validate_trips(spark, data_dir):
 
 
 def trips_clean(spark, data_dir):
-    return _warehouse(spark, data_dir, GPS_ARRAYS + MATCHED_ARRAYS + ROUTE_ARRAYS).trips_clean
+    return _saved(spark, data_dir, "trips_clean", _warehouse(spark, data_dir, GPS_ARRAYS + MATCHED_ARRAYS + ROUTE_ARRAYS).trips_clean)
 
 
 def gps_points_clean(spark, data_dir):
-    return _warehouse(spark, data_dir, GPS_ARRAYS).gps_points_clean
+    return _saved(spark, data_dir, "gps_points_clean", _warehouse(spark, data_dir, GPS_ARRAYS).gps_points_clean)
 
 
 def route_edges_clean(spark, data_dir):
-    return _warehouse(spark, data_dir, ROUTE_ARRAYS).route_edges_clean
+    return _saved(spark, data_dir, "route_edges_clean", _warehouse(spark, data_dir, ROUTE_ARRAYS).route_edges_clean)
 
 
 def route_geometries_clean(spark, data_dir):
-    return _warehouse(spark, data_dir, ("route_geom",)).route_geometries_clean
+    return _saved(spark, data_dir, "route_geometries_clean", _warehouse(spark, data_dir, ("route_geom",)).route_geometries_clean)
 
 
 def align_route_geometry(spark, data_dir):
@@ -139,11 +156,14 @@ def align_route_geometry(spark, data_dir):
 
 
 def matched_segments_clean(spark, data_dir):
-    return _warehouse(spark, data_dir, (*GPS_ARRAYS, *MATCHED_ARRAYS, "route_geom")).matched_segments_clean
+    return _saved(spark, data_dir, "matched_segments_clean", _warehouse(spark, data_dir, (*GPS_ARRAYS, *MATCHED_ARRAYS, "route_geom")).matched_segments_clean)
 
 
 def cleaning_report(spark, data_dir):
-    return _warehouse(spark, data_dir, WITHOUT_GEOMETRIES).cleaning_report
+    """Cleaning counters, saved as JSON."""
+    root = _output_root(spark, data_dir, "tables")
+    layers.export_report(_warehouse(spark, data_dir, WITHOUT_GEOMETRIES).cleaning_report, f"{root}/reports/cleaning_report")
+    return _report_of(spark, root, "cleaning_report")
 
 
 def invalid_reason_distribution(spark, data_dir):
@@ -158,15 +178,15 @@ def trip_size_distribution(spark, data_dir):
 
 
 def trip_business_time(spark, data_dir):
-    return _chain(spark, data_dir).trip_business_time
+    return _chain(spark, data_dir, TIMES).trip_business_time
 
 
 def trip_distance(spark, data_dir):
-    return trips.trip_distance(_warehouse(spark, data_dir, GPS_ARRAYS).gps_points_clean)
+    return _chain(spark, data_dir, POSITIONS).trip_distance
 
 
 def trip_unique_roads(spark, data_dir):
-    return trips.trip_unique_roads(_warehouse(spark, data_dir, (*GPS_ARRAYS, *MATCHED_ARRAYS, GEOMETRY_COUNT)).matched_segments_clean)
+    return _chain(spark, data_dir, PASSES).trip_unique_roads
 
 
 def trip_heading_counts(spark, data_dir):
@@ -174,103 +194,94 @@ def trip_heading_counts(spark, data_dir):
 
 
 def trip_endpoints(spark, data_dir):
-    return trips.trip_endpoints(_warehouse(spark, data_dir, GPS_ARRAYS).gps_points_clean)
+    return _chain(spark, data_dir, POSITIONS).trip_endpoints
 
 
 def road_passes(spark, data_dir):
-    return _chain(spark, data_dir).road_passes
+    return _chain(spark, data_dir, PASSES).road_passes
 
 
 def directed_edges(spark, data_dir):
-    return _chain(spark, data_dir).directed_edges
+    return _chain(spark, data_dir, ROUTE_ARRAYS).directed_edges
 
 
 def trip_profile(spark, data_dir):
-    return _chain(spark, data_dir).trip_profile
+    return _saved(spark, data_dir, "trip_profile", _chain(spark, data_dir).trip_profile)
 
 
 def road_coverage(spark, data_dir):
-    return _chain(spark, data_dir).road_coverage
+    return _chain(spark, data_dir, PASSES).road_coverage
 
 
 def dominant_period(spark, data_dir):
-    return _chain(spark, data_dir).dominant_period
+    return profiles.dominant_period(_chain(spark, data_dir, TIMES).trip_business_time)
 
 
 def vehicle_day_profile(spark, data_dir):
-    return _chain(spark, data_dir).vehicle_day_profile
+    return _saved(spark, data_dir, "vehicle_day_profile", _chain(spark, data_dir, PASSES).vehicle_day_profile)
 
 
 def vehicle_5d_profile(spark, data_dir):
-    return _chain(spark, data_dir).vehicle_5d_profile
+    return _saved(spark, data_dir, "vehicle_5d_profile", _chain(spark, data_dir, PASSES).vehicle_5d_profile)
 
 
 def vehicle_road_preference(spark, data_dir):
-    return _chain(spark, data_dir).vehicle_road_preference
+    return _saved(spark, data_dir, "vehicle_road_preference", _chain(spark, data_dir, PASSES).vehicle_road_preference)
 
 
 def road_day_traffic(spark, data_dir):
-    return _chain(spark, data_dir).road_day_traffic
+    return _chain(spark, data_dir, PASSES).road_day_traffic
 
 
 def road_day_direction(spark, data_dir):
-    return _chain(spark, data_dir).road_day_direction
+    return _chain(spark, data_dir, ROUTE_ARRAYS).road_day_direction
 
 
 def road_day_profile(spark, data_dir):
-    return _chain(spark, data_dir).road_day_profile
+    return _saved(spark, data_dir, "road_day_profile", _chain(spark, data_dir).road_day_profile)
 
 
 def time_slot_profile(spark, data_dir):
-    return _chain(spark, data_dir).time_slot_profile
+    return _saved(spark, data_dir, "time_slot_profile", _chain(spark, data_dir, PASSES).time_slot_profile)
 
 
 def od_grid_events(spark, data_dir):
-    return _chain(spark, data_dir).od_grid_events
+    return _chain(spark, data_dir, POSITIONS).od_grid_events
 
 
 def region_grid_profile(spark, data_dir):
-    return _chain(spark, data_dir).region_grid_profile
+    return _saved(spark, data_dir, "region_grid_profile", _chain(spark, data_dir, POSITIONS).region_grid_profile)
 
 
 def profile_checks(spark, data_dir):
-    return _chain(spark, data_dir).profile_checks
+    """Invariants of the written profiles, from the report that their build saves."""
+    build_profile_layer(spark, data_dir)
+    return _report_of(spark, _output_root(spark, data_dir, "trips"), "profile_checks")
 
 
 def row_count_checks(spark, data_dir):
-    """Rows of every clean table and profile against the expected counts."""
-    from taxiflow.operators.quality import row_count_checks as compare, table_row_counts
-
-    chain = _chain(spark, data_dir)
-    wh_tables = {
-        "trips_clean": chain.trips_clean,
-        "gps_points_clean": chain.gps_points_clean,
-        "matched_segments_clean": chain.matched_segments_clean,
-        "route_edges_clean": chain.route_edges_clean,
-    }
-    wh = _warehouse(spark, data_dir, ("route_geom",))
-    wh_tables["route_geometries_clean"] = wh.route_geometries_clean
-    wh_tables.update(chain.profile_tables())
-    return compare(table_row_counts(wh_tables), _expectations(spark, data_dir))
+    """Rows of every written clean table and profile against the expected counts, from the report of their build."""
+    build_profile_layer(spark, data_dir)
+    return _report_of(spark, _output_root(spark, data_dir, "trips"), "row_count_checks")
 
 
 # ---------------------------------------------------------------- lookups
 
 
 def daily_moving_speed(spark, data_dir):
-    return _chain(spark, data_dir).daily_moving_speed()
+    return _chain(spark, data_dir, PASSES).daily_moving_speed()
 
 
 def wide_coverage_vehicles(spark, data_dir):
-    return _chain(spark, data_dir).wide_coverage_vehicles(WIDE_COVERAGE_MIN_ROADS, WIDE_COVERAGE_MIN_TRIPS)
+    return _chain(spark, data_dir, PASSES).wide_coverage_vehicles(WIDE_COVERAGE_MIN_ROADS, WIDE_COVERAGE_MIN_TRIPS)
 
 
 def sustained_core_vehicles(spark, data_dir):
-    return _chain(spark, data_dir).sustained_core_vehicles()
+    return _chain(spark, data_dir, PASSES).sustained_core_vehicles()
 
 
 def trips_by_gps_date(spark, data_dir):
-    return _chain(spark, data_dir).trips_by_gps_date()
+    return lookups.trips_by_gps_date(_warehouse(spark, data_dir, ("tms",)).normalized)
 
 
 def vehicle_road_counts(spark, data_dir):
@@ -279,79 +290,83 @@ def vehicle_road_counts(spark, data_dir):
 
 def vehicle_gps_day_mismatch(spark, data_dir):
     """Per daily file, trips and vehicles whose GPS start is on another date than the business date."""
-    return lookups.vehicle_gps_day_mismatch(_warehouse(spark, data_dir, GPS_ARRAYS + MATCHED_ARRAYS + ROUTE_ARRAYS).trips_clean)
+    return lookups.vehicle_gps_day_mismatch(_warehouse(spark, data_dir, ("tms",)).normalized)
 
 
 def late_start_trips_daily(spark, data_dir):
     """Per business day, trips whose local start date is not the file's business date."""
-    return _chain(spark, data_dir).late_start_trips_daily()
+    return lookups.late_start_trips_daily(_chain(spark, data_dir, TIMES).trip_business_time, DEFAULT_CONFIG.gps_offset_hours)
 
 
 # ---------------------------------------------------------------- marts
 
 
-def _mart(name: str):
+def _mart(name: str, arrays: Sequence[str] = PASSES):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return _chain(spark, data_dir).marts[name]
+        return _chain(spark, data_dir, arrays).marts[name]
 
     run.__name__ = name
     run.__doc__ = f"The {name} mart, built from the raw trips through every layer."
     return run
 
 
-def _report(name: str):
+def _report(name: str, arrays: Sequence[str] = PASSES):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return _chain(spark, data_dir).report_datasets[name]
+        return _chain(spark, data_dir, arrays).report_datasets[name]
 
     run.__name__ = name
     run.__doc__ = f"The {name} report dataset, built from the raw trips through every layer."
     return run
 
 
-daily_overview = _mart("daily_overview")
+def daily_overview(spark, data_dir):
+    """The daily overview mart, written as a table."""
+    return _saved(spark, data_dir, "daily_overview", _chain(spark, data_dir, PASSES).marts["daily_overview"])
+
+
 daily_growth_compare = _mart("daily_growth_compare")
 hourly_trend = _mart("hourly_trend")
 peak_window_top3_daily = _mart("peak_window_top3_daily")
-time_period_summary_daily = _mart("time_period_summary_daily")
-trip_structure_daily = _mart("trip_structure_daily")
-trip_efficiency_by_period_daily = _mart("trip_efficiency_by_period_daily")
-trip_complexity_daily = _mart("trip_complexity_daily")
+time_period_summary_daily = _mart("time_period_summary_daily", WITHOUT_GEOMETRIES)
+trip_structure_daily = _mart("trip_structure_daily", POSITIONS)
+trip_efficiency_by_period_daily = _mart("trip_efficiency_by_period_daily", WITHOUT_GEOMETRIES)
+trip_complexity_daily = _mart("trip_complexity_daily", WITHOUT_GEOMETRIES)
 vehicle_profile_5d = _mart("vehicle_profile_5d")
 vehicle_segment_summary_5d = _mart("vehicle_segment_summary_5d")
 vehicle_daily_operating_style = _mart("vehicle_daily_operating_style")
 vehicle_road_preference_topn = _mart("vehicle_road_preference_topn")
 vehicle_route_stability_5d = _mart("vehicle_route_stability_5d")
-road_hotspot_feature_daily = _mart("road_hotspot_feature_daily")
-road_top20_daily = _mart("road_top20_daily")
-road_watchlist_daily = _mart("road_watchlist_daily")
-region_hotspot_role_daily = _mart("region_hotspot_role_daily")
-region_top20_daily = _mart("region_top20_daily")
-dispatch_focus_grid_daily = _mart("dispatch_focus_grid_daily")
-region_bias_daily = _mart("region_bias_daily")
+road_hotspot_feature_daily = _mart("road_hotspot_feature_daily", WITHOUT_GEOMETRIES)
+road_top20_daily = _mart("road_top20_daily", WITHOUT_GEOMETRIES)
+road_watchlist_daily = _mart("road_watchlist_daily", WITHOUT_GEOMETRIES)
+region_hotspot_role_daily = _mart("region_hotspot_role_daily", POSITIONS)
+region_top20_daily = _mart("region_top20_daily", POSITIONS)
+dispatch_focus_grid_daily = _mart("dispatch_focus_grid_daily", POSITIONS)
+region_bias_daily = _mart("region_bias_daily", POSITIONS)
 abnormal_vehicle_daily_detail = _mart("abnormal_vehicle_daily_detail")
 abnormal_vehicle_daily_summary = _mart("abnormal_vehicle_daily_summary")
 data_quality_daily = _mart("data_quality_daily")
 
 
 def mart_checks(spark, data_dir):
-    from taxiflow.operators.quality import mart_checks as check
-
-    return check(_chain(spark, data_dir).marts)
+    """Consistency of the written marts, from the report that their build saves."""
+    build_mart_layer(spark, data_dir)
+    return _report_of(spark, _output_root(spark, data_dir, "trips"), "mart_checks")
 
 
 # ---------------------------------------------------------------- report datasets
 
 hourly_trip_matrix = _report("hourly_trip_matrix")
-distance_level_mix = _report("distance_level_mix")
-speed_level_mix = _report("speed_level_mix")
-distance_duration_matrix = _report("distance_duration_matrix")
+distance_level_mix = _report("distance_level_mix", POSITIONS)
+speed_level_mix = _report("speed_level_mix", POSITIONS)
+distance_duration_matrix = _report("distance_duration_matrix", POSITIONS)
 driver_level_counts = _report("driver_level_counts")
 core_attendance_counts = _report("core_attendance_counts")
 top_drivers = _report("top_drivers")
-direction_bias_counts = _report("direction_bias_counts")
-hotspot_map_points = _report("hotspot_map_points")
-top_pickup_dropoff_cells = _report("top_pickup_dropoff_cells")
-grid_role_counts = _report("grid_role_counts")
+direction_bias_counts = _report("direction_bias_counts", WITHOUT_GEOMETRIES)
+hotspot_map_points = _report("hotspot_map_points", POSITIONS)
+top_pickup_dropoff_cells = _report("top_pickup_dropoff_cells", POSITIONS)
+grid_role_counts = _report("grid_role_counts", POSITIONS)
 report_series = _report("report_series")
 
 

@@ -34,6 +34,20 @@ from taxiflow.sources.layers import export_preview, export_report, read_layer, t
 _CLEAN_PARTITIONS = {name: ("source_file",) for name in CLEAN_TABLES}
 
 
+# Reports of checks, saved as JSON lines.
+REPORT_SCHEMAS = {
+    "cleaning_report": "source_file string, counter string, value long",
+    "row_count_checks": "table_name string, expected_rows long, actual_rows long, diff long",
+    "profile_checks": "check_name string, violation_cnt long",
+    "mart_checks": (
+        "stat_date_min date, stat_date_max date, stat_date_distinct_cnt long, hourly_row_cnt long, expected_hourly_row_cnt long,"
+        " hourly_coverage_ok boolean, peak_top3_row_cnt long, road_top20_row_cnt long, region_top20_row_cnt long,"
+        " abnormal_summary_matches_detail boolean, negative_trip_cnt_in_overview long, negative_speed_in_overview long,"
+        " negative_trip_cnt_in_hourly long"
+    ),
+}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share: the session's `spark.checkpoint.dir`.
 

@@ -235,6 +235,63 @@ class ProfileChain:
         return reports.build_report_datasets(self.marts, self.cfg)
 
 
+class TripRowChain(ProfileChain):
+    """The same chain over normalized records, whose rows hold whole trips.
+
+    Trip features are array expressions on the record's row and passes are
+    exploded from it, so nothing is joined back to its trip.  The records may
+    lack arrays; whatever needs those is then missing.
+    """
+
+    def __init__(self, wh: TripWarehouse):
+        self.wh = wh
+        self.cfg = wh.cfg
+
+    trips_clean = property(lambda self: self.wh.trips_clean)
+    gps_points_clean = property(lambda self: self.wh.gps_points_clean)
+    matched_segments_clean = property(lambda self: self.wh.matched_segments_clean)
+    route_edges_clean = property(lambda self: self.wh.route_edges_clean)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return trips.trip_rows(self.wh.normalized, self.cfg)
+
+    @cached_property
+    def trip_business_time(self) -> DataFrame:
+        return trips.trip_business_time(self.wh.normalized, self.cfg)
+
+    @cached_property
+    def point_measures(self) -> DataFrame:
+        return self.rows.where("point_count > 0").select(
+            "trip_id", "trip_distance_km", "pickup_lon", "pickup_lat", "dropoff_lon", "dropoff_lat"
+        )
+
+    @cached_property
+    def trip_unique_roads(self) -> DataFrame:
+        return self.rows.where("unique_road_cnt > 0").select("trip_id", "unique_road_cnt")
+
+    @cached_property
+    def trip_heading_counts(self) -> DataFrame:
+        valid = "exists(edges, e -> e.route IS NOT NULL AND e.route_heading IS NOT NULL)"
+        return self.rows.where(valid).select("trip_id", "forward_edge_cnt", "backward_edge_cnt")
+
+    @cached_property
+    def road_passes(self) -> DataFrame:
+        return trips.road_passes_of_rows(self.rows)
+
+    @cached_property
+    def directed_edges(self) -> DataFrame:
+        return trips.directed_edges_of_rows(self.rows)
+
+    @cached_property
+    def trip_profile(self) -> DataFrame:
+        return trips.trip_profile_of_rows(self.rows, self.cfg)
+
+    @cached_property
+    def od_grid_events(self) -> DataFrame:
+        return profiles.grid_events(self.rows, self.cfg)
+
+
 def marts_of(profile_tables: Mapping[str, DataFrame], cfg: WarehouseConfig = DEFAULT_CONFIG) -> marts.MartSet:
     """The 23 marts from the seven profile tables (lazy or read back), each built on access."""
     return marts.MartSet(profile_tables, cfg)

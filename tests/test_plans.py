@@ -17,12 +17,23 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _columns_read(plan: str) -> list[set[str]]:
+    """Columns of every scan that reads some."""
+    return [{c.split("#")[0].strip() for c in read.split(",")} for read in re.findall(r"FileScan parquet \[([^\]]+)\]", plan)]
+
+
+@pytest.fixture(autouse=True)
+def unwritten(monkeypatch):
+    """Plans of what jobs write, not of reading it back."""
+    monkeypatch.setattr(jobs, "_saved", lambda spark, data_dir, name, table: table)
+
+
 @pytest.fixture(scope="module")
 def data_dir(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-@pytest.mark.parametrize("name", ["trip_profile", "daily_overview", "dispatch_focus_grid_daily", "cleaning_report"])
+@pytest.mark.parametrize("name", ["trip_profile", "daily_overview", "dispatch_focus_grid_daily", "trip_complexity_daily"])
 def test_no_python_evaluation(spark, data_dir, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
@@ -70,8 +81,23 @@ def test_geometry_texts_are_never_shuffled(spark, data_dir, name):
 
 def test_gps_measures_read_gps_arrays_only(spark, data_dir):
     plan = _plan(jobs.trip_distance(spark, data_dir))
-    read = re.search(r"ReadSchema: struct<([^\n]*)", plan).group(1)
-    assert {c.split(":")[0] for c in re.split(r",(?=[a-z_]+:)", read)} == {"source_file", "trip_index", "devid", "lon", "lat", "tms"}
+    assert _columns_read(plan) == [{"source_file", "trip_index", "devid", "lon", "lat", "tms", "time"}]
+
+
+@pytest.mark.parametrize(("name", "arrays"), [
+    ("region_grid_profile", {"lon", "lat", "tms", "time"}), ("trip_structure_daily", {"lon", "lat", "tms", "time"}),
+    ("road_day_direction", {"route", "route_heading"}), ("trip_business_time", {"tms", "time"}), ("trips_by_gps_date", {"tms"}),
+    ("hourly_trend", ARRAYS - {"route", "route_heading"}),
+])
+def test_queries_read_only_the_arrays_they_need(spark, data_dir, name, arrays):
+    plan = _plan(getattr(jobs, name)(spark, data_dir))
+    read = [columns & ARRAYS for columns in _columns_read(plan)]
+    assert arrays in read and all(columns <= arrays for columns in read)
+
+
+def test_trip_profile_is_one_scan_without_joins(spark, data_dir):
+    plan = _plan(jobs.trip_profile(spark, data_dir))
+    assert plan.count("FileScan") == 1 and "Join" not in plan and plan.count("Exchange") == 1
 
 
 def test_ranks_across_blocks_equal_a_plain_sort(spark, monkeypatch):
