@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from taxiflow.config import DEFAULT_CONFIG
-from taxiflow.operators import lookups, profiles, trips
+from taxiflow.operators import lookups, profiles, services, trips
 from taxiflow.plans import layers
 from taxiflow.plans.warehouse import TripRowChain, TripWarehouse
 from taxiflow.sources.json_records import ingest_json_trip_records as parse_json_lines
@@ -33,6 +33,7 @@ from taxiflow.sources.raw import (
 from taxiflow.sources.raw import cap_trips_per_file as cap_per_file
 from taxiflow.sources.raw import read_raw_trips as scan_raw_trips
 from taxiflow.sources.raw import read_trip_table, with_trip_identity
+from taxiflow.sources.staging import shared_root
 
 RAW_TRIPS = "taxi_trips"
 JSON_RECORDS = "trip_records_json"
@@ -75,7 +76,7 @@ def _output_root(spark: SparkSession, data_dir: str, delivery: str) -> str:
     """Warehouse folder for one input folder and delivery, under the shared checkpoint folder."""
     path = data_dir.rstrip("/")
     tag = f"{re.sub('[^A-Za-z0-9.]+', '_', path)[-60:]}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
-    return f"{layers.shared_root(spark)}/taxiflow_warehouse/{tag}/{delivery}"
+    return f"{shared_root(spark)}/taxiflow_warehouse/{tag}/{delivery}"
 
 
 def _saved(spark: SparkSession, data_dir: str, name: str, table: DataFrame) -> DataFrame:
@@ -298,6 +299,45 @@ def late_start_trips_daily(spark, data_dir):
     return lookups.late_start_trips_daily(_chain(spark, data_dir, TIMES).trip_business_time, DEFAULT_CONFIG.gps_offset_hours)
 
 
+# ---------------------------------------------------------------- tables behind the dashboard's services
+
+
+def od_flow_daily(spark, data_dir):
+    """Trips between map cells per business day."""
+    return services.od_flow_daily(_chain(spark, data_dir, POSITIONS).rows)
+
+
+def order_length_by_cell(spark, data_dir):
+    """Where short and long trips start, by time period."""
+    return services.order_length_by_cell(_chain(spark, data_dir, POSITIONS).rows)
+
+
+def demand_areas(spark, data_dir):
+    """Map cells grouped around local demand peaks."""
+    return services.demand_areas(_chain(spark, data_dir, POSITIONS).od_grid_events)
+
+
+def area_driver_ranking(spark, data_dir):
+    """Vehicles ranked by pickups within each demand area."""
+    chain = _chain(spark, data_dir, POSITIONS)
+    return services.area_driver_ranking(chain.rows, services.demand_areas(chain.od_grid_events))
+
+
+def vehicle_utilization_daily(spark, data_dir):
+    """Time on trips and idle time of each vehicle-day."""
+    return services.vehicle_utilization_daily(_chain(spark, data_dir, TIMES).trip_business_time)
+
+
+def trip_replay_minutes(spark, data_dir):
+    """Position of every trip at each full minute."""
+    return services.trip_replay_minutes(_warehouse(spark, data_dir, GPS_ARRAYS).gps_points_clean)
+
+
+def road_speed_hourly(spark, data_dir):
+    """Driving speed on each road per day and hour."""
+    return services.road_speed_hourly(_warehouse(spark, data_dir, (*GPS_ARRAYS, *MATCHED_ARRAYS, "route_geom")).matched_segments_clean)
+
+
 # ---------------------------------------------------------------- marts
 
 

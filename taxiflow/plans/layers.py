@@ -12,7 +12,6 @@ Outputs go under one warehouse root folder, one sub-folder per table, plus
 
 from __future__ import annotations
 
-import tempfile
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -48,21 +47,6 @@ REPORT_SCHEMAS = {
 }
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors share: the session's `spark.checkpoint.dir`.
-
-    A local session without one gets a new temporary folder, since driver and
-    executors are then one process; on a cluster the setting is required.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local["):
-            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-        root = tempfile.mkdtemp(prefix="taxiflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    return root.rstrip("/")
-
-
 def write_tables(tables, root: str, codec: str = "snappy", partition_by=None, parallelism: int = 16) -> None:
     """Write several tables of one layer as concurrent Spark jobs.
 

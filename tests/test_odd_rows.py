@@ -91,6 +91,8 @@ CHECKED = [
     "trip_unique_roads", "trip_heading_counts", "trip_endpoints", "road_passes", "directed_edges",
     "trip_profile", "od_grid_events", "region_grid_profile", "vehicle_day_profile", "vehicle_5d_profile",
     "trips_by_gps_date", "vehicle_road_counts", "row_count_checks",
+    "od_flow_daily", "order_length_by_cell", "demand_areas", "area_driver_ranking", "vehicle_utilization_daily",
+    "trip_replay_minutes", "road_speed_hourly",
 ]
 
 
