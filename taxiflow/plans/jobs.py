@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxiflow.config import DEFAULT_CONFIG
 from taxiflow.operators import lookups, profiles, services, trips
-from taxiflow.plans import layers
+from taxiflow.plans import late, layers
 from taxiflow.plans.warehouse import TripRowChain, TripWarehouse
 from taxiflow.sources.json_records import ingest_json_trip_records as parse_json_lines
 from taxiflow.sources.raw import (
@@ -474,3 +474,17 @@ def rebuild_warehouse(spark, data_dir):
     root = _output_root(spark, data_dir, "trips")
     return layers.rebuild_warehouse(spark, _raw(spark, data_dir), root, _expectations(spark, data_dir))
 
+
+def build_service_layer(spark, data_dir):
+    """Write the seven tables behind the dashboard's services."""
+    return layers.build_service_layer(spark, _raw(spark, data_dir), _output_root(spark, data_dir, "services"))
+
+
+def load_late_delivery(spark, data_dir):
+    """Build a warehouse of the nested-record delivery, then add the JSON Lines delivery to it."""
+    root, expected = _output_root(spark, data_dir, "late"), _expectations(spark, data_dir)
+    layers.build_clean_layer(spark, _raw(spark, data_dir), root)
+    layers.build_profile_layer(spark, root, expected)
+    layers.build_mart_layer(spark, root)
+    parsed = spark.read.parquet(_write_json_delivery(spark, data_dir, root))
+    return late.load_delivery(spark, with_trip_identity(parsed.drop("trip_id", "line_id")), root, expected)

@@ -12,6 +12,7 @@ Outputs go under one warehouse root folder, one sub-folder per table, plus
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -19,13 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxiflow.config import DEFAULT_CONFIG, WarehouseConfig
+from taxiflow.operators import services
 from taxiflow.operators.clean import CLEAN_TABLES
 from taxiflow.operators.marts import MART_NAMES, mart_order
 from taxiflow.operators.profiles import PROFILE_TABLES
 from taxiflow.operators.quality import mart_checks, row_count_checks
 from taxiflow.operators.reports import REPORT_DATASET_NAMES as REPORT_DATASETS
-from taxiflow.plans.warehouse import ProfileChain, TripWarehouse, marts_of
+from taxiflow.plans.warehouse import ProfileChain, TripRowChain, TripWarehouse, marts_of
 from taxiflow.sources.layers import export_preview, export_report, read_layer, table_path, write_table
+from taxiflow.sources.staging import staged
 
 
 # Clean tables are laid out by daily file, profiles and marts by business
@@ -33,6 +36,8 @@ from taxiflow.sources.layers import export_preview, export_report, read_layer, t
 _CLEAN_PARTITIONS = {name: ("source_file",) for name in CLEAN_TABLES}
 
 
+# One row that names the build of the clean layer, so that work prepared for an older one isn't applied.
+BUILD = "_stage/build"
 # Reports of checks, saved as JSON lines.
 REPORT_SCHEMAS = {
     "cleaning_report": "source_file string, counter string, value long",
@@ -103,6 +108,7 @@ def build_clean_layer(spark: SparkSession, raw: DataFrame, root: str, cfg: Wareh
     if norm.isEmpty():
         raise ValueError("the raw delivery holds no trip records")
     wh.__dict__["normalized"] = norm
+    write_table(spark.createDataFrame([(uuid.uuid4().hex,)], "build string"), root, BUILD)
     write_tables(dict(wh.clean_tables()), root, codec="snappy", partition_by=_CLEAN_PARTITIONS)
     export_report(wh.cleaning_report, table_path(root, "reports/cleaning_report"))
     return written_counts(spark, root, CLEAN_TABLES)
@@ -135,11 +141,13 @@ def build_profile_layer(
     write_table(chain.point_measures, root, "_stage/point_measures", codec="zstd")
     chain.__dict__["point_measures"] = read_layer(spark, root, "_stage/point_measures")
     write_tables(
-        {"trip_profile": chain.trip_profile, "_stage/road_passes": chain.road_passes},
-        root, codec="zstd", partition_by={"trip_profile": ("stat_date",), "_stage/road_passes": ("stat_date",)},
+        {"trip_profile": chain.trip_profile, "_stage/road_passes": chain.road_passes, "_stage/grid_events": chain.od_grid_events},
+        root, codec="zstd",
+        partition_by={name: ("stat_date",) for name in ("trip_profile", "_stage/road_passes", "_stage/grid_events")},
     )
     chain.__dict__["trip_profile"] = read_layer(spark, root, "trip_profile")
     chain.__dict__["road_passes"] = read_layer(spark, root, "_stage/road_passes")
+    chain.__dict__["od_grid_events"] = read_layer(spark, root, "_stage/grid_events")
     chain.__dict__["trip_business_time"] = chain.trip_profile.select(
         "trip_id", "devid", "source_file", "stat_date", "biz_start_time", "biz_end_time", "biz_start_hour",
         "biz_end_hour", "time_period_type", "night_trip_flag", "morning_peak_trip_flag",
@@ -150,23 +158,27 @@ def build_profile_layer(
         {name: getattr(chain, name) for name in PROFILE_TABLES[1:]}, root, codec="zstd",
         partition_by={name: ("stat_date",) for name in by_date},
     )
-    profiles = {name: read_layer(spark, root, name) for name in PROFILE_TABLES}
+    return check_profile_layer(spark, root, expectations, cfg)
+
+
+def check_profile_layer(
+    spark: SparkSession, root: str, expectations: DataFrame | None = None, cfg: WarehouseConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Save the invariant and row-count checks of the written profiles; (table_name, row_count, expected_rows, diff) of each."""
+    c = read_clean_layer(spark, root)
     checks = ProfileChain(c["trips_clean"], c["gps_points_clean"], c["matched_segments_clean"],
                           c["route_edges_clean"], cfg)
-    checks.__dict__.update({k: v for k, v in profiles.items()})
+    checks.__dict__.update(read_profile_layer(spark, root))
     export_report(checks.profile_checks, table_path(root, "reports/profile_checks"))
-    counts = written_counts(spark, root, PROFILE_TABLES)
+    counts = written_counts(spark, root, CLEAN_TABLES + PROFILE_TABLES)
     if expectations is None:
-        out = counts.select("table_name", "row_count", F.lit(None).cast("long").alias("expected_rows"))
+        expected = counts.withColumn("expected_rows", F.lit(None).cast("long"))
     else:
-        exp = expectations.select("table_name", "expected_rows")
-        out = counts.join(exp, "table_name", "left")
-    out = out.select("table_name", "row_count", "expected_rows",
-                     (F.col("row_count") - F.col("expected_rows")).alias("diff"))
-    if expectations is not None:
-        all_counts = written_counts(spark, root, CLEAN_TABLES + PROFILE_TABLES)
-        export_report(row_count_checks(all_counts, expectations), table_path(root, "reports/row_count_checks"))
-    return out
+        export_report(row_count_checks(counts, expectations), table_path(root, "reports/row_count_checks"))
+        expected = counts.join(expectations.select("table_name", "expected_rows"), "table_name", "left")
+    return expected.where(F.col("table_name").isin(*PROFILE_TABLES)).select(
+        "table_name", "row_count", "expected_rows", (F.col("row_count") - F.col("expected_rows")).alias("diff")
+    )
 
 
 def read_profile_layer(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -193,6 +205,34 @@ def read_mart_layer(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_layer(spark, root, f"ads_{name}") for name in MART_NAMES}
 
 
+# ---------------------------------------------------------------- service tables
+
+
+def build_service_layer(spark: SparkSession, raw: DataFrame, root: str, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Write the seven tables behind the dashboard's services; returns (table_name, row_count) of each.
+
+    Normalized records are staged once for all tables.  An empty delivery
+    fails before any table is replaced.
+    """
+    wh = TripWarehouse(raw, cfg)
+    wh.__dict__["normalized"] = staged(wh.normalized, "normalized")
+    if wh.normalized.isEmpty():
+        raise ValueError("the raw delivery holds no trip records")
+    chain = TripRowChain(wh)
+    areas = staged(services.demand_areas(chain.od_grid_events), "areas")
+    tables = {
+        "od_flow_daily": services.od_flow_daily(chain.rows, cfg),
+        "road_speed_hourly": services.road_speed_hourly(wh.matched_segments_clean, cfg),
+        "trip_replay_minutes": services.trip_replay_minutes(wh.gps_points_clean, cfg),
+        "order_length_by_cell": services.order_length_by_cell(chain.rows, cfg),
+        "demand_areas": areas,
+        "area_driver_ranking": services.area_driver_ranking(chain.rows, areas, cfg),
+        "vehicle_utilization_daily": services.vehicle_utilization_daily(chain.trip_business_time),
+    }
+    write_tables(tables, root)
+    return written_counts(spark, root, tables)
+
+
 # ---------------------------------------------------------------- report datasets and previews
 
 
