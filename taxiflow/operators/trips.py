@@ -7,6 +7,9 @@ their exchanges line up and the joins of `trip_profile` reuse them.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -271,8 +274,7 @@ def row_passes(norm: DataFrame) -> Column:
     road where it ends.
     """
     broken = geometry_mismatch(geometry_count(norm))
-    for flag, _ in trip_reason_flags():
-        broken = broken | flag
+    broken = reduce(or_, [flag for flag, _ in trip_reason_flags()], broken)
     return F.when(broken, F.array().cast("array<bigint>")).otherwise(F.col("roads"))
 
 
@@ -307,6 +309,8 @@ def trip_rows(norm: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFra
             _ends("lon", 1).alias("pickup_lon"), _ends("lat", 1).alias("pickup_lat"),
             _ends("lon", -1).alias("dropoff_lon"), _ends("lat", -1).alias("dropoff_lat"),
         ]
+    if matched and {*GPS_ARRAYS} <= has:
+        columns.append((~reduce(or_, [flag for flag, _ in trip_reason_flags()])).alias("is_valid_trip"))
     if matched:
         columns += [matched_count().cast("int").alias("matched_segment_count"), (matched_count() > 0).alias("has_matched_segments")]
     if passes:

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from taxiflow.config import DEFAULT_CONFIG
-from taxiflow.operators import lookups, profiles, services, trips
+from taxiflow.operators import forecast, lookups, profiles, services
 from taxiflow.plans import late, layers
 from taxiflow.plans.warehouse import TripRowChain, TripWarehouse
 from taxiflow.sources.json_records import ingest_json_trip_records as parse_json_lines
@@ -33,7 +33,8 @@ from taxiflow.sources.raw import (
 from taxiflow.sources.raw import cap_trips_per_file as cap_per_file
 from taxiflow.sources.raw import read_raw_trips as scan_raw_trips
 from taxiflow.sources.raw import read_trip_table, with_trip_identity
-from taxiflow.sources.staging import shared_root
+from taxiflow.sources.staging import shared_root, staged
+from taxiflow.streaming import pickup_demand
 
 RAW_TRIPS = "taxi_trips"
 JSON_RECORDS = "trip_records_json"
@@ -338,6 +339,19 @@ def road_speed_hourly(spark, data_dir):
     return services.road_speed_hourly(_warehouse(spark, data_dir, (*GPS_ARRAYS, *MATCHED_ARRAYS, "route_geom")).matched_segments_clean)
 
 
+def trip_duration_forecast(spark, data_dir):
+    """Durations of the last day's trips, predicted by a model of all earlier days that is saved for later trips."""
+    usable = staged(forecast.usable_trips(_chain(spark, data_dir, PASSES).rows), "usable_trips")
+    return forecast.forecast_last_day(usable, _output_root(spark, data_dir, "models") + "/trip_duration")
+
+
+def stream_pickup_demand(spark, data_dir):
+    """Pickup demand per map cell and hour, from the JSON Lines delivery read as a stream."""
+    root = _output_root(spark, data_dir, "stream")
+    pickup_demand.follow(spark.readStream.schema(pickup_demand.LINES).parquet(_table(data_dir, JSON_RECORDS)), root)
+    return pickup_demand.pickup_demand(spark, root)
+
+
 # ---------------------------------------------------------------- marts
 
 
