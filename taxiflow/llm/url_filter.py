@@ -26,15 +26,23 @@ MIRRORS = r"^(?:www|m|mobile|amp)\.(?=[^.]+\.[^.]+)"
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
-#: SQL for the URL that a link `target` leads to from the page at host, path and query; null for mailto: and the like.
-RESOLVED = """CASE WHEN target RLIKE '^[A-Za-z][A-Za-z0-9+.-]*://' THEN target
-                   WHEN target RLIKE '^[A-Za-z][A-Za-z0-9+.-]*:' THEN NULL
-                   WHEN startswith(target, '//') THEN concat('http:', target)
-                   WHEN startswith(target, '/') THEN concat('http://', host, target)
-                   WHEN startswith(target, '?') THEN concat('http://', host, path, target)
-                   WHEN target = '' OR startswith(target, '#') THEN concat('http://', host, path, '?', query)
-                   ELSE concat('http://', host, '/', regexp_extract(path, '(?s)^/(.*/)?', 1), target)
-              END"""
+BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
+#: Character references that URLs in HTML attributes hold; `&amp;` comes last, so nothing is decoded twice.
+ENTITIES = {"&quot;": '"', "&#39;": "'", "&#x27;": "'", "&#x2F;": "/", "&#47;": "/", "&#61;": "=", "&#38;": "&", "&#x26;": "&", "&amp;": "&"}
+
+
+def resolved(target: str, host: str, path: str, query: str) -> str:
+    """SQL for the URL that a link leads to from the page at host, path and query; null for mailto: and the like."""
+    return f"""CASE WHEN {target} RLIKE '^[A-Za-z][A-Za-z0-9+.-]*://' THEN {target}
+                    WHEN {target} RLIKE '^[A-Za-z][A-Za-z0-9+.-]*:' THEN NULL
+                    WHEN startswith({target}, '//') THEN concat('http:', {target})
+                    WHEN startswith({target}, '/') THEN concat('http://', {host}, {target})
+                    WHEN startswith({target}, '?') THEN concat('http://', {host}, {path}, {target})
+                    WHEN {target} = '' OR startswith({target}, '#') THEN concat('http://', {host}, {path}, '?', {query})
+                    ELSE concat('http://', {host}, '/', regexp_extract({path}, '(?s)^/(.*/)?', 1), {target})
+               END"""
+
+
 #: SQL for `path` with its `.` and `..` segments carried out.
 WITHOUT_DOTS = """CASE WHEN instr(path, '/.') = 0 THEN path
                        ELSE concat('/', array_join(aggregate(
@@ -82,28 +90,37 @@ def alias_edges(pages: DataFrame) -> DataFrame:
 
     Sources are canonical links and refresh redirects in a page, and the
     redirects that sites use by convention, from pages and from link targets:
-    away from mirror subdomains, tracking parameters and a trailing slash.
-    Relative links resolve against the page's address.
+    away from mirror subdomains, usual ports, tracking parameters and a
+    trailing slash.  Relative links resolve against the page's base or address.
     """
-    host, path, query = url_parts(F.col("url"))
-    links = [
-        F.when(F.instr(F.lower("html"), word) > 0, F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")))
-        for word, pattern in (("canonical", CANONICAL), ("http-equiv", REFRESH))
-    ]
-    # The empty link leads to the page itself.
+    def link(word: str, pattern: str) -> Column:
+        text = F.nullif(F.regexp_extract("html", pattern, 1), F.lit(""))
+        for entity, sign in ENTITIES.items():
+            text = F.replace(text, F.lit(entity), F.lit(sign))
+        return F.when(F.instr(F.lower("html"), word) > 0, text)
+
+    own = [c.alias(name) for c, name in zip(url_parts(F.col("url")), ("host", "path", "query"), strict=True)]
     linked = pages.select(
-        host.alias("host"), path.alias("path"), query.alias("query"), F.array_compact(F.array(F.lit(""), *links)).alias("targets")
-    ).where("host <> ''").select("*", F.explode("targets").alias("target"))
+        *own, link("<base", BASE).alias("base"),
+        F.array_compact(F.array(link("canonical", CANONICAL), link("http-equiv", REFRESH))).alias("targets"),
+    ).where("host <> ''")
+    # Links are relative to the page's base, if it names one; the page itself is always among the addresses.
+    based = linked.withColumn("base", F.expr(f"coalesce({resolved('base', 'host', 'path', 'query')}, {resolved(chr(39) * 2, 'host', 'path', 'query')})"))
+    from_base = [c.alias(name) for c, name in zip(url_parts(F.col("base")), ("base_host", "base_path", "base_query"), strict=True)]
+    page = F.expr(_address("host", "path", "query")).alias("a")
+    urls = based.select(page, "targets", *from_base, F.expr(resolved("''", "host", "path", "query")).alias("page")).select(
+        "a", F.explode(F.expr(f"array_append(transform(targets, t -> {resolved('t', 'base_host', 'base_path', 'base_query')}), page)")).alias("url")
+    )
     host, path, query = url_parts(F.col("url"))
     return (
-        linked.select(F.expr(_address("host", "path", "query")).alias("a"), F.expr(RESOLVED).alias("url"))
+        urls
         .select("a", host.alias("host"), path.alias("path"), query.alias("query"))
         .where("host <> ''")
         .withColumn("path", F.expr(WITHOUT_DOTS))
         .select(
             "a",
             F.expr(_address("host", "path", "query")).alias("b"),
-            F.regexp_replace("host", MIRRORS, "").alias("host"),
+            F.regexp_replace(F.regexp_replace("host", MIRRORS, ""), ":(80|443)$", "").alias("host"),
             F.regexp_replace("path", "/+$", "").alias("path"),
             F.regexp_replace(F.regexp_replace("query", TRACKING, ""), "^&", "").alias("query"),
         )

@@ -84,3 +84,22 @@ def test_blocks_follow_relative_links_and_usual_redirects_of_targets(spark):
     )
     found = url_filter.judge_urls(pages, url_filter.rule_table(pages, RULES), url_filter.alias_edges(pages))
     assert {r.page_id for r in found.where("verdict = 'block'").collect()} == {1, 2, 3, 4, 5}
+
+
+def test_blocks_follow_encoded_links_page_bases_and_usual_ports(spark):
+    pages = spark.createDataFrame(
+        [
+            (1, "http://bad.net/1", '<link rel="canonical" href="http://a.io/p?x=1&amp;y=2">'),
+            (2, "http://a.io/p?x=1&y=2", None),
+            (3, "http://bad.net/d/3", '<base href="http://b.io/deep/"><link rel="canonical" href="p.html">'),
+            (4, "http://b.io/deep/p.html", None),
+            (5, "http://bad.net/d/p.html", None),
+            (6, "http://bad.net/6", '<link rel="canonical" href="http://c.io:80/q">'),
+            (7, "https://c.io/q", None),
+            (8, "http://c.io:8080/q", None),
+            (9, "http://b.io/d/3", '<base href="/deep/"><link rel="canonical" href="?amp;">'),
+        ],
+        "page_id long, url string, html string",
+    )
+    found = url_filter.judge_urls(pages, url_filter.rule_table(pages, RULES), url_filter.alias_edges(pages))
+    assert {r.page_id for r in found.where("verdict = 'block'").collect()} == {1, 2, 3, 4, 5, 6, 7}
