@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -65,29 +65,30 @@ def shared_cuts(a: np.ndarray, b: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     a, b = np.r_[0, a], np.r_[0, b]
     low, high = cuts[:-1], cuts[1:]
     known = [cuts]
-    while len(low):
-        middle = a[(np.searchsorted(a, low, "right") + np.searchsorted(a, high)) // 2]
-        at = middle.copy()
-        moving = np.flatnonzero(at < high)
+    while True:
+        first, last = np.searchsorted(a, low, "right"), np.searchsorted(a, high)
+        inside = first < last
+        low, high, middle = low[inside], high[inside], a[(first + last)[inside] // 2]
+        if not len(low):
+            return np.sort(np.concatenate(known))
+        at, moving = middle.copy(), np.arange(len(middle))
         while len(moving):  # upwards, each side in turn to the other's next end
             other = b[np.searchsorted(b, at[moving])]
             nearest = a[np.searchsorted(a, other)]
             at[moving] = nearest
             moving = moving[(nearest != other) & (nearest < high[moving])]
         moving = np.flatnonzero(at >= high)
-        at[moving] = np.minimum(middle, high - 1)[moving]
+        at[moving] = middle[moving]
         while len(moving):  # downwards
             other = b[np.searchsorted(b, at[moving], "right") - 1]
             nearest = a[np.searchsorted(a, other, "right") - 1]
             at[moving] = nearest
             moving = moving[(nearest != other) & (nearest > low[moving])]
-        split = (at > low) & (at < high)
+        split = at > low
         low, at, high = low[split], at[split], high[split]
         known.append(at)
-        low, high = np.r_[low, at], np.r_[at, high]
-        wide = high - low > 1
-        low, high = low[wide], high[wide]
-    return np.unique(np.concatenate(known))
+        # Both halves side by side: bisections of rising values stay near one another.
+        low, high = np.c_[low, at].ravel(), np.c_[at, high].ravel()
 
 
 def _counted(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,7 +138,7 @@ def align_texts(texts: list[str | None], encoders: list[tuple[Encoder, list[byte
     rows: list[tuple] = [(0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(texts)
     if kept:
         lengths = [np.fromiter(map(len, table), np.int64, len(table)) for _, table in encoders]
-        ids = [np.fromiter((t for k in kept for t in tokens[k]), np.int64) for tokens in encoded]
+        ids = [np.fromiter(chain.from_iterable(tokens[k] for k in kept), np.int64) for tokens in encoded]
         ends = [own[i].cumsum() for own, i in zip(lengths, ids, strict=True)]
         borders = np.array([0, *accumulate(sizes)])
         cuts = shared_cuts(*ends, borders)
