@@ -1,4 +1,4 @@
-"""Forecasting trip durations from what is known at departure."""
+"""Forecasting trip durations from what is known at departure, and pickup demand from earlier days."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from taxiflow.config import DEFAULT_CONFIG, WarehouseConfig
 from taxiflow.functions.columns import haversine_sql
 
+#: How many days of the usual pattern weigh as much as a cell's own count in an hour.
+PRIOR_DAYS = 4
 #: Beams longer than this come from bad positions; they say no more than a long trip does.
 MAX_DIRECT_KM = 60
 
@@ -61,3 +63,36 @@ def forecast_last_day(trips: DataFrame, model_path: str, cfg: WarehouseConfig =
     model = fit_durations(earlier, cfg)
     model.write().overwrite().save(model_path)
     return predict_durations(trips.where(F.col("stat_date") == F.lit(last)), model, shortest, longest)
+
+
+def learn_pickups(pickups: DataFrame) -> DataFrame:
+    """(grid_id, biz_hour, predicted_trip_cnt): expected pickups a day of every cell and hour of `pickups` (stat_date, grid_id, biz_hour).
+
+    A cell's own mean for an hour is drawn towards its daily mean spread over
+    the hours as in all cells together, since most cells have few trips.
+    """
+    counts = pickups.groupBy("grid_id", "biz_hour").agg(F.count("*").alias("n"))
+    days = pickups.agg(F.count_distinct("stat_date")).first()[0]
+    # 24 rows, whatever the input.
+    hours = dict(counts.groupBy("biz_hour").agg(F.sum("n")).collect())
+    shares = F.array(*[F.lit(hours.get(h, 0) / (sum(hours.values()) or 1)) for h in range(24)])
+    slots = counts.groupBy("grid_id").agg(F.sum("n").alias("in_cell")).select("*", F.explode(F.expr("sequence(0, 23)")).alias("biz_hour"))
+    usual = F.col("in_cell") * F.get(shares, "biz_hour") * (PRIOR_DAYS / max(days, 1))
+    return slots.join(counts, ["grid_id", "biz_hour"], "left").select(
+        "grid_id", "biz_hour", ((F.coalesce("n", F.lit(0)) + usual) / (days + PRIOR_DAYS)).alias("predicted_trip_cnt")
+    )
+
+
+def forecast_last_day_pickups(pickups: DataFrame, model_path: str) -> DataFrame:
+    """Pickups of the latest day per known cell and hour, beside those predicted from all earlier days.
+
+    The predictions are saved at `model_path` for later days.  Without an
+    earlier day there is no row.
+    """
+    last = F.lit(pickups.agg(F.max("stat_date")).first()[0]).cast("date")
+    learn_pickups(pickups.where(F.col("stat_date") < last)).write.mode("overwrite").parquet(model_path)
+    model = pickups.sparkSession.read.schema("grid_id string, biz_hour int, predicted_trip_cnt double").parquet(model_path)
+    actual = pickups.where(F.col("stat_date") == last).groupBy("grid_id", "biz_hour").agg(F.count("*").alias("n"))
+    return model.join(actual, ["grid_id", "biz_hour"], "left").select(
+        last.alias("stat_date"), "grid_id", "biz_hour", F.coalesce("n", F.lit(0)).cast("long").alias("actual_trip_cnt"), "predicted_trip_cnt"
+    )

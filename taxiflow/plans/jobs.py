@@ -16,6 +16,7 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taxiflow.config import DEFAULT_CONFIG
 from taxiflow.operators import forecast, lookups, profiles, services
@@ -345,6 +346,14 @@ def trip_duration_forecast(spark, data_dir):
     return forecast.forecast_last_day(usable, _output_root(spark, data_dir, "models") + "/trip_duration")
 
 
+def pickup_demand_forecast(spark, data_dir):
+    """Pickups of the last day per map cell and hour, predicted from all earlier days."""
+    placed = _chain(spark, data_dir, POSITIONS).rows.select(
+        "stat_date", services.cell_id("pickup_lon", "pickup_lat").alias("grid_id"), F.col("biz_start_hour").alias("biz_hour"))
+    pickups = staged(placed.where("grid_id IS NOT NULL AND biz_hour IS NOT NULL"), "pickups")
+    return forecast.forecast_last_day_pickups(pickups, _output_root(spark, data_dir, "models") + "/pickup_demand")
+
+
 def stream_pickup_demand(spark, data_dir):
     """Pickup demand per map cell and hour, from the JSON Lines delivery read as a stream."""
     root = _output_root(spark, data_dir, "stream")

@@ -105,3 +105,21 @@ def test_forecast_beats_the_median_and_its_model_can_be_used_later(spark, data_r
     assert forecast.forecast_last_day(day, str(tmp_path / "a")).count() == 0
     two = day.limit(1).unionByName(day.withColumn("stat_date", F.lit(datetime.date(2021, 6, 8))))
     assert forecast.forecast_last_day(two, str(tmp_path / "b")).where("predicted_duration_min > 0").count() == 3
+
+
+def test_pickup_forecast_beats_one_constant(spark, data_root, tmp_path):
+    found = jobs.pickup_demand_forecast(spark, os.path.join(data_root, "sf0.1")).collect()
+    pickups = jobs.od_grid_events(spark, os.path.join(data_root, "sf0.1")).where("event_type = 'pickup'")
+    last = pickups.agg(F.max("stat_date")).first()[0]
+    earlier = pickups.where(F.col("stat_date") < last)
+    days = earlier.select("stat_date").distinct().count()
+    assert len(found) == 24 * earlier.select("grid_x", "grid_y").distinct().count()
+    constant = earlier.count() / days / len(found)
+    squares = [((r.predicted_trip_cnt - r.actual_trip_cnt) ** 2, (constant - r.actual_trip_cnt) ** 2) for r in found]
+    assert sum(a for a, _ in squares) < sum(b for _, b in squares)
+    day = spark.createDataFrame([(datetime.date(2021, 6, 7), "1_1", 5)], "stat_date date, grid_id string, biz_hour int")
+    assert forecast.forecast_last_day_pickups(day, str(tmp_path / "one")).count() == 0
+    assert forecast.forecast_last_day_pickups(day.limit(0), str(tmp_path / "none")).count() == 0
+    next_day = day.withColumn("stat_date", F.lit(datetime.date(2021, 6, 8))).unionByName(day)
+    rows = {r.biz_hour: (r.actual_trip_cnt, r.predicted_trip_cnt) for r in forecast.forecast_last_day_pickups(next_day, str(tmp_path / "two")).collect()}
+    assert len(rows) == 24 and rows[5] == (1, 1.0) and rows[6] == (0, 0.0)
