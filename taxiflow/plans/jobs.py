@@ -357,7 +357,9 @@ def pickup_demand_forecast(spark, data_dir):
 def stream_pickup_demand(spark, data_dir):
     """Pickup demand per map cell and hour, from the JSON Lines delivery read as a stream."""
     root = _output_root(spark, data_dir, "stream")
-    pickup_demand.follow(spark.readStream.schema(pickup_demand.LINES).parquet(_table(data_dir, JSON_RECORDS)), root)
+    # A stream reads a folder or a pattern, and the delivery may be a single file; the pattern in braces fits both.
+    arriving = os.path.join(data_dir, f"{{{JSON_RECORDS}.parquet}}")
+    pickup_demand.follow(spark.readStream.schema(pickup_demand.LINES).parquet(arriving), root)
     return pickup_demand.pickup_demand(spark, root)
 
 
