@@ -6,18 +6,25 @@ with its date, hours, flags, endpoints and distance.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from math import asin, cos, radians, sin, sqrt
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxiflow.config import DEFAULT_CONFIG, WarehouseConfig
 from taxiflow.functions.columns import bands, business_hour, haversine_sql, num
 from taxiflow.functions.ranking import with_rank
-from taxiflow.operators.trips import DISTANCE_LEVELS
+from taxiflow.operators.trips import DISTANCE_LEVELS, row_points
 from taxiflow.sources.raw import business_date_of_file
 from taxiflow.sources.staging import staged
 
 #: Neighbouring points or segments further apart in time are not joined.
 MAX_GAP_S = 180
+#: A vehicle stands while it stays this near to where it came to a stop, for this long at least.
+STOP_RADIUS_KM = 0.1
+MIN_STOP_S = 60
 
 
 def cell_id(lon: str, lat: str, cfg: WarehouseConfig = DEFAULT_CONFIG) -> Column:
@@ -136,6 +143,51 @@ def area_driver_ranking(trips: DataFrame, areas: DataFrame, cfg: WarehouseConfig
     return with_rank(shares, "pickup_trip_cnt", "devid", "rank_in_area", within=["area_id"])
 
 
+def area_fleet_balance_hourly(trips: DataFrame, areas: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Orders against vehicles that become free, per demand area, day and hour, and how long these wait.
+
+    A freed vehicle's next order depends on the second only, so the orders of
+    a vehicle-day are first reduced to one for each second: the search for the
+    next one sorts as many rows as a day has seconds, however many trips share
+    the vehicle id.  Trips meet the areas after they are summed by map cell.
+    """
+    usable = staged(
+        trips.where("biz_end_time > biz_start_time").select(
+            "trip_id", "devid", "stat_date", "biz_start_hour", "biz_end_hour",
+            F.expr("unix_seconds(biz_start_time)").alias("a"), F.expr("unix_seconds(biz_end_time)").alias("b"),
+            cell_id("pickup_lon", "pickup_lat", cfg).alias("pickup_id"), cell_id("dropoff_lon", "dropoff_lat", cfg).alias("dropoff_id"),
+        ),
+        "fleet_trips",
+    )
+    order = "struct({} AS t, {} AS next)"
+    starts, ends = order.format("a", "struct(a AS start, trip_id, pickup_id)"), order.format("b", "CAST(NULL AS struct<start: bigint, trip_id: string, pickup_id: string>)")
+    later = Window.partitionBy("devid", "stat_date").orderBy(F.desc("t"))
+    moments = (
+        usable.where("devid IS NOT NULL").select("devid", "stat_date", F.expr(f"inline(array({starts}, {ends}))"))
+        .groupBy("devid", "stat_date", "t").agg(F.min("next").alias("next"))
+        .select("devid", "stat_date", F.col("t").alias("b"), F.last("next", ignorenulls=True).over(later).alias("next"))
+    )
+    waits = F.when(F.col("next").isNotNull(), F.col("n"))
+    freed = (
+        usable.where("dropoff_id IS NOT NULL").groupBy("devid", "stat_date", "b", "biz_end_hour", "dropoff_id").agg(F.count("*").alias("n"))
+        .join(moments, ["devid", "stat_date", "b"], "left")
+        .groupBy("stat_date", F.col("biz_end_hour").alias("biz_hour"), F.col("dropoff_id").alias("grid_id"), F.col("next.pickup_id").alias("next_id"))
+        .agg(F.sum("n").alias("freed_cnt"), F.sum(waits).alias("next_order_cnt"), F.sum(waits * (F.col("next.start") - F.col("b"))).alias("wait_s"))
+    )
+    orders = usable.where("pickup_id IS NOT NULL").groupBy("stat_date", F.col("biz_start_hour").alias("biz_hour"), F.col("pickup_id").alias("grid_id")).agg(
+        F.count("*").alias("order_cnt"))
+    of_cell, of_next = areas.select("grid_id", "area_id"), areas.select(F.col("grid_id").alias("next_id"), F.col("area_id").alias("next_area_id"))
+    both = freed.join(of_next, "next_id", "left").unionByName(orders, allowMissingColumns=True).join(of_cell, "grid_id")
+    total = {c: F.expr(f"coalesce(sum({c}), 0L)") for c in ("order_cnt", "freed_cnt", "next_order_cnt")}
+    return both.groupBy("area_id", "stat_date", "biz_hour").agg(
+        *[c.alias(name) for name, c in total.items()], F.sum("wait_s").alias("wait_s"),
+        F.expr("coalesce(sum(next_order_cnt) FILTER (WHERE next_area_id = area_id), 0L)").alias("same"),
+    ).select(
+        "area_id", "stat_date", "biz_hour", "order_cnt", "freed_cnt", (F.col("freed_cnt") - F.col("order_cnt")).alias("balance_cnt"), "next_order_cnt",
+        F.expr("try_divide(wait_s / 60.0D, next_order_cnt)").alias("avg_wait_min"), F.expr("try_divide(same, next_order_cnt)").alias("same_area_ratio"),
+    )
+
+
 # ---------------------------------------------------------------- vehicles
 
 
@@ -194,6 +246,55 @@ def trip_replay_minutes(points: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG
     )
 
 
+def _stops(points: list[tuple[int, float, float]], radius_km: float) -> Iterator[list[tuple[int, float, float]]]:
+    """Runs of points (t, lon, lat) that are stops.  Any other run is shorter than MIN_STOP_S, so the search is linear."""
+
+    def km(a: tuple, b: tuple) -> float:
+        y, z = radians(a[2]), radians(b[2])
+        return 2 * radius_km * asin(min(1.0, sqrt(sin((z - y) / 2) ** 2 + cos(y) * cos(z) * sin(radians(b[1] - a[1]) / 2) ** 2)))
+
+    i = 0
+    while i < len(points):
+        j = i + 1
+        while j < len(points) and points[j][0] - points[j - 1][0] <= MAX_GAP_S and km(points[i], points[j]) <= STOP_RADIUS_KM:
+            j += 1
+        stop = points[j - 1][0] - points[i][0] >= MIN_STOP_S
+        if stop:
+            yield points[i:j]
+        i = j if stop else i + 1
+
+
+def trip_stops(norm: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Where and how long vehicles stand during trips, from normalized records.
+
+    Where one stop ends decides where the next may begin, so the points of a
+    trip are searched in order, in Arrow batches of whole trips.  Of points
+    with one time the first delivered counts.
+    """
+
+    @F.pandas_udf("array<struct<t: bigint, duration_s: bigint, point_cnt: bigint, lon: double, lat: double>>")
+    def stops(t: pd.Series, lon: pd.Series, lat: pd.Series) -> pd.Series:
+        found = []
+        for trip in zip(t, lon, lat, strict=True):
+            at: dict[int, tuple] = {}
+            for point in zip(*(a.tolist() for a in trip), strict=True):
+                at.setdefault(point[0], point)
+            found.append([
+                {"t": run[0][0], "duration_s": run[-1][0] - run[0][0], "point_cnt": len(run),
+                 "lon": sum(p[1] for p in run) / len(run), "lat": sum(p[2] for p in run) / len(run)}
+                for run in _stops(sorted(at.values()), cfg.earth_radius_km)
+            ])
+        return pd.Series(found)
+
+    points = norm.select("trip_id", "source_file", "devid", row_points(norm).alias("points")).withColumn("points", F.expr("filter(points, p -> p.ok)"))
+    return points.select(
+        "trip_id", "source_file", "devid", F.posexplode(stops("points.t", "points.lon", "points.lat")).alias("stop_index", "s")
+    ).select(
+        "trip_id", "stop_index", business_date_of_file("source_file").alias("stat_date"), "devid",
+        F.timestamp_seconds(F.col("s.t") - cfg.gps_offset_hours * 3600).alias("biz_start_time"), "s.duration_s", "s.point_cnt", "s.lon", "s.lat",
+    )
+
+
 # ---------------------------------------------------------------- roads
 
 _NUMBER = r"[-+]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][-+]?+[0-9]++)?+"

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxiflow.config import DEFAULT_CONFIG
-from taxiflow.operators import forecast, lookups, profiles, services
+from taxiflow.operators import forecast, lookups, profiles, routes, services
 from taxiflow.plans import late, layers
 from taxiflow.plans.warehouse import TripRowChain, TripWarehouse
 from taxiflow.sources.json_records import ingest_json_trip_records as parse_json_lines
@@ -340,6 +340,30 @@ def road_speed_hourly(spark, data_dir):
     return services.road_speed_hourly(_warehouse(spark, data_dir, (*GPS_ARRAYS, *MATCHED_ARRAYS, "route_geom")).matched_segments_clean)
 
 
+def trip_stops(spark, data_dir):
+    """Where and how long vehicles stand during trips."""
+    return services.trip_stops(_warehouse(spark, data_dir, GPS_ARRAYS).normalized)
+
+
+def trip_detours(spark, data_dir):
+    """Distance of each trip against that of other trips between the same places."""
+    return routes.trip_detours(_chain(spark, data_dir, GPS_ARRAYS + MATCHED_ARRAYS).rows)
+
+
+def area_fleet_balance_hourly(spark, data_dir):
+    """Orders and vehicles that become free, per demand area and hour."""
+    chain = _chain(spark, data_dir, POSITIONS)
+    return services.area_fleet_balance_hourly(chain.rows, services.demand_areas(chain.od_grid_events))
+
+
+def plan_fastest_routes(spark, data_dir):
+    """Fastest way from the nearest taxi stand to every road; the leg times between roads are written as a table."""
+    warehouse = _warehouse(spark, data_dir, PASSES)
+    chain = TripRowChain(warehouse)
+    legs = _saved(spark, data_dir, "road_leg_times", routes.road_leg_times(warehouse.matched_segments_clean))
+    return routes.fastest_routes(legs, staged(routes.area_stands(chain.rows, services.demand_areas(chain.od_grid_events)), "stands"))
+
+
 def trip_duration_forecast(spark, data_dir):
     """Durations of the last day's trips, predicted by a model of all earlier days that is saved for later trips."""
     usable = staged(forecast.usable_trips(_chain(spark, data_dir, PASSES).rows), "usable_trips")
