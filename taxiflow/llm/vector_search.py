@@ -1,25 +1,37 @@
 """Exact top-k search by inner product over M-trees.
 
-Vectors are dealt into shards of bounded size, each searched by one M-tree:
-pages of metric nodes with covering radii and distances to their parent.  An
-added coordinate gives all vectors of a shard one length, so the largest
-inner products are the smallest distances.  A search takes the page with the
-least possible distance first, skips nodes that the triangle inequality rules
-out from the stored distances alone, and ends when no page can improve the
-k-th best.  Scores are integers, compared exactly.
+Every vector belongs to the nearest of some pivots, and each pivot has a
+covering radius.  A query first searches the vectors of its own pivot, then
+only those of pivots whose radius leaves room for a better score than its k-th
+best so far.
+
+The vectors of a pivot are dealt into shards of bounded size, each searched by
+one M-tree: pages of metric nodes with covering radii and distances to their
+parent.  An added coordinate gives all vectors of a shard one length, so the
+largest inner products are the smallest distances.  A search takes the page
+with the least possible distance first, skips nodes that the triangle
+inequality rules out from the stored distances alone, and ends when no page can
+improve the k-th best.  Scores are integers, compared exactly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxiflow.llm.staging import staged
+
 PAGE = 128
+#: Pivots at most; their vectors go to every task.
+PIVOTS = 1_024
+#: Vectors that pivots are chosen from, for each pivot.
+PIVOT_CHOICE = 8
 SHARD_VECTORS = 16_384
 #: Queries that visit a shard together.
 BLOCK_QUERIES = 8_192
@@ -65,13 +77,14 @@ class MTree:
         below = [self._page(g, self.points[p]) for g, p in zip(groups, pivots, strict=True)]
         return Page(pivots, self._distances(pivots, parent), radii, below)
 
-    def search(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
-        """The k best (-score, id) but the query's own, ties to the smaller id."""
+    def search(self, query_id: int, query: np.ndarray, k: int, floor: float = -np.inf) -> list[tuple[int, int]]:
+        """The k best (-score, id) but the query's own, ties to the smaller id; those below `floor` may be missing."""
         point = np.r_[query.astype(float), 0.0]
         square = float(point @ point) + self.reach
         slack = 1e-6 * (1 + square**0.5)
         best: list[tuple[int, int]] = []
-        limit, tick = np.inf, 0
+        most = max(0.0, square - 2 * floor) ** 0.5 + slack
+        limit, tick = most, 0
         todo = [(0.0, tick, self.root, float(self._distances(np.array([0]), point)[0]))]
         while todo:
             least, _, page, away = heappop(todo)
@@ -88,7 +101,7 @@ class MTree:
                 found = [(-int(s), int(i)) for r, s in zip(rows, scores, strict=True) for i in self.ids[r] if i != query_id]
                 best = sorted(best + found)[:k]
                 if len(best) == k:
-                    limit = max(0.0, square + 2 * best[-1][0]) ** 0.5 + slack
+                    limit = min(most, max(0.0, square + 2 * best[-1][0]) ** 0.5 + slack)
                 continue
             near = np.flatnonzero(np.abs(away - page.to_parent) - page.radii <= limit)
             distances = self._distances(page.rows[near], point)
@@ -100,42 +113,120 @@ class MTree:
         return best
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """(query_id, rank, vec_id, score): the k vectors with the largest inner product for each query.
+def _choose_pivots(vectors: DataFrame, most: int) -> np.ndarray:
+    """Up to `most` distinct vectors far from one another, out of a sample of `PIVOT_CHOICE` times as many."""
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_CHOICE * most).collect()
+    points = np.array([row["vector"] for row in sample], float)
+    chosen, away = [], np.full(len(points), np.inf)
+    while len(chosen) < most and away.max(initial=0) > 0:
+        chosen.append(int(away.argmax()))
+        away = np.minimum(away, ((points - points[chosen[-1]]) ** 2).sum(axis=1))
+    return points[chosen]
 
-    Both inputs have (vec_id, vector) with vectors of whole numbers (long) of
-    one length and without nulls.  Ties go to the smaller vec_id; vectors with
-    the query's own vec_id are left out.  A query has fewer rows if there are
-    fewer vectors.
+
+def _with_pivot(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """`vectors` (vec_id, vector) with the number of the nearest pivot and the distance to it."""
+    half = (pivots**2).sum(axis=1) / 2
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                points = np.stack(batch["vector"]).astype(float)
+                pivot = (points @ pivots.T - half).argmax(axis=1)
+                away = np.sqrt(((points - pivots[pivot]) ** 2).sum(axis=1))
+                yield batch.assign(pivot=pivot.astype("int32"), away=away)
+
+    return vectors.select("vec_id", "vector").mapInPandas(run, "vec_id long, vector array<long>, pivot int, away double")
+
+
+def _with_targets(asking: DataFrame, pivots: np.ndarray, radii: np.ndarray) -> DataFrame:
+    """`asking` (vec_id, vector, pivot, floor) with the other pivots that may have vectors scoring `floor` or more.
+
+    No vector within r of a pivot p scores above q.p + |q| r for a query q.
     """
-    shards = max(1, -(-vectors.count() // SHARD_VECTORS))
-    blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
-    trees = vectors.select(
-        "vec_id", "vector", F.expr(f"pmod(xxhash64(vec_id), {shards})").alias("shard"),
-        F.expr(f"explode(sequence(0, {blocks - 1}))").alias("block"),
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                points = np.stack(batch["vector"]).astype(float)
+                lengths = np.sqrt((points**2).sum(axis=1))[:, None]
+                slack = 1e-6 * (1 + lengths * (radii + np.sqrt((pivots**2).sum(axis=1))))
+                open_ = points @ pivots.T + lengths * radii + slack >= batch["floor"].to_numpy()[:, None]
+                open_[np.arange(len(batch)), batch["pivot"]] = False
+                yield batch[["vec_id", "vector", "floor"]].assign(targets=[np.flatnonzero(row) for row in open_])
+
+    return asking.select("vec_id", "vector", "pivot", "floor").mapInPandas(
+        run, "vec_id long, vector array<long>, floor double, targets array<int>"
+    )
+
+
+def _by_pivot(values: np.ndarray) -> Column:
+    """The value of the row's pivot."""
+    return F.expr(f"get(array({', '.join(map(str, values.tolist()))}), pivot)")
+
+
+def _search(placed: DataFrame, sizes: np.ndarray, asking: DataFrame, k: int) -> DataFrame:
+    """(query_id, vec_id, score): the best of every shard of a pivot for each row of `asking` (vec_id, vector, floor, pivot)."""
+    visits = np.zeros(len(sizes), int)
+    for row in asking.groupBy("pivot").count().collect():
+        visits[row["pivot"]] = row["count"]
+    shards, blocks = -(-sizes // SHARD_VECTORS), -(-visits // BLOCK_QUERIES)
+    trees = placed.withColumn("blocks", _by_pivot(blocks)).where("blocks > 0").select(
+        "vec_id", "vector", "pivot", F.pmod(F.xxhash64("vec_id"), _by_pivot(shards)).alias("shard"),
+        F.expr("explode(sequence(1, blocks))").alias("block"),
     )
-    asking = queries.select(
-        "vec_id", "vector", F.expr(f"explode(sequence(0L, {shards - 1}L))").alias("shard"),
-        F.expr(f"cast(pmod(xxhash64(vec_id), {blocks}) AS int)").alias("block"),
+    asking = asking.withColumns({"shards": _by_pivot(shards), "blocks": _by_pivot(blocks)}).select(
+        "vec_id", "vector", "floor", "pivot", F.expr("explode(sequence(0L, shards - 1L))").alias("shard"),
+        F.expr("cast(pmod(xxhash64(vec_id), blocks) + 1 AS int)").alias("block"),
     )
 
     def run(shard: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         rows = []
         if len(shard) and len(queries):
             tree = MTree(shard["vec_id"].to_numpy(), np.stack(shard["vector"]), k + 1)
-            for query_id, vector in zip(queries["vec_id"], queries["vector"], strict=True):
-                rows += [(query_id, i, -s) for s, i in tree.search(query_id, np.asarray(vector), k)]
+            for query_id, vector, floor in zip(queries["vec_id"], queries["vector"], queries["floor"], strict=True):
+                rows += [(query_id, i, -s) for s, i in tree.search(query_id, np.asarray(vector), k, floor)]
         return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"]).astype("int64")
 
-    found = trees.groupBy("shard", "block").cogroup(asking.groupBy("shard", "block")).applyInPandas(
-        run, "query_id long, vec_id long, score long"
-    )
+    keys = ["pivot", "shard", "block"]
+    return trees.groupBy(*keys).cogroup(asking.groupBy(*keys)).applyInPandas(run, "query_id long, vec_id long, score long")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"
     )
 
 
+def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """(query_id, rank, vec_id, score): the k vectors with the largest inner product for each query.
+
+    Both inputs have (vec_id, vector) with vectors of whole numbers (long) of
+    one length and without nulls.  Ties go to the smaller vec_id; vectors with
+    the query's own vec_id are left out.  A query has fewer rows if there are
+    fewer vectors.
+    """
+    most = min(PIVOTS, -(-vectors.count() // SHARD_VECTORS))
+    if not most:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    pivots = _choose_pivots(vectors, most)
+    placed = _with_pivot(vectors, pivots)
+    sizes, radii = np.zeros(len(pivots), int), np.zeros(len(pivots))
+    for row in placed.groupBy("pivot").agg(F.count("*").alias("n"), F.max("away").alias("radius")).collect():
+        sizes[row["pivot"]], radii[row["pivot"]] = row["n"], row["radius"]
+
+    own = _with_pivot(queries, pivots).withColumn("floor", F.lit(float("-inf")))
+    first = _ranked(_search(placed, sizes, own, k), k)
+    if len(pivots) == 1:
+        return first
+    first = staged(first, "nearest")
+    floors = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("least"))
+    asking = own.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("least", "floor"))
+    others = _with_targets(asking, pivots, radii).select("vec_id", "vector", "floor", F.explode("targets").alias("pivot"))
+    return _ranked(first.drop("rank").unionByName(_search(placed, sizes, others, k)), k)
+
+
 def whole_vectors(table: DataFrame, column: str, scale: int = 256) -> DataFrame:
     """(vec_id, vector) with every component x as floor(scale * x).
 

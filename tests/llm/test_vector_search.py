@@ -37,6 +37,26 @@ def test_equals_all_inner_products(spark, monkeypatch, shard):
     assert {tuple(r) for r in found.collect()} == _expected(list(range(700)), whole, list(range(0, 700, 50)), 5)
 
 
+def test_skips_vectors_too_far_to_score(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_VECTORS", 50)
+    rng = np.random.default_rng(2)
+    centres = 1000 * np.eye(8)
+    whole = np.round(centres[rng.integers(8, size=800)] + rng.normal(scale=5, size=(800, 8))).astype(np.int64)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(whole)], "vec_id long, vector array<long>")
+    visits = []
+    search = vector_search._search
+
+    def counted(placed, sizes, asking, k):
+        visits.append(asking.count() / len(sizes))
+        return search(placed, sizes, asking, k)
+
+    monkeypatch.setattr(vector_search, "_search", counted)
+    queries = list(range(0, 800, 50))
+    found = vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)
+    assert {tuple(r) for r in found.collect()} == _expected(list(range(800)), whole, queries, 5)
+    assert sum(visits) < len(queries) / 2  # of all pivots, a query visits less than half
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0], 0), (50, None, 0), (51, [None, 1.0], 0), (52, [float("nan"), 1.0], 0),
             (53, [float("inf"), 1.0], 0), (54, [-0.001, 2.0], 0), (55, [], 0)]
