@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 
 from taxiflow.llm.staging import staged
 
-PAGE = 128
+PAGE = 512
+#: Sums of whole numbers below this are exact in doubles, and much faster.
+EXACT = 1 << 52
 #: Pivots at most; their vectors go to every task.
 PIVOTS = 1_024
 #: Vectors that pivots are chosen from, for each pivot.
@@ -39,9 +41,10 @@ BLOCK_QUERIES = 8_192
 
 @dataclass
 class Page:
-    """Entries of one node: rows of the shard's vectors, distances to the parent, radii and pages below."""
+    """Entries of one node: rows and points of the shard's vectors, distances to the parent, radii and pages below."""
 
     rows: np.ndarray
+    points: np.ndarray
     to_parent: np.ndarray
     radii: np.ndarray | None = None
     below: list[Page] | None = None
@@ -60,6 +63,8 @@ class MTree:
         lengths = (self.vectors.astype(float) ** 2).sum(axis=1)
         self.reach = lengths.max()
         self.points = np.c_[self.vectors, np.sqrt(self.reach - lengths)]
+        if self.reach < EXACT:
+            self.vectors = self.vectors.astype(float)
         self.root = self._page(np.arange(len(starts)), self.points[0])
 
     def _distances(self, rows: np.ndarray, point: np.ndarray) -> np.ndarray:
@@ -67,7 +72,7 @@ class MTree:
 
     def _page(self, rows: np.ndarray, parent: np.ndarray) -> Page:
         if len(rows) <= PAGE:
-            return Page(rows, self._distances(rows, parent))
+            return Page(rows, self.vectors[rows], self._distances(rows, parent))
         pivots = rows[np.linspace(0, len(rows) - 1, min(PAGE, -(-len(rows) // (PAGE // 2)))).astype(int)]
         at, to = self.points[rows], self.points[pivots]
         owner = ((to**2).sum(axis=1) - 2 * at @ to.T).argmin(axis=1)
@@ -75,12 +80,13 @@ class MTree:
         groups = [rows[owner == i] for i in range(len(pivots))]
         radii = np.array([self._distances(g, self.points[p]).max() for g, p in zip(groups, pivots, strict=True)])
         below = [self._page(g, self.points[p]) for g, p in zip(groups, pivots, strict=True)]
-        return Page(pivots, self._distances(pivots, parent), radii, below)
+        return Page(pivots, self.points[pivots], self._distances(pivots, parent), radii, below)
 
     def search(self, query_id: int, query: np.ndarray, k: int, floor: float = -np.inf) -> list[tuple[int, int]]:
         """The k best (-score, id) but the query's own, ties to the smaller id; those below `floor` may be missing."""
         point = np.r_[query.astype(float), 0.0]
         square = float(point @ point) + self.reach
+        exact = float(point @ point) * self.reach < EXACT**2
         slack = 1e-6 * (1 + square**0.5)
         best: list[tuple[int, int]] = []
         most = max(0.0, square - 2 * floor) ** 0.5 + slack
@@ -91,8 +97,9 @@ class MTree:
             if least > limit:
                 break
             if page.below is None:
-                rows = page.rows[np.abs(away - page.to_parent) <= limit]
-                scores = self.vectors[rows] @ query
+                near = np.abs(away - page.to_parent) <= limit
+                rows, points = (page.rows, page.points) if near.all() else (page.rows[near], page.points[near])
+                scores = points @ point[:-1] if exact else points.astype(np.int64) @ query
                 if len(best) == k:
                     rows, scores = rows[scores >= -best[-1][0]], scores[scores >= -best[-1][0]]
                 if len(rows) > 2 * k:

@@ -37,6 +37,12 @@ def test_equals_all_inner_products(spark, monkeypatch, shard):
     assert {tuple(r) for r in found.collect()} == _expected(list(range(700)), whole, list(range(0, 700, 50)), 5)
 
 
+def test_scores_beyond_doubles_are_exact():
+    vectors = np.array([[1 << 29, 1], [1 << 29, 3], [1 << 29, 2], [5, 5]])
+    tree = vector_search.MTree(np.arange(4), vectors, 3)
+    assert tree.search(9, np.array([1 << 29, 1]), 2) == [(-(1 << 58) - 3, 1), (-(1 << 58) - 2, 2)]
+
+
 def test_skips_vectors_too_far_to_score(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_VECTORS", 50)
     rng = np.random.default_rng(2)
