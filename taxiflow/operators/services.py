@@ -25,6 +25,8 @@ MAX_GAP_S = 180
 #: A vehicle stands while it stays this near to where it came to a stop, for this long at least.
 STOP_RADIUS_KM = 0.1
 MIN_STOP_S = 60
+#: Orders are collected for this long before they are paired for shared rides.
+SHARE_BATCH_S = 600
 
 
 def cell_id(lon: str, lat: str, cfg: WarehouseConfig = DEFAULT_CONFIG) -> Column:
@@ -84,6 +86,36 @@ def order_length_by_cell(trips: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG
     )
 
 
+def trip_share_candidates(trips: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Pairs of valid trips that could have shared a taxi, and the distance that each pair would have saved.
+
+    Trips between the same two map cells that start in the same ten minutes
+    are paired by falling distance, which saves the most in total: the shorter
+    trip of each pair.  A trip is in one pair at most, so there are never more
+    pairs than half the trips, and each group is as small as ten minutes'
+    orders between two cells.
+    """
+    batch = Window.partitionBy("stat_date", "origin_grid_id", "dest_grid_id", "batch").orderBy(
+        F.desc(F.round("trip_distance_km", 3)), "trip_id"
+    )
+    return (
+        trips.where("is_valid_trip AND trip_distance_km > 0 AND biz_start_time IS NOT NULL")
+        .select("trip_id", "stat_date", "biz_start_time", "trip_distance_km",
+                cell_id("pickup_lon", "pickup_lat", cfg).alias("origin_grid_id"),
+                cell_id("dropoff_lon", "dropoff_lat", cfg).alias("dest_grid_id"),
+                F.expr(f"unix_seconds(biz_start_time) div {SHARE_BATCH_S}").alias("batch"))
+        .where("origin_grid_id IS NOT NULL AND dest_grid_id IS NOT NULL")
+        .withColumns({
+            "place": F.row_number().over(batch),
+            "other": F.lead(F.struct("trip_id", "biz_start_time", "trip_distance_km")).over(batch),
+        })
+        .where("place % 2 = 1 AND other IS NOT NULL")
+        .select("stat_date", "origin_grid_id", "dest_grid_id", "trip_id", F.col("other.trip_id").alias("shared_trip_id"),
+                F.expr("abs(unix_seconds(biz_start_time) - unix_seconds(other.biz_start_time))").alias("wait_s"),
+                F.col("other.trip_distance_km").alias("saved_km"))
+    )
+
+
 def demand_areas(events: DataFrame) -> DataFrame:
     """Map cells grouped around local peaks of demand, from pickup and dropoff events (grid_x, grid_y).
 

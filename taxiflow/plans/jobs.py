@@ -350,6 +350,11 @@ def trip_detours(spark, data_dir):
     return routes.trip_detours(_chain(spark, data_dir, GPS_ARRAYS + MATCHED_ARRAYS).rows)
 
 
+def trip_share_candidates(spark, data_dir):
+    """Pairs of trips that could have shared a taxi, and the distance saved."""
+    return services.trip_share_candidates(_chain(spark, data_dir, GPS_ARRAYS + MATCHED_ARRAYS).rows)
+
+
 def area_fleet_balance_hourly(spark, data_dir):
     """Orders and vehicles that become free, per demand area and hour."""
     chain = _chain(spark, data_dir, POSITIONS)

@@ -29,6 +29,21 @@ def test_overlapping_trips_and_gaps(spark):
     assert set(found) == {1, 2}
 
 
+def test_shared_rides_pair_orders_of_like_length(spark):
+    a, b = 0.001, 0.011
+    trips = [("1", True, "8:00:00", 3.0, a, b), ("2", True, "8:04:59", 9.0, a, b), ("3", True, "8:01:00", 8.0, a, b),
+             ("4", True, "8:02:00", 2.5, a, b), ("5", True, "8:03:00", 1.0, a, b), ("6", True, "8:10:00", 1.0, a, b),
+             ("7", True, "8:03:00", 1.0, b, a), ("8", False, "8:03:00", 1.0, b, a), ("9", True, "8:03:00", 1.0, None, a),
+             ("10", True, None, 1.0, b, a), ("11", True, "8:03:00", None, b, a), ("12", True, "9:00:00", 2.0, b, b), ("13", True, "9:00:00", 2.0, b, b)]
+    rows = spark.createDataFrame([(i, ok, s and f"2021-06-07 {s}", km, p, q) for i, ok, s, km, p, q in trips],
+                                 "trip_id string, is_valid_trip boolean, s string, trip_distance_km double, pickup_lon double, dropoff_lon double")
+    table = rows.selectExpr("*", "DATE'2021-06-07' AS stat_date", "CAST(s AS TIMESTAMP) AS biz_start_time", "0.0D AS pickup_lat", "0.0D AS dropoff_lat")
+    found = services.trip_share_candidates(table)
+    assert {tuple(r)[1:] for r in found.collect()} == {
+        ("0_0", "1_0", "2", "3", 239, 8.0), ("0_0", "1_0", "1", "4", 120, 2.5), ("1_0", "1_0", "12", "13", 0, 2.0)}
+    assert services.trip_share_candidates(table.limit(0)).count() == 0
+
+
 def test_areas_around_peaks_and_along_a_long_chain(spark):
     cells = {(0, 0): 5, (1, 0): 3, (2, 0): 4, (3, 0): 1, (10, 0): 2, (10, 1): 2} | {(i, 50): 100 + i for i in range(100, 140)}
     events = spark.createDataFrame([(x, y, n) for (x, y), n in cells.items()], "grid_x long, grid_y long, n int")
