@@ -240,18 +240,18 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     rows = rows.withColumn("id", F.xxhash64("doc_id", "data"))
     ranges = repeated_ranges(rows.where(F.length("data") >= length).select("id", "data"), length)
-    spans = ranges.groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("spans")).select(
-        "id", F.col("spans.first").alias("first"), F.col("spans.last").alias("last")
-    )
+    # Both ends in one number, since sets of numbers are much faster than sets of structs.
+    spans = ranges.groupBy("id").agg(F.collect_set(F.expr("shiftleft(first, 32) | last")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, counts = [], []
-            for data, first, last in zip(*(column.to_pylist() for column in batch.columns[1:]), strict=True):
+            for data, spans in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
                 change = np.zeros(len(data) + 1, np.int64)
-                if first:
-                    np.add.at(change, first, 1)
-                    np.add.at(change, np.array(last) + length, -1)
+                if spans.is_valid:
+                    ends = spans.values.to_numpy()
+                    np.add.at(change, ends >> 32, 1)
+                    np.add.at(change, (ends & (1 << 32) - 1) + length, -1)
                 gone = change.cumsum()[:-1] > 0
                 kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes())
                 counts.append(len(_stretches(gone)[0]))
@@ -260,5 +260,5 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 ["doc_id", "data", "kept", "n_spans"],
             )
 
-    joined = rows.join(spans, "id", "left").select("doc_id", "data", "first", "last")
+    joined = rows.join(spans, "id", "left").select("doc_id", "data", "spans")
     return joined.mapInArrow(cut, f"doc_id {kind}, data binary, kept binary, n_spans long")
