@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from taxiflow.config import DEFAULT_CONFIG
 from taxiflow.functions.columns import tie_average_pct_rank
 from taxiflow.operators import lookups, marts, profiles
+from taxiflow.plans import jobs
+from taxiflow.schemas import RAW_TRIP_SCHEMA
 
 DAY = date(2021, 6, 7)
 SMALL = replace(
@@ -98,3 +100,11 @@ def test_trips_on_another_gps_day(spark):
     table = spark.createDataFrame(rows, "source_file string, devid long, gps_start_ts long")
     found = {r.source_file: tuple(r)[2:] for r in lookups.vehicle_gps_day_mismatch(table).collect()}
     assert found == {"trips_210608.jld2": (4, 2, 1, 0.5), "trips_210607.jld2": (1, 0, 0, 0.0)}
+
+
+def test_heading_counts_of_a_delivery(spark, tmp_path):
+    trip = {"source_file": "trips_210607.x", "trip_index": 1, "devid": 7, "route": [1, 2, 3, 4],
+            "route_heading": ["forward", "Forward", "backward", "forward"]}
+    rows = [tuple(trip.get(f.name) for f in RAW_TRIP_SCHEMA.fields)]
+    spark.createDataFrame(rows, RAW_TRIP_SCHEMA).write.parquet(str(tmp_path / "taxi_trips.parquet"))
+    assert [tuple(r) for r in jobs.trip_heading_counts(spark, str(tmp_path)).collect()] == [("trips_210607.x:1", 2, 1)]
