@@ -7,6 +7,8 @@ codegen; nothing evaluates in Python.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
@@ -95,16 +97,20 @@ def first_match(rules: Sequence[tuple[Column, str]], default: str | None) -> Col
 
 
 def join_reasons(flags: Sequence[tuple[Column, str]], sep: str = ";") -> Column:
-    """Labels of the true flags in order, each once, joined; NULL if none."""
+    """Labels of the true flags in order, each once, joined; NULL if none.
+
+    Most rows have none, so labels are put together only where a flag is true.
+    """
     parts = [F.when(flag, F.lit(label)) for flag, label in flags]
     arr = F.array_distinct(F.array_compact(F.array(*parts)))
-    return F.nullif(F.array_join(arr, sep), F.lit(""))
+    return F.when(reduce(or_, [flag for flag, _ in flags]), F.array_join(arr, sep))
 
 
 def join_reasons_sql(flags: Sequence[tuple[str, str]], sep: str = ";") -> str:
     """SQL of `join_reasons` for conditions given as SQL expressions."""
     parts = ", ".join(f"CASE WHEN {cond} THEN {text(label)} END" for cond, label in flags)
-    return f"nullif(array_join(array_distinct(array_compact(array({parts}))), {text(sep)}), '')"
+    some = " OR ".join(f"({cond})" for cond, _ in flags)
+    return f"CASE WHEN {some} THEN array_join(array_distinct(array_compact(array({parts}))), {text(sep)}) END"
 
 
 def business_hour(epoch_seconds: str | Column, time_zone: str) -> Column:

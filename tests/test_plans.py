@@ -6,10 +6,12 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from taxiflow.functions import ranking
-from taxiflow.plans import jobs, layers
-from taxiflow.plans.warehouse import ProfileChain
+from taxiflow.operators import clean, trips
+from taxiflow.plans import jobs, late, layers
+from taxiflow.plans.warehouse import ProfileChain, TripWarehouse
 from taxiflow.sources.raw import read_raw_trips
 
 
@@ -116,3 +118,11 @@ def test_vehicle_queries_are_built_without_running_a_job(spark, data_dir):
     jobs.driver_level_counts(spark, data_dir)
     jobs.vehicle_profile_5d(spark, data_dir)
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+
+
+def test_labels_are_put_together_only_where_a_flag_is_true(spark):
+    rows = spark.createDataFrame([(True, None), (False, True), (None, False), (True, True)], "a boolean, b boolean")
+    joined = rows.select(clean.join_reasons([(rows.a, "x"), (rows.b, "y")]).alias("r"),
+                         F.expr(clean.join_reasons_sql([("a", "x"), ("b", "y")])).alias("s"))
+    assert [tuple(r) for r in joined.collect()] == [("x", "x"), ("y", "y"), (None, None), ("x;y", "x;y")]
+    assert _plan(joined).count("CASE WHEN (a") >= 2
