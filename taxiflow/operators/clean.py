@@ -148,19 +148,32 @@ TRIP_CHECKS_SQL = (
 )
 
 
-def trip_reason_flags() -> list[tuple[Column, str]]:
-    """The six trip-level checks, in reason order, over normalized arrays."""
+# Optional column of normalized records with the reasons of the trip, from `with_trip_reasons`.
+REASONS_FOUND = "trip_reasons"
+
+
+def with_trip_reasons(norm: DataFrame) -> DataFrame:
+    """`norm` with the reasons of each trip, for tables written of it: they needn't check the arrays again."""
+    return norm.select("*", _trip_reason_array(norm).alias(REASONS_FOUND))
+
+
+def trip_reason_flags(norm: DataFrame) -> list[tuple[Column, str]]:
+    """The six trip-level checks, in reason order, over normalized arrays or as found before."""
+    if REASONS_FOUND in norm.columns:
+        return [(F.array_contains(REASONS_FOUND, label), label) for label in TRIP_REASONS]
     return [(F.expr(cond), label) for label, cond in TRIP_CHECKS_SQL]
 
 
-def _trip_reason_array() -> Column:
-    parts = [F.when(flag, F.lit(label)) for flag, label in trip_reason_flags()]
+def _trip_reason_array(norm: DataFrame) -> Column:
+    if REASONS_FOUND in norm.columns:
+        return F.col(REASONS_FOUND)
+    parts = [F.when(flag, F.lit(label)) for flag, label in trip_reason_flags(norm)]
     return F.array_compact(F.array(*parts))
 
 
 def validate_trips(norm: DataFrame) -> DataFrame:
     """Ordered validity reasons and verdict of each trip."""
-    reasons = join_reasons(trip_reason_flags())
+    reasons = join_reasons(trip_reason_flags(norm))
     return norm.select("trip_id", reasons.isNull().alias("is_valid_trip"), reasons.alias("invalid_reason"))
 
 
@@ -171,7 +184,7 @@ def _nan_free_min_max(arr: str) -> tuple[Column, Column]:
 
 def trips_clean(norm: DataFrame) -> DataFrame:
     """One clean row per trip: counts, first / last times, bounding box, verdict."""
-    reasons = join_reasons(trip_reason_flags())
+    reasons = join_reasons(trip_reason_flags(norm))
     lon_min, lon_max = _nan_free_min_max("lon")
     lat_min, lat_max = _nan_free_min_max("lat")
     m = matched_count()
@@ -363,7 +376,7 @@ def matched_segments_clean(norm: DataFrame) -> DataFrame:
     """
     wkts = aligned_geometries() if "route_geom" in norm.columns else F.array().cast("array<string>")
     trip_reasons = F.concat(
-        _trip_reason_array(),
+        _trip_reason_array(norm),
         F.array(F.when(geometry_mismatch(geometry_count(norm)), F.lit(ROUTE_GEOM_LENGTH_MISMATCH))),
     )
     base = F.array_distinct(F.array_compact(trip_reasons))
@@ -443,7 +456,7 @@ def cleaning_report(norm: DataFrame) -> DataFrame:
     needs no explode: one scan and a tiny per-file aggregate.  The total rows
     (source_file NULL) come from `rollup`.
     """
-    flags = trip_reason_flags()
+    flags = trip_reason_flags(norm)
     any_reason = flags[0][0]
     for flag, _ in flags[1:]:
         any_reason = any_reason | flag

@@ -274,7 +274,7 @@ def row_passes(norm: DataFrame) -> Column:
     road where it ends.
     """
     broken = geometry_mismatch(geometry_count(norm))
-    broken = reduce(or_, [flag for flag, _ in trip_reason_flags()], broken)
+    broken = reduce(or_, [flag for flag, _ in trip_reason_flags(norm)], broken)
     return F.when(broken, F.array().cast("array<bigint>")).otherwise(F.col("roads"))
 
 
@@ -310,7 +310,7 @@ def trip_rows(norm: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFra
             _ends("lon", -1).alias("dropoff_lon"), _ends("lat", -1).alias("dropoff_lat"),
         ]
     if matched and {*GPS_ARRAYS} <= has:
-        columns.append((~reduce(or_, [flag for flag, _ in trip_reason_flags()])).alias("is_valid_trip"))
+        columns.append((~reduce(or_, [flag for flag, _ in trip_reason_flags(norm)])).alias("is_valid_trip"))
     if matched:
         columns += [matched_count().cast("int").alias("matched_segment_count"), (matched_count() > 0).alias("has_matched_segments")]
     if passes:

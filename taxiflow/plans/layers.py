@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from taxiflow.config import DEFAULT_CONFIG, WarehouseConfig
 from taxiflow.operators import services
-from taxiflow.operators.clean import CLEAN_TABLES
+from taxiflow.operators.clean import CLEAN_TABLES, with_trip_reasons
 from taxiflow.operators.marts import MART_NAMES, mart_order
 from taxiflow.operators.profiles import PROFILE_TABLES
 from taxiflow.operators.quality import mart_checks, row_count_checks
@@ -97,13 +97,12 @@ def build_clean_layer(spark: SparkSession, raw: DataFrame, root: str, cfg: Wareh
 
     `raw` holds one row per distinct trip (see `read_raw_trips`).  The
     normalized records feed five writes and the report, so they are staged
-    first, in the shared warehouse and clustered by daily file; each table
-    then reads only the columns it needs and writes few files per day.  An
-    empty delivery fails before any table is replaced.  Returns (table_name,
-    row_count) of the written tables.
+    first, in the shared warehouse, with the reasons of each trip; each table
+    then reads only the columns it needs.  An empty delivery fails before any
+    table is replaced.  Returns (table_name, row_count) of the written tables.
     """
     wh = TripWarehouse(raw, cfg)
-    write_table(wh.normalized.hint("rebalance", "source_file"), root, "_stage/normalized")
+    write_table(with_trip_reasons(wh.normalized).hint("rebalance", "source_file"), root, "_stage/normalized")
     norm = read_layer(spark, root, "_stage/normalized")
     if norm.isEmpty():
         raise ValueError("the raw delivery holds no trip records")

@@ -126,3 +126,11 @@ def test_labels_are_put_together_only_where_a_flag_is_true(spark):
                          F.expr(clean.join_reasons_sql([("a", "x"), ("b", "y")])).alias("s"))
     assert [tuple(r) for r in joined.collect()] == [("x", "x"), ("y", "y"), (None, None), ("x;y", "x;y")]
     assert _plan(joined).count("CASE WHEN (a") >= 2
+
+
+def test_reasons_found_once_are_not_looked_for_again(spark, data_dir, tmp_path):
+    wh = TripWarehouse(read_raw_trips(spark, os.path.join(data_dir, "taxi_trips.parquet")))
+    clean.with_trip_reasons(wh.normalized).write.parquet(str(tmp_path / "staged"))
+    found = clean.validate_trips(spark.read.parquet(str(tmp_path / "staged")))
+    assert _columns_read(_plan(found)) == [{"trip_id", "trip_reasons"}]
+    assert sorted(found.collect(), key=str) == sorted(wh.validity.collect(), key=str)
