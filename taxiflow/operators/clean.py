@@ -111,8 +111,8 @@ def route_count() -> Column:
     return F.expr(ROUTE_COUNT_SQL)
 
 
-def _not_finite_sql(x: str) -> str:
-    return f"(isnan({x}) OR abs({x}) = double('inf'))"
+def _has_not_finite_sql(arr: str) -> str:
+    return " OR ".join(f"array_contains({arr}, double('{x}'))" for x in ("NaN", "inf", "-inf"))
 
 
 def _adjacent_break_sql(arr: str, missing_breaks: str) -> str:
@@ -133,8 +133,8 @@ def _adjacent_break_sql(arr: str, missing_breaks: str) -> str:
 TRIP_CHECKS_SQL = (
     (POINT_LENGTH_MISMATCH, f"size(lat) < {POINT_COUNT_SQL} OR size(tms) < {POINT_COUNT_SQL}"),
     (MATCHED_LENGTH_MISMATCH, f"size(time) < {MATCHED_COUNT_SQL} OR size(frac) < {MATCHED_COUNT_SQL}"),
-    (NON_FINITE_COORD, f"exists(lon, x -> {_not_finite_sql('x')}) OR exists(lat, x -> {_not_finite_sql('x')})"),
-    (NON_FINITE_TIME, f"exists(tms, x -> {_not_finite_sql('x')}) OR exists(time, x -> x IS NULL)"),
+    (NON_FINITE_COORD, f"{_has_not_finite_sql('lon')} OR {_has_not_finite_sql('lat')}"),
+    (NON_FINITE_TIME, f"{_has_not_finite_sql('tms')} OR exists(time, x -> x IS NULL)"),
     (
         COORD_OUT_OF_RANGE,
         "size(lon) > 0 AND (exists(lon, x -> NOT isnan(x) AND (x < -180 OR x > 180))"

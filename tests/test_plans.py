@@ -134,3 +134,12 @@ def test_reasons_found_once_are_not_looked_for_again(spark, data_dir, tmp_path):
     found = clean.validate_trips(spark.read.parquet(str(tmp_path / "staged")))
     assert _columns_read(_plan(found)) == [{"trip_id", "trip_reasons"}]
     assert sorted(found.collect(), key=str) == sorted(wh.validity.collect(), key=str)
+
+
+def test_infinite_and_missing_values_are_found_without_a_function_per_element(spark):
+    checks = dict(clean.TRIP_CHECKS_SQL)
+    values = {"nan": [1.0, float("nan")], "inf": [float("inf")], "low": [-float("inf"), 2.0], "fine": [1.0, -2.0], "none": []}
+    rows = spark.createDataFrame([(k, v) for k, v in values.items()], "name string, lon array<double>").withColumn("lat", F.col("lon"))
+    bad = rows.where(checks[clean.NON_FINITE_COORD])
+    assert {r.name for r in bad.select("name").collect()} == {"nan", "inf", "low"}
+    assert "lambda" not in _plan(bad)
