@@ -102,7 +102,7 @@ def build_clean_layer(spark: SparkSession, raw: DataFrame, root: str, cfg: Wareh
     table is replaced.  Returns (table_name, row_count) of the written tables.
     """
     wh = TripWarehouse(raw, cfg)
-    write_table(with_trip_reasons(wh.normalized).hint("rebalance", "source_file"), root, "_stage/normalized")
+    write_table(with_trip_reasons(wh.normalized), root, "_stage/normalized", codec="zstd")
     norm = read_layer(spark, root, "_stage/normalized")
     if norm.isEmpty():
         raise ValueError("the raw delivery holds no trip records")

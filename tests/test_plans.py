@@ -143,3 +143,16 @@ def test_infinite_and_missing_values_are_found_without_a_function_per_element(sp
     bad = rows.where(checks[clean.NON_FINITE_COORD])
     assert {r.name for r in bad.select("name").collect()} == {"nan", "inf", "low"}
     assert "lambda" not in _plan(bad)
+
+
+def test_records_are_shuffled_once_before_they_are_staged(spark, data_dir, tmp_path, monkeypatch):
+    staged = {}
+
+    def write(df, root, name, **options):
+        staged[name] = _plan(df)
+        raise InterruptedError
+
+    monkeypatch.setattr(layers, "write_table", write)
+    with pytest.raises(InterruptedError):
+        layers.build_clean_layer(spark, read_raw_trips(spark, os.path.join(data_dir, "taxi_trips.parquet")), str(tmp_path))
+    assert staged["_stage/normalized"].count("Exchange") == 1
