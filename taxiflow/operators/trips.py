@@ -144,11 +144,14 @@ def road_passes(segments: DataFrame, business: DataFrame) -> DataFrame:
 
 
 def directed_edges(edges: DataFrame, business: DataFrame) -> DataFrame:
-    """Valid route edges with a road id, tagged with the trip's business date."""
-    valid = edges.where(F.col("route_edge_is_valid") & F.col("route_road_id").isNotNull()).select(
-        "trip_id", "route_index", "route_road_id", "route_heading"
-    )
-    return valid.join(business.select("trip_id", "stat_date"), "trip_id", "inner")
+    """Valid route edges with a road id, tagged with the trip's business date.
+
+    The date is that of the daily file, so edges meet the few files, not the
+    many trips, and are never shuffled.
+    """
+    files = business.select("source_file", "stat_date").distinct()
+    valid = edges.where(F.col("route_edge_is_valid") & F.col("route_road_id").isNotNull())
+    return valid.join(F.broadcast(files), "source_file").select("trip_id", "route_index", "route_road_id", "route_heading", "stat_date")
 
 
 TRIP_PROFILE_COLUMNS = (

@@ -156,3 +156,18 @@ def test_records_are_shuffled_once_before_they_are_staged(spark, data_dir, tmp_p
     with pytest.raises(InterruptedError):
         layers.build_clean_layer(spark, read_raw_trips(spark, os.path.join(data_dir, "taxi_trips.parquet")), str(tmp_path))
     assert staged["_stage/normalized"].count("Exchange") == 1
+
+
+def test_route_edges_are_dated_without_being_shuffled(spark, tmp_path):
+    edges = spark.range(100).selectExpr("'f' || id % 2 AS source_file", "'t' || id AS trip_id", "id AS route_index", "id AS route_road_id",
+                                        "'forward' AS route_heading", "true AS route_edge_is_valid")
+    edges.write.parquet(str(tmp_path / "edges"))
+    business = spark.createDataFrame([(f"t{i}", f"f{i % 2}", f"2021-06-0{i % 2 + 7}") for i in range(100)], "trip_id string, source_file string, stat_date string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if both tables were large
+    try:
+        dated = trips.directed_edges(spark.read.parquet(str(tmp_path / "edges")), business)
+        assert "hashpartitioning(trip_id" not in _plan(dated) and "SortMergeJoin" not in _plan(dated)
+        assert {(r.trip_id, r.stat_date) for r in dated.collect()} == {(f"t{i}", f"2021-06-0{i % 2 + 7}") for i in range(100)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
