@@ -15,14 +15,16 @@ carried out to its end before the next load begins.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxiflow.config import DEFAULT_CONFIG, WarehouseConfig
-from taxiflow.operators import profiles
-from taxiflow.operators.clean import CLEAN_TABLES
+from taxiflow.operators import profiles, trips
+from taxiflow.operators.clean import CLEAN_TABLES, with_trip_reasons
 from taxiflow.operators.marts import MART_NAMES
 from taxiflow.operators.profiles import PROFILE_TABLES
 from taxiflow.plans import layers
@@ -47,6 +49,12 @@ def _having(df: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame
     return df.join(named, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys.columns], how)
 
 
+def _all(step: Callable, items: Iterable) -> list:
+    """`step` of every item, as concurrent Spark jobs; a failure is raised when all have ended."""
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        return [f.result() for f in [pool.submit(step, item) for item in items]]
+
+
 class _Load:
     """One delivery on its way into the warehouse at `root`."""
 
@@ -69,13 +77,18 @@ class _Load:
         # Parts may end up empty, and an empty table has no folders to tell its columns by.
         return self.spark.read.schema(self.live(table).schema).parquet(table_path(self.folder, table))
 
+    def keys(self, name: str, keys: DataFrame) -> DataFrame:
+        """Distinct keys as a table of their own: computed once, and broadcast where its size shows that they are few."""
+        write_table(keys.distinct(), self.folder, f"keys/{name}")
+        return read_layer(self.spark, self.folder, f"keys/{name}")
+
     def prepare(self, raw: DataFrame) -> None:
         """Write all changed parts of clean tables and profiles beside the warehouse."""
         wh = TripWarehouse(raw, self.cfg)
-        write_table(wh.normalized, self.folder, "normalized")
+        write_table(with_trip_reasons(wh.normalized), self.folder, "normalized")
         norm = wh.__dict__["normalized"] = read_layer(self.spark, self.folder, "normalized")
         chain = TripRowChain(wh)
-        ids = norm.select("trip_id")
+        ids = self.keys("trips", norm.select("trip_id"))
         write_table(norm.select("source_file", business_date_of_file("source_file").alias("stat_date")).distinct(), self.folder, "touched")
         days_of_files = read_layer(self.spark, self.folder, "touched").collect()
         touched = {part: [r[part] for r in days_of_files] for part in ("source_file", "stat_date")}
@@ -84,60 +97,69 @@ class _Load:
             "trip_profile": chain.trip_profile, "_stage/road_passes": chain.road_passes, "_stage/grid_events": chain.od_grid_events
         }
         after, changed = {}, {}
-        for table, new in delivered.items():
-            live, part = self.live(table), F.col(PARTS[table]).isin(touched[PARTS[table]])
+
+        def merge(table: str) -> None:
+            new, live, part = delivered[table], self.live(table), F.col(PARTS[table]).isin(touched[PARTS[table]])
             old = live.where(part)
             merged = self.put(table, _having(old, ids, "left_anti").unionByName(new))
             after[table] = live.where(~part).unionByName(merged)
             changed[table] = _having(old, ids).unionByName(new)
 
+        _all(merge, delivered)
         trip, passes, events = (after[t] for t in ("trip_profile", "_stage/road_passes", "_stage/grid_events"))
         days = F.col("stat_date").isin(touched["stat_date"])
 
-        def refresh(table: str, keys: DataFrame, rows: DataFrame) -> None:
-            live = self.live(table)
-            self.put(table, _having(live.where(days) if table in PARTS else live, keys, "left_anti").unionByName(rows))
+        def roads_of(edges: DataFrame) -> DataFrame:
+            return trips.directed_edges(edges, trip.where(days)).withColumn("road_id", F.col("route_road_id"))
 
-        vehicle_days = changed["trip_profile"].select("devid", "stat_date").distinct()
-        refresh("vehicle_day_profile", vehicle_days, profiles.vehicle_day_profile(
-            _having(trip.where(days), vehicle_days), _having(passes.where(days), vehicle_days), self.cfg))
+        vehicle_days, roads, cells = _all(lambda named: self.keys(*named), {
+            "vehicle_days": changed["trip_profile"].select("devid", "stat_date"),
+            "roads": changed["_stage/road_passes"].select("road_id", "stat_date").unionByName(
+                roads_of(changed["route_edges_clean"]).select("road_id", "stat_date")),
+            "cells": changed["_stage/grid_events"].select("stat_date", "grid_x", "grid_y"),
+        }.items())
         vehicles = vehicle_days.select("devid").distinct()
-        refresh("vehicle_5d_profile", vehicles, profiles.vehicle_5d_profile(_having(trip, vehicles), _having(passes, vehicles), self.cfg))
-        refresh("vehicle_road_preference", vehicles, profiles.vehicle_road_preference(_having(passes, vehicles), self.cfg))
-
-        def dated(edges: DataFrame) -> DataFrame:
-            valid = edges.where("route_edge_is_valid AND route_road_id IS NOT NULL")
-            return valid.select("route_road_id", F.col("route_road_id").alias("road_id"), "route_heading",
-                                business_date_of_file("source_file").alias("stat_date"))
-
-        roads = changed["_stage/road_passes"].select("road_id", "stat_date").unionByName(
-            dated(changed["route_edges_clean"]).select("road_id", "stat_date")).distinct()
-        edges = dated(after["route_edges_clean"]).where(days)
-        refresh("road_day_profile", roads, profiles.road_day_profile(
-            profiles.road_day_traffic(_having(passes.where(days), roads)), profiles.road_day_direction(_having(edges, roads)), self.cfg))
-        self.put("time_slot_profile", profiles.time_slot_profile(trip.where(days), passes.where(days), self.cfg))
-        cells = changed["_stage/grid_events"].select("stat_date", "grid_x", "grid_y").distinct()
-        refresh("region_grid_profile", cells.selectExpr("stat_date", "grid_x || '_' || grid_y AS grid_id"),
-                profiles.region_grid_profile(_having(events.where(days), cells), self.cfg))
+
+        def refresh(refreshed: tuple[str, DataFrame | None, DataFrame]) -> None:
+            table, keys, rows = refreshed
+            if keys is not None:
+                live = self.live(table)
+                rows = _having(live.where(days) if table in PARTS else live, keys, "left_anti").unionByName(rows)
+            self.put(table, rows)
+
+        _all(refresh, [
+            ("vehicle_day_profile", vehicle_days, profiles.vehicle_day_profile(
+                _having(trip.where(days), vehicle_days), _having(passes.where(days), vehicle_days), self.cfg)),
+            ("vehicle_5d_profile", vehicles, profiles.vehicle_5d_profile(_having(trip, vehicles), _having(passes, vehicles), self.cfg)),
+            ("vehicle_road_preference", vehicles, profiles.vehicle_road_preference(_having(passes, vehicles), self.cfg)),
+            ("road_day_profile", roads, profiles.road_day_profile(
+                profiles.road_day_traffic(_having(passes.where(days), roads)),
+                profiles.road_day_direction(_having(roads_of(after["route_edges_clean"]), roads)), self.cfg)),
+            ("time_slot_profile", None, profiles.time_slot_profile(trip.where(days), passes.where(days), self.cfg)),
+            ("region_grid_profile", cells.selectExpr("stat_date", "grid_x || '_' || grid_y AS grid_id"),
+             profiles.region_grid_profile(_having(events.where(days), cells), self.cfg)),
+        ])
 
     def carry_out(self) -> None:
         """Replace the touched parts of the warehouse by the prepared ones; doing it again changes nothing."""
-        touched = read_layer(self.spark, self.folder, "touched")
-        for table in (*PARTS, "vehicle_5d_profile", "vehicle_road_preference"):
+        touched = read_layer(self.spark, self.folder, "touched").collect()
+
+        def replace(table: str) -> None:
             live, path = self.live(table), table_path(self.root, table)
             rows = self.spark.read.schema(live.schema).parquet(table_path(self.folder, table))
             writer = rows.write.mode("overwrite").option("compression", "zstd")
             if table not in PARTS:
                 writer.parquet(path)
-                continue
+                return
             part = PARTS[table]
             # Only parts with rows replace their folder, so a part that lost its last row gets an empty file.
-            folder = F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1).alias("path")
-            held = live.select(part, folder).distinct().join(touched.select(part).distinct(), part, "left_semi")
-            folders = held.join(rows.select(part).distinct(), part, "left_anti").collect()
+            emptied = {r[part] for r in touched} - {r[0] for r in rows.select(part).distinct().collect()}
+            files = live.where(F.col(part).isin(*emptied)).select("_metadata.file_path").distinct().collect() if emptied else []
             writer.option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
-            for folder in folders:
-                rows.drop(part).limit(0).write.mode("overwrite").parquet(folder.path)
+            for folder in {f.file_path.rpartition("/")[0] for f in files}:
+                rows.drop(part).limit(0).write.mode("overwrite").parquet(folder)
+
+        _all(replace, (*PARTS, "vehicle_5d_profile", "vehicle_road_preference"))
 
 
 def _unfinished(spark: SparkSession, root: str) -> dict[str, list[tuple[str, int]]]:

@@ -171,3 +171,16 @@ def test_route_edges_are_dated_without_being_shuffled(spark, tmp_path):
         assert {(r.trip_id, r.stat_date) for r in dated.collect()} == {(f"t{i}", f"2021-06-0{i % 2 + 7}") for i in range(100)}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_keys_of_a_late_delivery_are_broadcast_whatever_they_came_from(spark, tmp_path):
+    wide = spark.range(2000).selectExpr("id % 5 AS devid", *[f"sha2(id || '{i}', 512) AS c{i}" for i in range(4)])
+    wide.write.parquet(str(tmp_path / "wide"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "5000")
+    try:
+        keys = late._Load(spark, str(tmp_path), "one", late.DEFAULT_CONFIG).keys("vehicles", spark.read.parquet(str(tmp_path / "wide")).select("devid"))
+        joined = late._having(spark.read.parquet(str(tmp_path / "wide")), keys)
+        assert keys.count() == 5 and "BroadcastHashJoin" in _plan(joined)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
