load_late_delivery: write into folders without sorting rows first

Symptom: A late load spills to disk when the prepared road passes replace those in the warehouse.
Evidence: Spark's event log over 320,000 trips and 12,700 late ones (local session, 8 cores, 6 GB of heap) shows one spilling operator, the sort by date that Spark adds before it writes into folders. Passes compress so well that one small file split unpacks into millions of rows to sort.
Fix: Tasks keep a file open in each folder, up to 16, through Spark's own setting, which is put back after the writes. Clean tables and profiles are written the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2723 -> 2788 s, shuffle 6.14 -> 6.12 GB, spill 0.20 -> 0.00 GB, read 7.16 -> 7.11 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 940 -> 646 MB; at 6 GB of input CPU 10487 -> 10524 s, shuffle 35.97 -> 35.91 GB, spill 11.76 -> 2.87 GB, read 40.42 -> 39.98 GB, longest task 62 -> 63 s, peak JVM execution memory of a task 1279 -> 883 MB; with hot keys, at 1 GB of input CPU 2578 -> 2659 s, shuffle 5.99 -> 5.97 GB, spill 0.20 -> 0.00 GB, read 7.16 -> 7.10 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 906 -> 646 MB.

@@ -29,7 +29,7 @@ from taxiflow.operators.marts import MART_NAMES
 from taxiflow.operators.profiles import PROFILE_TABLES
 from taxiflow.plans import layers
 from taxiflow.plans.warehouse import TripRowChain, TripWarehouse
-from taxiflow.sources.layers import read_layer, table_path, write_table
+from taxiflow.sources.layers import folders_side_by_side, read_layer, table_path, write_table
 from taxiflow.sources.raw import business_date_of_file
 
 #: Column by which each table is laid out in folders; the other tables are replaced whole.
@@ -187,18 +187,19 @@ def load_delivery(
     """
     names = [name for tables in LAYERS.values() for name in tables]
     before = None
-    for name, counts in _unfinished(spark, root).items():
-        before = spark.createDataFrame(counts, "table_name string, row_count long")
-        stopped = _Load(spark, root, name, cfg)
-        stopped.carry_out()
-        stopped.log("done", before)
-    if before is None:
-        before = layers.written_counts(spark, root, names)
-    load = _Load(spark, root, uuid.uuid4().hex, cfg)
-    if not raw.isEmpty():
-        load.prepare(raw)
-        load.log("ready", before)
-        load.carry_out()
+    with folders_side_by_side(spark):
+        for name, counts in _unfinished(spark, root).items():
+            before = spark.createDataFrame(counts, "table_name string, row_count long")
+            stopped = _Load(spark, root, name, cfg)
+            stopped.carry_out()
+            stopped.log("done", before)
+        if before is None:
+            before = layers.written_counts(spark, root, names)
+        load = _Load(spark, root, uuid.uuid4().hex, cfg)
+        if not raw.isEmpty():
+            load.prepare(raw)
+            load.log("ready", before)
+            load.carry_out()
     layers.check_profile_layer(spark, root, expectations, cfg)
     after = layers.build_mart_layer(spark, root, cfg).unionByName(layers.written_counts(spark, root, CLEAN_TABLES + PROFILE_TABLES))
     load.log("done", after)

@@ -27,7 +27,7 @@ from taxiflow.operators.profiles import PROFILE_TABLES
 from taxiflow.operators.quality import mart_checks, row_count_checks
 from taxiflow.operators.reports import REPORT_DATASET_NAMES as REPORT_DATASETS
 from taxiflow.plans.warehouse import ProfileChain, TripRowChain, TripWarehouse, marts_of
-from taxiflow.sources.layers import export_preview, export_report, read_layer, table_path, write_table
+from taxiflow.sources.layers import export_preview, export_report, folders_side_by_side, read_layer, table_path, write_table
 from taxiflow.sources.staging import staged
 
 
@@ -61,11 +61,9 @@ def write_tables(tables, root: str, codec: str = "snappy", partition_by=None, pa
     """
     partition_by = partition_by or {}
     items = list(tables.items())
-    if parallelism <= 1 or len(items) <= 1:
-        for name, df in items:
-            write_table(df, root, name, codec=codec, partition_by=partition_by.get(name, ()))
+    if not items:
         return
-    with ThreadPoolExecutor(max_workers=min(parallelism, len(items))) as pool:
+    with folders_side_by_side(items[0][1].sparkSession), ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(items)))) as pool:
         futures = [
             pool.submit(write_table, df, root, name, codec, partition_by.get(name, ()))
             for name, df in items

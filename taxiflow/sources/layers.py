@@ -7,10 +7,15 @@ stopped half way -- leaves exactly the rows of the last run.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+# Spark's setting for how many files a task may keep open when it writes into folders (0: one, after a sort by folder), and our number.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = 16
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
@@ -21,6 +26,24 @@ def read_layer(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(root, table))
 
 
+@contextmanager
+def folders_side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Within it, a task that writes into folders keeps a file open in each instead of sorting its rows by folder.
+
+    The sort holds all rows of the task and spills what doesn't fit, while
+    open files hold them encoded, which takes a fraction of that.  Rows for
+    further folders than `OPEN_FILES` are sorted as before.  A number that the
+    session sets itself is kept.
+    """
+    before = spark.conf.get(OPEN_FILES_SETTING)
+    if int(before) == 0:
+        spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES_SETTING, before)
+
+
 def write_table(
     df: DataFrame,
     root: str,

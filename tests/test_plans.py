@@ -12,6 +12,7 @@ from taxiflow.functions import ranking
 from taxiflow.operators import clean, trips
 from taxiflow.plans import jobs, late, layers
 from taxiflow.plans.warehouse import ProfileChain, TripWarehouse
+from taxiflow.sources import layers as tables
 from taxiflow.sources.raw import read_raw_trips
 
 
@@ -184,3 +185,23 @@ def test_keys_of_a_late_delivery_are_broadcast_whatever_they_came_from(spark, tm
         assert keys.count() == 5 and "BroadcastHashJoin" in _plan(joined)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_rows_are_not_sorted_to_be_written_into_folders(spark, tmp_path, monkeypatch):
+    spark.sql("CREATE TABLE by_day (n BIGINT, day INT) USING parquet PARTITIONED BY (day)")
+    plans = []
+
+    def write(df, *args, **options):
+        plans.append(spark.sql("EXPLAIN INSERT INTO by_day SELECT id, CAST(id % 40 AS INT) FROM range(4000)").first()[0])
+        return tables.write_table(df, *args, **options)
+
+    monkeypatch.setattr(layers, "write_table", write)
+    monkeypatch.setattr(tables, "OPEN_FILES", 3)  # fewer than there are days: the rest is sorted
+    days = spark.range(4000, numPartitions=2).selectExpr("id AS n", "nullif(id % 40, 0) AS day")
+    layers.write_tables({"one": days, "two": days}, str(tmp_path), partition_by={"one": ("day",)})
+    assert len(plans) == 2 and not any("Sort [" in plan for plan in plans)
+    assert spark.conf.get(tables.OPEN_FILES_SETTING) == "0"
+    assert sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "one")).select("n", "day").where("n > 0").collect() if r.day) == [
+        (i, i % 40) for i in range(4000) if i % 40]
+    assert spark.read.parquet(str(tmp_path / "one")).where("day IS NULL").count() == 100
+    spark.sql("DROP TABLE by_day")
