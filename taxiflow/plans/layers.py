@@ -13,10 +13,11 @@ Outputs go under one warehouse root folder, one sub-folder per table, plus
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from taxiflow.config import DEFAULT_CONFIG, WarehouseConfig
@@ -52,8 +53,8 @@ REPORT_SCHEMAS = {
 }
 
 
-def write_tables(tables, root: str, codec: str = "snappy", partition_by=None, parallelism: int = 16) -> None:
-    """Write several tables of one layer as concurrent Spark jobs.
+def write_tables(tables, root: str, codec: str = "snappy", partition_by=None, parallelism: int = 16) -> dict[str, int]:
+    """Write several tables of one layer as concurrent Spark jobs; returns the rows of each, counted on their way.
 
     The tables of a layer are independent, so their jobs are submitted from
     a small thread pool and share the cluster instead of queueing one behind
@@ -62,29 +63,35 @@ def write_tables(tables, root: str, codec: str = "snappy", partition_by=None, pa
     partition_by = partition_by or {}
     items = list(tables.items())
     if not items:
-        return
+        return {}
+
+    def write(name: str, df: DataFrame) -> int:
+        written = Observation()
+        counted = df.observe(written, F.count(F.lit(1)).alias("rows"))
+        write_table(counted, root, name, codec=codec, partition_by=partition_by.get(name, ()))
+        return written.get["rows"]
+
     with folders_side_by_side(items[0][1].sparkSession), ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(items)))) as pool:
-        futures = [
-            pool.submit(write_table, df, root, name, codec, partition_by.get(name, ()))
-            for name, df in items
-        ]
-        for f in futures:
-            f.result()
+        futures = {name: pool.submit(write, name, df) for name, df in items}
+        return {name: f.result() for name, f in futures.items()}
 
 
-def written_counts(spark: SparkSession, root: str, names) -> DataFrame:
-    """(table_name, row_count) of tables read back from the warehouse.
+def written_counts(spark: SparkSession, root: str, names: Collection[str], counted: Mapping[str, int] | None = None) -> DataFrame:
+    """(table_name, row_count) of written tables; those that weren't `counted` on their way are read back.
 
     The counts, one row per table, are fixed here: a later build that
     overwrites the tables doesn't change or break them.
     """
+    rows = {name: n for name, n in (counted or {}).items() if name in names}
     parts = [
         read_layer(spark, root, name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )
-        for name in names
+        for name in names if name not in rows
     ]
-    return spark.createDataFrame(reduce(DataFrame.unionByName, parts).collect(), "table_name string, row_count long")
+    if parts:
+        rows |= {r.table_name: r.row_count for r in reduce(DataFrame.unionByName, parts).collect()}
+    return spark.createDataFrame([(name, rows[name]) for name in names], "table_name string, row_count long")
 
 
 # ---------------------------------------------------------------- clean layer
@@ -106,9 +113,9 @@ def build_clean_layer(spark: SparkSession, raw: DataFrame, root: str, cfg: Wareh
         raise ValueError("the raw delivery holds no trip records")
     wh.__dict__["normalized"] = norm
     write_table(spark.createDataFrame([(uuid.uuid4().hex,)], "build string"), root, BUILD)
-    write_tables(dict(wh.clean_tables()), root, codec="snappy", partition_by=_CLEAN_PARTITIONS)
+    rows = write_tables(dict(wh.clean_tables()), root, codec="snappy", partition_by=_CLEAN_PARTITIONS)
     export_report(wh.cleaning_report, table_path(root, "reports/cleaning_report"))
-    return written_counts(spark, root, CLEAN_TABLES)
+    return written_counts(spark, root, CLEAN_TABLES, rows)
 
 
 def read_clean_layer(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -119,14 +126,16 @@ def read_clean_layer(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def build_profile_layer(
-    spark: SparkSession, root: str, expectations: DataFrame | None = None, cfg: WarehouseConfig = DEFAULT_CONFIG
+    spark: SparkSession, root: str, expectations: DataFrame | None = None, cfg: WarehouseConfig = DEFAULT_CONFIG,
+    clean: DataFrame | None = None,
 ) -> DataFrame:
     """Seven profile tables from the written clean tables, plus row-count and invariant checks.
 
     The per-trip point measures, the trip profile and the road passes feed
     most other profiles, so they are written first and the rest is built from
     the written copies (measures and passes as staging tables).  Route
-    geometries are never read.
+    geometries are never read.  `clean` is what `build_clean_layer` returned
+    for these clean tables; without it their rows are counted again.
     Returns (table_name, row_count, expected_rows, diff) per profile.
     """
     c = read_clean_layer(spark, root)
@@ -137,7 +146,8 @@ def build_profile_layer(
     # staged once and read back by the trip profile and the map-cell events.
     write_table(chain.point_measures, root, "_stage/point_measures", codec="zstd")
     chain.__dict__["point_measures"] = read_layer(spark, root, "_stage/point_measures")
-    write_tables(
+    rows = {r.table_name: r.row_count for r in clean.collect()} if clean is not None else {}
+    rows |= write_tables(
         {"trip_profile": chain.trip_profile, "_stage/road_passes": chain.road_passes, "_stage/grid_events": chain.od_grid_events},
         root, codec="zstd",
         partition_by={name: ("stat_date",) for name in ("trip_profile", "_stage/road_passes", "_stage/grid_events")},
@@ -151,15 +161,16 @@ def build_profile_layer(
         "evening_peak_trip_flag", "peak_trip_flag", "trip_duration_min",
     )
     by_date = {"vehicle_day_profile", "road_day_profile", "time_slot_profile", "region_grid_profile"}
-    write_tables(
+    rows |= write_tables(
         {name: getattr(chain, name) for name in PROFILE_TABLES[1:]}, root, codec="zstd",
         partition_by={name: ("stat_date",) for name in by_date},
     )
-    return check_profile_layer(spark, root, expectations, cfg)
+    return check_profile_layer(spark, root, expectations, cfg, rows)
 
 
 def check_profile_layer(
-    spark: SparkSession, root: str, expectations: DataFrame | None = None, cfg: WarehouseConfig = DEFAULT_CONFIG
+    spark: SparkSession, root: str, expectations: DataFrame | None = None, cfg: WarehouseConfig = DEFAULT_CONFIG,
+    counted: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Save the invariant and row-count checks of the written profiles; (table_name, row_count, expected_rows, diff) of each."""
     c = read_clean_layer(spark, root)
@@ -167,7 +178,7 @@ def check_profile_layer(
                           c["route_edges_clean"], cfg)
     checks.__dict__.update(read_profile_layer(spark, root))
     export_report(checks.profile_checks, table_path(root, "reports/profile_checks"))
-    counts = written_counts(spark, root, CLEAN_TABLES + PROFILE_TABLES)
+    counts = written_counts(spark, root, CLEAN_TABLES + PROFILE_TABLES, counted)
     if expectations is None:
         expected = counts.withColumn("expected_rows", F.lit(None).cast("long"))
     else:
@@ -192,10 +203,10 @@ def build_mart_layer(spark: SparkSession, root: str, cfg: WarehouseConfig = DEFA
     range-sorted into its stored order on write.
     """
     m = marts_of(read_profile_layer(spark, root), cfg)
-    write_tables({f"ads_{name}": m[name].orderBy(*mart_order(name)) for name in MART_NAMES}, root)
+    rows = write_tables({f"ads_{name}": m[name].orderBy(*mart_order(name)) for name in MART_NAMES}, root)
     written = {name: read_layer(spark, root, f"ads_{name}") for name in MART_NAMES}
     export_report(mart_checks(written), table_path(root, "reports/mart_checks"))
-    return written_counts(spark, root, [f"ads_{n}" for n in MART_NAMES])
+    return written_counts(spark, root, [f"ads_{n}" for n in MART_NAMES], rows)
 
 
 def read_mart_layer(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -226,8 +237,7 @@ def build_service_layer(spark: SparkSession, raw: DataFrame, root: str, cfg: War
         "area_driver_ranking": services.area_driver_ranking(chain.rows, areas, cfg),
         "vehicle_utilization_daily": services.vehicle_utilization_daily(chain.trip_business_time),
     }
-    write_tables(tables, root)
-    return written_counts(spark, root, tables)
+    return written_counts(spark, root, tables, write_tables(tables, root))
 
 
 # ---------------------------------------------------------------- report datasets and previews
@@ -238,8 +248,8 @@ def build_report_datasets(spark: SparkSession, root: str, cfg: WarehouseConfig =
     from taxiflow.operators.reports import build_report_datasets as datasets_of
 
     datasets = datasets_of(read_mart_layer(spark, root), cfg)
-    write_tables({f"report/{name}": datasets[name] for name in REPORT_DATASETS}, root)
-    return written_counts(spark, root, [f"report/{n}" for n in REPORT_DATASETS]).select(
+    rows = write_tables({f"report/{name}": datasets[name] for name in REPORT_DATASETS}, root)
+    return written_counts(spark, root, [f"report/{n}" for n in REPORT_DATASETS], rows).select(
         F.regexp_replace("table_name", "^report/", "").alias("table_name"), "row_count"
     )
 
@@ -273,7 +283,7 @@ def rebuild_warehouse(
     Returns (layer, table_name, row_count) of every written table.
     """
     clean = build_clean_layer(spark, raw, root, cfg)
-    profile = build_profile_layer(spark, root, expectations, cfg)
+    profile = build_profile_layer(spark, root, expectations, cfg, clean)
     mart = build_mart_layer(spark, root, cfg)
     report = build_report_datasets(spark, root, cfg)
     parts = [

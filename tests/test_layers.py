@@ -105,3 +105,17 @@ def test_ingest_writes_records_and_quarantine(spark, data_root):
     root = jobs._output_root(spark, folder, "json")
     rejected = spark.read.parquet(f"{root}/raw/quarantine")
     assert records.count() > 0 and rejected.count() == jobs.json_quarantine(spark, folder).count() > 0
+
+
+def test_rows_are_counted_as_they_are_written(spark, tmp_path, monkeypatch):
+    days = spark.range(10).selectExpr("id AS n", "nullif(id % 3, 0) AS day")
+    tables = {"some": days, "none": days.where("n > 90"), "twice": days.union(days)}
+    rows = layers.write_tables(tables, str(tmp_path), partition_by={"some": ("day",)})
+    assert rows == {"some": 10, "none": 0, "twice": 20}
+    assert {r.table_name: r.row_count for r in layers.written_counts(spark, str(tmp_path), tables).collect()} == rows
+
+    def read(spark, root, name):
+        raise AssertionError(f"{name} is read back")
+
+    monkeypatch.setattr(layers, "read_layer", read)
+    assert {r.table_name: r.row_count for r in layers.written_counts(spark, str(tmp_path), ("some", "none"), rows).collect()} == {"some": 10, "none": 0}
