@@ -542,6 +542,11 @@ def mart_order(name: str) -> list[Column]:
 
 
 MART_NAMES = tuple(MART_SORT_KEYS)
+# Marts that other marts are made of.
+SOURCE_MARTS = (
+    "daily_overview", "hourly_trend", "time_period_summary_daily", "vehicle_road_preference_topn",
+    "road_hotspot_feature_daily", "region_hotspot_role_daily", "abnormal_vehicle_daily_detail",
+)
 
 
 class MartSet(Mapping):
@@ -592,6 +597,10 @@ class MartSet(Mapping):
         }
         return builders[name]()
 
+    def read_from(self, written: Mapping[str, DataFrame]) -> None:
+        """Let marts that aren't built yet read others from their written copies."""
+        self._built.update(written)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in MART_SORT_KEYS:
             raise KeyError(name)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from taxiflow.config import DEFAULT_CONFIG, WarehouseConfig
 from taxiflow.operators import services
 from taxiflow.operators.clean import CLEAN_TABLES, with_trip_reasons
-from taxiflow.operators.marts import MART_NAMES, mart_order
+from taxiflow.operators.marts import MART_NAMES, SOURCE_MARTS, mart_order
 from taxiflow.operators.profiles import PROFILE_TABLES
 from taxiflow.operators.quality import mart_checks, row_count_checks
 from taxiflow.operators.reports import REPORT_DATASET_NAMES as REPORT_DATASETS
@@ -200,10 +200,15 @@ def build_mart_layer(spark: SparkSession, root: str, cfg: WarehouseConfig = DEFA
     """The 23 marts from the written profiles, each stored in its documented order, plus mart checks.
 
     Marts are small (per day, vehicle, road-day or cell-day), so each is
-    range-sorted into its stored order on write.
+    range-sorted into its stored order on write.  Those that others are made
+    of come first, and the others read their written copies.
     """
     m = marts_of(read_profile_layer(spark, root), cfg)
-    rows = write_tables({f"ads_{name}": m[name].orderBy(*mart_order(name)) for name in MART_NAMES}, root)
+    rows = write_tables({f"ads_{name}": m[name].orderBy(*mart_order(name)) for name in SOURCE_MARTS}, root)
+    m.read_from({name: read_layer(spark, root, f"ads_{name}") for name in SOURCE_MARTS})
+    rows |= write_tables(
+        {f"ads_{name}": m[name].orderBy(*mart_order(name)) for name in MART_NAMES if name not in SOURCE_MARTS}, root
+    )
     written = {name: read_layer(spark, root, f"ads_{name}") for name in MART_NAMES}
     export_report(mart_checks(written), table_path(root, "reports/mart_checks"))
     return written_counts(spark, root, [f"ads_{n}" for n in MART_NAMES], rows)
@@ -256,17 +261,11 @@ def build_report_datasets(spark: SparkSession, root: str, cfg: WarehouseConfig =
 
 def export_mart_previews(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """First `n` rows of every written mart, in its stored order, as one CSV with a header per mart."""
-    parts = []
+    rows = []
     for name in MART_NAMES:
         mart = read_layer(spark, root, f"ads_{name}")
-        export_preview(mart, mart_order(name), table_path(root, f"previews/ads_{name}"), n)
-        written = spark.read.option("header", True).csv(table_path(root, f"previews/ads_{name}"))
-        parts.append(written.agg(F.count(F.lit(1)).alias("preview_rows")).select(
-            F.lit(f"ads_{name}").alias("table_name"), "preview_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        rows.append((f"ads_{name}", export_preview(mart, mart_order(name), table_path(root, f"previews/ads_{name}"), n)))
+    return spark.createDataFrame(rows, "table_name string, preview_rows long")
 
 
 def rebuild_warehouse(

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from taxiflow.operators.marts import MART_NAMES
 from taxiflow.plans import jobs, layers
 from taxiflow.sources.raw import read_raw_trips
-from taxiflow.plans.warehouse import ProfileChain, TripWarehouse
+from taxiflow.plans.warehouse import ProfileChain, TripWarehouse, marts_of
 from tests.frames import differences, spark_rows
 
 
@@ -119,3 +121,27 @@ def test_rows_are_counted_as_they_are_written(spark, tmp_path, monkeypatch):
 
     monkeypatch.setattr(layers, "read_layer", read)
     assert {r.table_name: r.row_count for r in layers.written_counts(spark, str(tmp_path), ("some", "none"), rows).collect()} == {"some": 10, "none": 0}
+
+
+def test_marts_made_of_others_read_their_written_copies(spark, built, monkeypatch):
+    _, root, _, _, _ = built
+    plans = {}
+
+    def write(df, root, name, write_table=layers.write_table, **options):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write_table(df, root, name, **options)
+
+    monkeypatch.setattr(layers, "write_table", write)
+    layers.build_mart_layer(spark, root)
+    derived = {"daily_growth_compare", "peak_window_top3_daily", "trip_efficiency_by_period_daily", "vehicle_route_stability_5d", "road_top20_daily",
+               "road_watchlist_daily", "region_top20_daily", "dispatch_focus_grid_daily", "abnormal_vehicle_daily_summary"}
+    assert {name for name in MART_NAMES if "/ads_" in plans[f"ads_{name}"]} == derived
+    lazy = marts_of(layers.read_profile_layer(spark, root))
+    assert {name: gaps for name in derived if (gaps := differences(*spark_rows(lazy[name]), *spark_rows(spark.read.parquet(f"{root}/ads_{name}"))))} == {}
+
+
+def test_previews_count_the_rows_they_hold(spark, tmp_path):
+    rows = spark.createDataFrame([(i, None) for i in range(30)], "n long, day string")
+    for df, n in ((rows, 20), (rows.where("n < 3"), 3), (rows.where("n > 90"), 0)):
+        assert layers.export_preview(df, [F.col("n").asc_nulls_last()], str(tmp_path / "preview"), 20) == n
+        assert spark.read.schema("n long, day string").option("header", True).csv(str(tmp_path / "preview")).count() == n
